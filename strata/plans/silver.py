@@ -43,8 +43,8 @@ def latest_customers(bronze: DataFrame, zero_is_missing: bool = False) -> DataFr
     return latest_per_key(keyed, ["cst_id"], customer_version_order())
 
 
-def clean_customer_columns(df: DataFrame, as_of: _dt.datetime) -> DataFrame:
-    """Trimmed names, decoded codes and the load time, per row."""
+def clean_customer_columns(df: DataFrame, as_of: _dt.datetime, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Trimmed names, decoded codes and the load time, per row; ``keep`` columns follow."""
     return df.select(
         "cst_id",
         "cst_key",
@@ -54,15 +54,19 @@ def clean_customer_columns(df: DataFrame, as_of: _dt.datetime) -> DataFrame:
         sf.map_codes("cst_gndr", GENDER_CODES).alias("cst_gndr"),
         "cst_create_date",
         sf.load_time(as_of).alias("dwh_create_date"),
+        *keep,
     )
 
 
 def clean_customers(
-    bronze: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF, zero_is_missing: bool = False
+    bronze: DataFrame,
+    as_of: _dt.datetime = DEFAULT_AS_OF,
+    zero_is_missing: bool = False,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """One clean row per customer id: the newest version, names trimmed, marital
     status and gender decoded, stamped with the load time."""
-    return clean_customer_columns(latest_customers(bronze, zero_is_missing), as_of)
+    return clean_customer_columns(latest_customers(bronze, zero_is_missing), as_of, keep)
 
 
 def product_versions(bronze: DataFrame) -> DataFrame:
@@ -72,7 +76,7 @@ def product_versions(bronze: DataFrame) -> DataFrame:
     return close_versions(bronze, [sf.fold("prd_key")], "prd_start_dt", "prd_end_dt", order)
 
 
-def clean_products(bronze: DataFrame, default_cost: bool = True) -> DataFrame:
+def clean_products(bronze: DataFrame, default_cost: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every product version with category id, product number, decoded line and
     validity dates.  ``default_cost=False`` keeps a missing cost missing."""
     cost = F.coalesce(F.col("prd_cost"), F.lit(0).cast("decimal(18,2)")) if default_cost else F.col("prd_cost")
@@ -85,6 +89,7 @@ def clean_products(bronze: DataFrame, default_cost: bool = True) -> DataFrame:
         sf.map_codes("prd_line", PRODUCT_LINE).alias("prd_line"),
         sf.to_date("prd_start_dt").alias("prd_start_dt"),
         "prd_end_dt",
+        *keep,
     )
 
 

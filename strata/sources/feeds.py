@@ -88,16 +88,6 @@ def parse_lines(
     return parse_fields(data, schema, sep=sep, empty_as_zero=empty_as_zero)
 
 
-def _drop_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    # A file's first split (block start 0) begins with its header line, and a
-    # split's rows arrive in file order within a partition.
-    seen: set[str] = set()
-    for pdf in batches:
-        first = pdf["_block"].eq(0) & ~pdf["file_name"].duplicated() & ~pdf["file_name"].isin(seen)
-        seen.update(pdf.loc[pdf["_block"].eq(0), "file_name"].unique())
-        yield pdf.loc[~first, ["file_name", "line"]]
-
-
 def file_lines(spark: SparkSession, path: str) -> DataFrame:
     """Data lines (headers removed) of the extract files below ``path``.
 
@@ -119,8 +109,23 @@ def file_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def lines_without_headers(raw: DataFrame) -> DataFrame:
     """Drop the first line of each file from text-source rows that carry
-    ``file_name``, ``_block`` (split start) and ``line``, in one pass with no shuffle."""
-    return raw.mapInPandas(_drop_headers, schema="file_name string, line string")
+    ``file_name``, ``_block`` (split start) and ``line``, in one pass with no shuffle.
+
+    A file's first split (block start 0) begins with its header, and a split's
+    rows arrive in file order within a partition, so the header is the first
+    row of each file seen with block start 0.  The filter is defined inside
+    this function so that it is shipped to the executors by value.
+    """
+
+    def drop_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[str] = set()
+        for pdf in batches:
+            starts = pdf.loc[pdf["_block"].eq(0), "file_name"]
+            headers = starts.index[~starts.duplicated() & ~starts.isin(seen)]
+            seen.update(starts.unique())
+            yield pdf.drop(index=headers)[["file_name", "line"]]
+
+    return raw.mapInPandas(drop_headers, schema="file_name string, line string")
 
 
 def read_feed(
