@@ -42,20 +42,30 @@ def _error_codes(exc: BaseException) -> tuple[str, str | None]:
 
 @dataclass
 class LoadAudit:
-    """Collects one row per table load of a run and appends it to the audit table."""
+    """Collects one row per table load of a run and appends them to the audit table.
+
+    Rows are appended in one write when a layer job ends, and at once when a
+    load fails, so a failure is always on record before it is raised.
+    """
 
     spark: SparkSession
     warehouse: Warehouse
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    pending: list[tuple] = field(default_factory=list)
 
     def record(self, layer: str, table: str, status: str, rows: int | None, seconds: int, exc: BaseException | None = None) -> None:
         code, state = _error_codes(exc) if exc is not None else (None, None)
-        row = (
+        self.pending.append((
             self.run_id, layer, table, status, rows, seconds,
             str(exc) if exc is not None else None, code, state,
             _dt.datetime.now().replace(microsecond=0),
-        )
-        append_rows(self.spark.createDataFrame([row], AUDIT), self.warehouse.audit_path)
+        ))
+
+    def flush(self) -> None:
+        """Append the rows recorded so far (one small write)."""
+        if self.pending:
+            append_rows(self.spark.createDataFrame(self.pending, AUDIT), self.warehouse.audit_path)
+            self.pending = []
 
     def load(self, layer: str, table: str, fn: Callable[[], int]) -> int:
         """Run one table load, timing it and recording its outcome."""
@@ -64,12 +74,14 @@ class LoadAudit:
             rows = fn()
         except Exception as exc:
             self.record(layer, table, "failed", None, int(time.monotonic() - start), exc)
+            self.flush()
             raise
         self.record(layer, table, "success", rows, int(time.monotonic() - start))
         return rows
 
     def rows(self) -> DataFrame:
         """The audit rows of this run."""
+        self.flush()
         return (
             self.spark.read.parquet(self.warehouse.audit_path)
             .where(F.col("run_id") == F.lit(self.run_id))
@@ -92,6 +104,7 @@ def refresh_bronze(spark: SparkSession, source: FeedSource, warehouse: Warehouse
         counts[feed] = audit.load(
             "bronze", feed, lambda feed=feed: warehouse.replace(load_feed(spark, source, feed), "bronze", feed)
         )
+    audit.flush()
     return counts
 
 
@@ -114,6 +127,7 @@ def refresh_silver(
             return warehouse.replace(built, "silver", feed)
 
         counts[feed] = audit.load("silver", feed, run)
+    audit.flush()
     return counts
 
 
@@ -158,6 +172,7 @@ def refresh_gold(spark: SparkSession, warehouse: Warehouse, materialize: bool =
         ),
     )
     assert tuple(counts) == GOLD_ORDER
+    audit.flush()
     return counts
 
 

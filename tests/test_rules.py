@@ -219,3 +219,25 @@ def test_fill_nulls_keeps_type(spark):
     out = cleanse.fill_nulls(df, {"prd_cost": 0})
     assert dict(out.dtypes)["prd_cost"] == "decimal(18,2)"
     assert sorted(r.prd_cost for r in out.collect()) == [D("-5.00"), D("0.00")]
+
+
+def _calendar_date(v):
+    text = str(v)
+    if v == 0 or len(text) != 8:
+        return None
+    try:
+        return dt.datetime.strptime(text, "%Y%m%d").date()
+    except ValueError:
+        return None
+
+
+def test_int_dates_agree_with_the_calendar(spark):
+    import random
+
+    rng = random.Random(7)
+    values = [rng.randrange(-99_999_999, 199_999_999) for _ in range(3000)]
+    values += [rng.randrange(10_000_000, 99_999_999) for _ in range(3000)]
+    values += [y * 10000 + m * 100 + d for y in (1000, 1900, 2000, 2023, 2024, 9999) for m in range(0, 14) for d in (0, 1, 28, 29, 30, 31, 32)]
+    values += [-1_000_000, -9_999_999, 9_999_999, 10_000_000, 99_999_999, 100_000_000]
+    got = _apply(spark, values, sf.parse_int_date("v"), "bigint")
+    assert got == [_calendar_date(v) for v in values]
