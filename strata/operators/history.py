@@ -22,6 +22,18 @@ def latest_per_key(df: DataFrame, keys: Sequence[Column | str], order_by: Sequen
     return df.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN)
 
 
+def expand_copies(df: DataFrame, count_col: str, chunk: int = 10_000) -> DataFrame:
+    """Repeat each row ``count_col`` times (then drop the column).
+
+    The repetition is generated in chunks of at most ``chunk`` rows, so no
+    array larger than that is built however large a group of copies is.
+    """
+    n = F.col(count_col)
+    chunks = df.where(n > 0).withColumn("_strata_chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk))))
+    size = F.least(F.lit(chunk), n - F.col("_strata_chunk") * chunk)
+    return chunks.withColumn("_strata_i", F.explode(F.sequence(F.lit(1), size))).drop("_strata_chunk", "_strata_i", count_col)
+
+
 def close_versions(
     df: DataFrame,
     keys: Sequence[Column | str],
@@ -32,10 +44,26 @@ def close_versions(
     """Give each version an end date: the day before the next version of the same
     key starts (``order_by`` defaults to the start, NULLs first).  The last version
     stays open (NULL).  Same-day versions give the earlier an end before its start;
-    no history is validated."""
+    no history is validated.
+
+    Exact copies of a row are collapsed first (a partially aggregated count), the
+    next start is taken over the distinct rows of each key, and the copies are
+    expanded again: of ``c`` copies, ``c - 1`` are followed by another copy with
+    the same start and end the day before it, and one takes the next distinct
+    row's start.  A large group of copies therefore never sits in one window.
+    """
     order = list(order_by) if order_by is not None else [F.col(start).asc_nulls_first()]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(end_out, F.date_sub(F.lead(F.col(start)).over(w), 1))
+    cols = df.columns
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_strata_copies"))
+    # Distinct rows that tie on the order are ordered by their content, as any
+    # order among ties is a valid one.
+    w = Window.partitionBy(*keys).orderBy(*order, *[F.col(c).asc_nulls_first() for c in cols])
+    with_next = counted.withColumn("_strata_next", F.lead(F.col(start)).over(w))
+    last_copy = with_next.select(*cols, F.date_sub(F.col("_strata_next"), 1).alias(end_out))
+    other_copies = with_next.where(F.col("_strata_copies") > 1).select(
+        *cols, F.date_sub(F.col(start), 1).alias(end_out), (F.col("_strata_copies") - 1).alias("_strata_copies")
+    )
+    return last_copy.unionByName(expand_copies(other_copies, "_strata_copies"))
 
 
 def type2_history(
@@ -50,10 +78,11 @@ def type2_history(
 
     Rows with a NULL key or NULL ``valid_from`` are dropped; several rows on one
     date keep the first under ``tiebreak``.  ``valid_to`` is the next later
-    ``valid_from`` minus a day.  Both windows run over a single hash
-    partitioning on ``key`` (one shuffle).
+    ``valid_from`` minus a day.  The per-date pick is limited map-side and
+    shuffled on (key, date), so a hot key is spread and reduced first; the
+    range window then holds at most one row per key and calendar day.
     """
-    dated = df.where(F.col(key).isNotNull() & F.col(valid_from).isNotNull()).repartition(key)
+    dated = df.where(F.col(key).isNotNull() & F.col(valid_from).isNotNull())
     one_per_day = latest_per_key(dated, [key, valid_from], tiebreak)
     w = Window.partitionBy(key).orderBy(F.col(valid_from).asc())
     return one_per_day.withColumn(valid_to, F.date_sub(F.lead(F.col(valid_from)).over(w), 1)).withColumn(

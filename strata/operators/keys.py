@@ -21,6 +21,7 @@ from strata.session import checkpoint_root
 _POS = "_strata_pos"
 _PART = "_strata_part"
 _OFFSET = "_strata_offset"
+_TIE = "_strata_tie"
 # monotonically_increasing_id puts the partition index in the upper 31 bits
 # and the row's position within the partition in the lower 33 bits.
 _POSITION_BITS = 33
@@ -33,9 +34,13 @@ def dense_key(df: DataFrame, out: str, order_by: Sequence[Column], partitions: i
     consecutive keys in an arbitrary order.
     """
     checkpoint_root(df.sparkSession)
-    order = list(order_by)
-    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
-    positioned = ranged.sortWithinPartitions(*order).withColumn(_POS, F.monotonically_increasing_id())
+    # A random last sort column spreads rows that tie on the whole order (for
+    # example many copies of one row) over several range partitions; tied rows
+    # are interchangeable, and the checkpoint below pins the draw.
+    tied = df.withColumn(_TIE, F.rand(seed=17))
+    order = [*order_by, F.col(_TIE).asc()]
+    ranged = tied.repartitionByRange(partitions, *order) if partitions else tied.repartitionByRange(*order)
+    positioned = ranged.sortWithinPartitions(*order).withColumn(_POS, F.monotonically_increasing_id()).drop(_TIE)
     # The ids depend on the partitioning; a reliable checkpoint fixes them so
     # that counting and numbering see the same assignment, also after a lost executor.
     positioned = positioned.checkpoint(eager=True)
