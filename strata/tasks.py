@@ -33,6 +33,11 @@ from strata.sources.feeds import parse_lines
 from strata.sources.warehouse import Warehouse, publish_view, read_table
 
 
+# Lookup keys with more rows than this are joined salted in the joins that keep
+# every match.
+HOT_KEY_ROWS = 100_000
+
+
 def source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One raw table of the source folder."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
@@ -292,21 +297,21 @@ def _customer_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, D
 def join_customer_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers with every matching ERP demographics row (unmatched kept once)."""
     cust, demo, _ = _customer_inputs(spark, source_dir)
-    out = joins.enrich(cust, demo, "cst_key", "cid", ["bdate", "gen"], ignore_case=True, broadcast_rows=None)
+    out = joins.enrich(cust, demo, "cst_key", "cid", ["bdate", "gen"], ignore_case=True, hot_key_rows=HOT_KEY_ROWS)
     return out.select("cst_id", "cst_key", "bdate", "gen")
 
 
 def join_customer_location(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers with every matching ERP location row (unmatched kept once)."""
     cust, _, loc = _customer_inputs(spark, source_dir)
-    out = joins.enrich(cust, loc, "cst_key", "cid", ["cntry"], ignore_case=True, broadcast_rows=None)
+    out = joins.enrich(cust, loc, "cst_key", "cid", ["cntry"], ignore_case=True, hot_key_rows=HOT_KEY_ROWS)
     return out.select("cst_id", "cst_key", "cntry")
 
 
 def resolve_gender(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer gender: the CRM label, else the ERP label, else n/a."""
     cust, demo, _ = _customer_inputs(spark, source_dir)
-    joined = joins.enrich(cust, demo, "cst_key", "cid", {"gen": "erp_gender"}, ignore_case=True, broadcast_rows=None)
+    joined = joins.enrich(cust, demo, "cst_key", "cid", {"gen": "erp_gender"}, ignore_case=True, hot_key_rows=HOT_KEY_ROWS)
     return joined.select(
         "cst_id", F.col("cst_gndr").alias("crm_gender"), "erp_gender",
         sf.first_known("cst_gndr", "erp_gender").alias("gender"),
