@@ -324,6 +324,11 @@ SELECT dc.country, count(DISTINCT fs.customer_key) AS customer_count, count(DIST
        CAST(sum(fs.sales_amount) AS DECIMAL(38,2)) AS sales_amount
 FROM fs LEFT JOIN dc ON dc.customer_key = fs.customer_key GROUP BY 1"""
 
+DUPLICATE_SALES_LINES = """
+SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt, sls_sales, sls_quantity,
+       sls_price, count(*) AS copies
+FROM crm_sales_details GROUP BY ALL HAVING count(*) > 1"""
+
 # ------------------------------------------------------------- layer jobs
 
 REFRESH_BRONZE = ("SELECT feed AS table_name, count(*) AS row_count FROM feed_lines "
@@ -421,6 +426,7 @@ def sql_by_query() -> dict[str, str]:
         "fact_sales_as_of_version": FACT_SALES_AS_OF_VERSION,
         "customer_history": CUSTOMER_HISTORY,
         "sales_date_exceptions": SALES_DATE_EXCEPTIONS,
+        "duplicate_sales_lines": DUPLICATE_SALES_LINES,
         "quality_checks_silver": QUALITY_CHECKS_SILVER,
         "orphan_sales_report": ORPHAN_SALES_REPORT,
         "sales_by_month_category": SALES_BY_MONTH_CATEGORY,

@@ -273,3 +273,9 @@ def daily_sales(sales: DataFrame) -> DataFrame:
         _money_sum("sls_sales").alias("sales_amount"),
     )
 
+
+
+def duplicate_rows(df: DataFrame, count_col: str = "copies") -> DataFrame:
+    """Rows that occur more than once, each once with the number of times it occurs.
+    A partially aggregated count over all columns: copies combine map-side."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col)).where(F.col(count_col) > 1)

@@ -453,6 +453,11 @@ def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
 # --------------------------------------------------------------- reports
 
 
+def duplicate_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines sent more than once, with the number of copies received."""
+    return reports.duplicate_rows(source(spark, source_dir, "crm_sales_details"))
+
+
 def sales_date_exceptions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales lines with invalid or out-of-order dates, one row per issue."""
     return reports.sales_date_exceptions(source(spark, source_dir, "crm_sales_details"))
