@@ -15,7 +15,7 @@ from strata.operators.cleanse import (
     trim_columns,
 )
 from strata.operators.filters import current_versions, drop_missing_keys, project
-from strata.operators.history import close_versions, latest_per_key, type2_history
+from strata.operators.history import close_versions, latest_per_key, next_value, type2_history
 from strata.operators.joins import enrich, fits, small_side
 from strata.operators.keys import dense_key
 
@@ -30,6 +30,7 @@ __all__ = [
     "first_known",
     "fits",
     "latest_per_key",
+    "next_value",
     "null_after",
     "parse_int_dates",
     "project",

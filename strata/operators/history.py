@@ -1,9 +1,10 @@
 """Version operators: newest row per key, validity ranges and type-2 history.
 
-All are windows partitioned by the business key.  A "newest row" filter is
-written as ``row_number() == 1`` so that Spark plans a ``WindowGroupLimit``
-on the map side: each task keeps one row per key before the shuffle, which
-also defuses a hot key.
+A "newest row" filter is written as ``row_number() == 1`` so that Spark
+plans a ``WindowGroupLimit`` on the map side: each task keeps one row per key
+before the shuffle, which also defuses a hot key.  The next version of a key
+is found through a parallel global numbering instead of a window, so a key
+with very many versions is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -13,7 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.keys import dense_key
+
 _RN = "_strata_rn"
+_POS = "_strata_position"
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[Column | str], order_by: Sequence[Column]) -> DataFrame:
@@ -22,16 +26,40 @@ def latest_per_key(df: DataFrame, keys: Sequence[Column | str], order_by: Sequen
     return df.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN)
 
 
-def expand_copies(df: DataFrame, count_col: str, chunk: int = 10_000) -> DataFrame:
-    """Repeat each row ``count_col`` times (then drop the column).
-
-    The repetition is generated in chunks of at most ``chunk`` rows, so no
-    array larger than that is built however large a group of copies is.
+def next_value(
+    df: DataFrame,
+    keys: Sequence[Column | str],
+    order_by: Sequence[Column],
+    value: str,
+    out: str,
+) -> DataFrame:
+    """``out`` = ``value`` of the next row of the same key in ``order_by`` order
+    (NULL for a key's last row): a ``lead`` that no hot key can overload.
+
+    Rows are numbered 1..N in (key, order) order by ``dense_key``, which
+    range-partitions on the whole order, so one key's rows spread over many
+    tasks however many there are.  Each row then meets the row numbered one
+    higher through an equi-join on that unique number, and takes its value
+    when it belongs to the same key.  Rows tied on the whole order are
+    interchangeable and are put in an arbitrary order.
     """
-    n = F.col(count_col)
-    chunks = df.where(n > 0).withColumn("_strata_chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk))))
-    size = F.least(F.lit(chunk), n - F.col("_strata_chunk") * chunk)
-    return chunks.withColumn("_strata_i", F.explode(F.sequence(F.lit(1), size))).drop("_strata_chunk", "_strata_i", count_col)
+    key_cols = [f"_strata_key{i}" for i in range(len(keys))]
+    keyed = df.withColumns({c: (F.col(k) if isinstance(k, str) else k) for c, k in zip(key_cols, keys)})
+    order = [F.col(c).asc_nulls_first() for c in key_cols] + list(order_by)
+    numbered = dense_key(keyed, _POS, order)
+    following = numbered.select(
+        (F.col(_POS) - 1).alias(_POS),
+        *[F.col(c).alias(f"{c}_next") for c in key_cols],
+        F.col(value).alias("_strata_next_value"),
+    )
+    same_key = None
+    for c in key_cols:
+        cond = F.col(c).eqNullSafe(F.col(f"{c}_next"))
+        same_key = cond if same_key is None else same_key & cond
+    joined = numbered.join(following, _POS, "left")
+    return joined.withColumn(out, F.when(same_key, F.col("_strata_next_value"))).drop(
+        _POS, "_strata_next_value", *key_cols, *[f"{c}_next" for c in key_cols]
+    )
 
 
 def close_versions(
@@ -44,26 +72,12 @@ def close_versions(
     """Give each version an end date: the day before the next version of the same
     key starts (``order_by`` defaults to the start, NULLs first).  The last version
     stays open (NULL).  Same-day versions give the earlier an end before its start;
-    no history is validated.
-
-    Exact copies of a row are collapsed first (a partially aggregated count), the
-    next start is taken over the distinct rows of each key, and the copies are
-    expanded again: of ``c`` copies, ``c - 1`` are followed by another copy with
-    the same start and end the day before it, and one takes the next distinct
-    row's start.  A large group of copies therefore never sits in one window.
+    no history is validated.  Computed with ``next_value``, so neither a key with
+    very many versions nor a large group of copies of one row sits in one task.
     """
     order = list(order_by) if order_by is not None else [F.col(start).asc_nulls_first()]
-    cols = df.columns
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_strata_copies"))
-    # Distinct rows that tie on the order are ordered by their content, as any
-    # order among ties is a valid one.
-    w = Window.partitionBy(*keys).orderBy(*order, *[F.col(c).asc_nulls_first() for c in cols])
-    with_next = counted.withColumn("_strata_next", F.lead(F.col(start)).over(w))
-    last_copy = with_next.select(*cols, F.date_sub(F.col("_strata_next"), 1).alias(end_out))
-    other_copies = with_next.where(F.col("_strata_copies") > 1).select(
-        *cols, F.date_sub(F.col(start), 1).alias(end_out), (F.col("_strata_copies") - 1).alias("_strata_copies")
-    )
-    return last_copy.unionByName(expand_copies(other_copies, "_strata_copies"))
+    with_next = next_value(df, keys, order, start, "_strata_next_start")
+    return with_next.withColumn(end_out, F.date_sub(F.col("_strata_next_start"), 1)).drop("_strata_next_start")
 
 
 def type2_history(

@@ -8,7 +8,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from strata.functions.text import fold
-from strata.operators.history import close_versions, expand_copies, type2_history
+from strata.operators.history import close_versions, next_value, type2_history
 from strata.schemas import BRONZE
 
 
@@ -43,13 +43,6 @@ def test_hot_copy_group_and_hot_key(spark):
     assert got == _brute_force_ends(rows)
 
 
-def test_expand_copies_in_chunks(spark):
-    counts = [1, 2, 5, 6, 17]
-    df = spark.createDataFrame([(i, c) for i, c in enumerate(counts)], "i int, c bigint")
-    out = Counter(r.i for r in expand_copies(df, "c", chunk=5).collect())
-    assert out == Counter({i: c for i, c in enumerate(counts)})
-
-
 def test_history_of_a_hot_customer(spark):
     base = dt.date(2020, 1, 1)
     # Made-up customer versions: one id with 500 dated versions, copies on one
@@ -80,3 +73,12 @@ def test_salted_left_join_keeps_every_match(spark):
     got = Counter((r.cst_id, r.v) for r in salted.collect())
     assert got == Counter((r.cst_id, r.v) for r in plain.collect())
     assert sum(got.values()) == 3000 + 2 + 1 + 1
+
+
+def test_next_value_with_null_keys_and_ties(spark):
+    rows = [(None, 1, "a"), (None, 2, "b"), ("x", 1, "c"), ("x", 1, "c"), ("x", 3, "d"), ("y", 5, "e")]
+    df = spark.createDataFrame(rows, "k string, o int, v string").repartition(3)
+    out = next_value(df, ["k"], [F.col("o").asc()], "v", "nxt")
+    got = Counter((r.k, r.o, r.v, r.nxt) for r in out.collect())
+    assert got == Counter([(None, 1, "a", "b"), (None, 2, "b", None), ("x", 1, "c", "c"), ("x", 1, "c", "d"),
+                           ("x", 3, "d", None), ("y", 5, "e", None)])
