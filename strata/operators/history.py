@@ -91,14 +91,15 @@ def type2_history(
     """Type-2 history: one row per (key, valid_from) with a validity range.
 
     Rows with a NULL key or NULL ``valid_from`` are dropped; several rows on one
-    date keep the first under ``tiebreak``.  ``valid_to`` is the next later
-    ``valid_from`` minus a day.  The per-date pick is limited map-side and
-    shuffled on (key, date), so a hot key is spread and reduced first; the
-    range window then holds at most one row per key and calendar day.
+    date keep the first under ``tiebreak`` (limited map-side, shuffled on
+    (key, date), so a hot key is spread and reduced first).  ``valid_to`` is the
+    next later ``valid_from`` of the key minus a day, found with ``next_value``.
     """
     dated = df.where(F.col(key).isNotNull() & F.col(valid_from).isNotNull())
     one_per_day = latest_per_key(dated, [key, valid_from], tiebreak)
-    w = Window.partitionBy(key).orderBy(F.col(valid_from).asc())
-    return one_per_day.withColumn(valid_to, F.date_sub(F.lead(F.col(valid_from)).over(w), 1)).withColumn(
-        current_flag, F.col(valid_to).isNull()
+    with_next = next_value(one_per_day, [key], [F.col(valid_from).asc()], valid_from, "_strata_next_from")
+    return (
+        with_next.withColumn(valid_to, F.date_sub(F.col("_strata_next_from"), 1))
+        .withColumn(current_flag, F.col(valid_to).isNull())
+        .drop("_strata_next_from")
     )

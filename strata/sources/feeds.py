@@ -49,14 +49,17 @@ def parse_fields(
     sep: str = ",",
     empty_as_zero: bool = False,
     keep: tuple[str, ...] = (),
+    strip_cr: bool = True,
 ) -> DataFrame:
     """Split each line of ``df`` into the columns of ``schema`` by position.
 
     ``empty_as_zero`` follows the source database's load rule, where an empty
     numeric field becomes 0 instead of NULL (``\\N`` stays NULL).  Columns named
-    in ``keep`` are carried along in front.
+    in ``keep`` are carried along in front.  ``strip_cr=False`` keeps a carriage
+    return that ends a line in the last field, as a load splitting at LF only does.
     """
-    fields = F.split(strip_line_end(F.col(line_col)), _regex_literal(sep), -1)
+    line = strip_line_end(F.col(line_col)) if strip_cr else F.col(line_col)
+    fields = F.split(line, _regex_literal(sep), -1)
     cols = [
         _typed(F.try_element_at(fields, F.lit(i + 1)), f.dataType, empty_as_zero).alias(f.name)
         for i, f in enumerate(schema.fields)
@@ -74,6 +77,7 @@ def parse_lines(
     feed: str | None = None,
     empty_as_zero: bool = False,
     sep: str = ",",
+    strip_cr: bool = True,
 ) -> DataFrame:
     """Rows of the extract files held in a lines table.
 
@@ -85,7 +89,7 @@ def parse_lines(
     if feed is not None:
         data = data.where(F.col("feed") == F.lit(feed))
     data = data.where(F.col("line_no") > F.lit(1))
-    return parse_fields(data, schema, sep=sep, empty_as_zero=empty_as_zero)
+    return parse_fields(data, schema, sep=sep, empty_as_zero=empty_as_zero, strip_cr=strip_cr)
 
 
 def file_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -134,6 +138,7 @@ def read_feed(
     schema: T.StructType,
     sep: str = ",",
     empty_as_zero: bool = False,
+    strip_cr: bool = True,
 ) -> DataFrame:
     """Read the extract files below ``path`` by field position into ``schema``."""
-    return parse_fields(file_lines(spark, path), schema, sep=sep, empty_as_zero=empty_as_zero)
+    return parse_fields(file_lines(spark, path), schema, sep=sep, empty_as_zero=empty_as_zero, strip_cr=strip_cr)

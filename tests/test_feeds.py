@@ -56,3 +56,13 @@ def test_files_match_lines_table(spark, tmp_path):
     from_lines = parse_lines(_lines(spark), BRONZE["crm_sales_details"])
     assert bag(from_files.collect()) == bag(from_lines.collect())
     assert from_files.where(F.col("sls_ord_num").contains("\r")).count() == 0
+
+
+def test_lf_only_split_keeps_the_carriage_return(spark):
+    # Made-up location extract with CRLF line ends.
+    lines = spark.createDataFrame(
+        [("l.csv", "erp_loc_a101", 1, "cid,cntry\r"), ("l.csv", "erp_loc_a101", 2, "CK-1,DE\r")],
+        "file_name string, feed string, line_no bigint, line string",
+    )
+    assert parse_lines(lines, BRONZE["erp_loc_a101"]).first().cntry == "DE"
+    assert parse_lines(lines, BRONZE["erp_loc_a101"], strip_cr=False).first().cntry == "DE\r"
