@@ -21,6 +21,8 @@ def build_session(master: str | None = None, app_name: str = "strata", **conf: s
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # Checkpoints written by the dense numbering are removed once unreferenced.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     defaults.update(conf)
     for key, value in defaults.items():
