@@ -39,3 +39,11 @@ def test_single_partition_exchanges_only_over_partition_counts(spark, sf001):
         for block in re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[([^\]]*)\]\nArguments: SinglePartition", plan):
             cols = [c.split("#")[0].strip() for c in block.split(",")]
             assert cols == ["_strata_part", "_n"], block
+
+
+def test_version_history_has_no_window_over_a_key(spark, sf001):
+    for df in (silver.clean_products(tasks.source(spark, sf001, "crm_prd_info")), tasks.customer_history(spark, sf001)):
+        df.write.format("noop").mode("overwrite").save()
+        windows = [line for line in _plan(df).splitlines() if "Window [" in line and "WindowGroupLimit" not in line]
+        keyed = [w for w in windows if "_strata_part" not in w and "row_number()" not in w]
+        assert windows and not keyed, keyed
