@@ -105,41 +105,41 @@ QUALITY_CHECKS = (
 )
 
 
-def quality_checks_silver(cust: DataFrame, prd: DataFrame, sales: DataFrame, demo: DataFrame, cat: DataFrame) -> DataFrame:
-    """Number of silver rows failing each data quality check; every check is reported."""
+def _counts_as_rows(df: DataFrame, checks: Mapping[str, object]) -> DataFrame:
+    """Count the rows of ``df`` meeting each condition in one pass; one row per check."""
+    one = df.agg(*[F.count(F.when(cond, F.lit(1))).alias(f"_c{i}") for i, cond in enumerate(checks.values())])
+    entries = F.array(*[
+        F.struct(F.lit(name).alias("check_name"), F.col(f"_c{i}").cast("bigint").alias("violations"))
+        for i, name in enumerate(checks)
+    ])
+    return one.select(F.inline(entries))
 
-    def count_where(df: DataFrame, name: str, cond) -> DataFrame:
-        return df.agg(F.count(F.when(cond, F.lit(1))).alias("violations")).select(
-            F.lit(name).alias("check_name"), "violations"
-        )
 
+def quality_checks_silver(cust: DataFrame, prd: DataFrame, sales: DataFrame, demo: DataFrame, cat: DataFrame) -> DataFrame:
+    """Number of silver rows failing each data quality check; every check is reported.
+    Each table is read once: its checks are conditional counts of one aggregation."""
     repeated = (
         cust.where(F.col("cst_id").isNotNull())
         .groupBy("cst_id")
         .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("violations"))
+        .agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("bigint").alias("violations"))
         .select(F.lit("customer_id_repeated").alias("check_name"), "violations")
     )
     ids = cat.where(F.col("id").isNotNull()).select(fold("id").alias("_id")).distinct()
-    unknown_cat = (
-        prd.join(small_side(ids), fold("cat_id") == F.col("_id"), "left_anti")
-        .agg(F.count(F.lit(1)).alias("violations"))
-        .select(F.lit("product_category_unknown").alias("check_name"), "violations")
-    )
+    products = prd.join(small_side(ids), fold("cat_id") == F.col("_id"), "left")
     q, a, p = F.col("sls_quantity"), F.col("sls_sales"), F.col("sls_price")
-    mismatch = q.isNull() | a.isNull() | p.isNull() | (a <= 0) | (a != q * p)
     parts = [
         repeated,
-        count_where(prd, "product_cost_negative", F.col("prd_cost") < 0),
-        count_where(prd, "product_end_before_start", F.col("prd_end_dt") < F.col("prd_start_dt")),
-        unknown_cat,
-        count_where(
-            sales,
-            "sales_dates_missing",
-            F.col("sls_order_dt").isNull() | F.col("sls_ship_dt").isNull() | F.col("sls_due_dt").isNull(),
-        ),
-        count_where(sales, "sales_amount_mismatch", mismatch),
-        count_where(demo, "birth_date_missing", F.col("bdate").isNull()),
+        _counts_as_rows(products, {
+            "product_cost_negative": F.col("prd_cost") < 0,
+            "product_end_before_start": F.col("prd_end_dt") < F.col("prd_start_dt"),
+            "product_category_unknown": F.col("_id").isNull(),
+        }),
+        _counts_as_rows(sales, {
+            "sales_dates_missing": F.col("sls_order_dt").isNull() | F.col("sls_ship_dt").isNull() | F.col("sls_due_dt").isNull(),
+            "sales_amount_mismatch": q.isNull() | a.isNull() | p.isNull() | (a <= 0) | (a != q * p),
+        }),
+        _counts_as_rows(demo, {"birth_date_missing": F.col("bdate").isNull()}),
     ]
     out = parts[0]
     for part in parts[1:]:
@@ -200,8 +200,14 @@ def top_products_by_revenue(fact: DataFrame, products: DataFrame, k: int = 10) -
 
 
 def sales_by_country(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Customers, orders and revenue per customer country (NULL without a customer)."""
-    joined = enrich(fact, customers, "customer_key", "customer_key", ["country"])
+    """Customers, orders and revenue per customer country (NULL without a customer).
+
+    Lines are first combined per (customer, order) with partial aggregation, so
+    only one row per order meets the customer dimension; distinct counts and
+    sums compose exactly over that step.
+    """
+    per_order = fact.groupBy("customer_key", "order_number").agg(F.sum("sales_amount").alias("sales_amount"))
+    joined = enrich(per_order, customers, "customer_key", "customer_key", ["country"])
     return joined.groupBy("country").agg(
         F.countDistinct("customer_key").alias("customer_count"),
         F.countDistinct("order_number").alias("order_count"),
