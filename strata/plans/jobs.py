@@ -10,6 +10,7 @@ audit table, so the history of all runs is kept.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import time
 import uuid
 from collections.abc import Callable, Mapping
@@ -26,6 +27,8 @@ from strata.sources.warehouse import Warehouse, append_rows, publish_view
 
 FeedSource = DataFrame | str
 
+log = logging.getLogger(__name__)
+
 
 def load_feed(spark: SparkSession, source: FeedSource, feed: str) -> DataFrame:
     """Rows of one feed, from a lines table or from a landing folder of files."""
@@ -52,6 +55,8 @@ class LoadAudit:
     warehouse: Warehouse
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     pending: list[tuple] = field(default_factory=list)
+    # Whole seconds each layer job took, by layer.
+    layer_seconds: dict[str, int] = field(default_factory=dict)
 
     def record(self, layer: str, table: str, status: str, rows: int | None, seconds: int, exc: BaseException | None = None) -> None:
         code, state = _error_codes(exc) if exc is not None else (None, None)
@@ -79,6 +84,12 @@ class LoadAudit:
         self.record(layer, table, "success", rows, int(time.monotonic() - start))
         return rows
 
+    def finish_layer(self, layer: str, started: float, tables: int) -> None:
+        """Append the layer's rows and report its total load time."""
+        self.flush()
+        self.layer_seconds[layer] = int(time.monotonic() - started)
+        log.info("%s load of %d tables took %d s (run %s)", layer, tables, self.layer_seconds[layer], self.run_id)
+
     def rows(self) -> DataFrame:
         """The audit rows of this run."""
         self.flush()
@@ -92,12 +103,13 @@ class LoadAudit:
 def refresh_bronze(spark: SparkSession, source: FeedSource, warehouse: Warehouse, audit: LoadAudit | None = None) -> dict[str, int]:
     """Reload the six bronze tables from the extracts, one after another."""
     audit = audit or LoadAudit(spark, warehouse)
+    started = time.monotonic()
     counts: dict[str, int] = {}
     for feed in BRONZE_ORDER:
         counts[feed] = audit.load(
             "bronze", feed, lambda feed=feed: warehouse.replace(load_feed(spark, source, feed), "bronze", feed)
         )
-    audit.flush()
+    audit.finish_layer("bronze", started, len(counts))
     return counts
 
 
@@ -113,6 +125,7 @@ def refresh_silver(
     audit = audit or LoadAudit(spark, warehouse)
     plan = dict(silver.SILVER_BUILDS)
     plan.update(builds or {})
+    started = time.monotonic()
     counts: dict[str, int] = {}
     for feed in SILVER_ORDER:
         def run(feed: str = feed) -> int:
@@ -120,7 +133,7 @@ def refresh_silver(
             return warehouse.replace(built, "silver", feed)
 
         counts[feed] = audit.load("silver", feed, run)
-    audit.flush()
+    audit.finish_layer("silver", started, len(counts))
     return counts
 
 
@@ -132,6 +145,7 @@ def refresh_gold(spark: SparkSession, warehouse: Warehouse, materialize: bool =
     tables, the fact is built from the dimension tables just written.
     """
     audit = audit or LoadAudit(spark, warehouse)
+    started = time.monotonic()
 
     def read(name: str) -> DataFrame:
         return warehouse.read(spark, "silver", name)
@@ -165,7 +179,7 @@ def refresh_gold(spark: SparkSession, warehouse: Warehouse, materialize: bool =
         ),
     )
     assert tuple(counts) == GOLD_ORDER
-    audit.flush()
+    audit.finish_layer("gold", started, len(counts))
     return counts
 
 

@@ -32,3 +32,16 @@ def test_layers_conserve_rows(spark, sf01):
     assert fact.count() == fact_rows(sales)
     orphans = sales.join(customers, F.col("sls_cust_id") == F.col("customer_id"), "left_anti")
     assert fact.where(F.col("customer_key").isNull()).count() == fact_rows(orphans)
+
+
+def test_gold_does_not_depend_on_shuffle_partitions(spark, sf001):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    for n in ("3", "11"):
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        try:
+            fact, products, customers = tasks._fact(spark, sf001)
+            results.append([sorted(map(tuple, d.collect()), key=repr) for d in (fact, products, customers)])
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]

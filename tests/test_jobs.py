@@ -33,6 +33,7 @@ def test_warehouse_rerun_gives_same_tables(spark, sf001, tmp_path):
     assert sorted(wh.read(spark, "gold", "fact_sales").collect(), key=str) == fact_1
     audit = spark.read.parquet(wh.audit_path)
     assert audit.count() == 30 and audit.where(F.col("status") != "success").count() == 0
+    assert set(first.audit.layer_seconds) == {"bronze", "silver", "gold"}
     audit_rows = first.audit.rows().collect()
     assert len(audit_rows) == 15
     assert {(r.layer, r.table_name, r.row_count) for r in audit_rows} == set(map(tuple, first.counts().collect()))
