@@ -42,24 +42,29 @@ def _typed(raw: Column, dtype: T.DataType, empty_as_zero: bool) -> Column:
     return value
 
 
-def parse_fields(
+def split_fields(line: Column, sep: str = ",", strip_cr: bool = True) -> Column:
+    """The fields of a line: every ``sep`` splits, quotes are data, empty trailing
+    fields are kept.  One carriage return ending the line is dropped unless
+    ``strip_cr`` is off (as a load splitting at LF only would keep it)."""
+    text = strip_line_end(line) if strip_cr else line
+    return F.split(text, _regex_literal(sep), -1)
+
+
+def typed_fields(
     df: DataFrame,
     schema: T.StructType,
-    line_col: str = "line",
-    sep: str = ",",
+    fields_col: str = "fields",
     empty_as_zero: bool = False,
     keep: tuple[str, ...] = (),
-    strip_cr: bool = True,
 ) -> DataFrame:
-    """Split each line of ``df`` into the columns of ``schema`` by position.
+    """Map an array of field texts onto the columns of ``schema`` by position.
 
+    Field i fills column i; missing fields are NULL and extra fields ignored.
     ``empty_as_zero`` follows the source database's load rule, where an empty
     numeric field becomes 0 instead of NULL (``\\N`` stays NULL).  Columns named
-    in ``keep`` are carried along in front.  ``strip_cr=False`` keeps a carriage
-    return that ends a line in the last field, as a load splitting at LF only does.
+    in ``keep`` are carried along in front.
     """
-    line = strip_line_end(F.col(line_col)) if strip_cr else F.col(line_col)
-    fields = F.split(line, _regex_literal(sep), -1)
+    fields = F.col(fields_col)
     cols = [
         _typed(F.try_element_at(fields, F.lit(i + 1)), f.dataType, empty_as_zero).alias(f.name)
         for i, f in enumerate(schema.fields)
@@ -67,10 +72,31 @@ def parse_fields(
     return df.select(*[F.col(k) for k in keep], *cols)
 
 
+def parse_fields(
+    df: DataFrame,
+    schema: T.StructType,
+    line_col: str = "line",
+    sep: str = ",",
+    empty_as_zero: bool = False,
+    keep: tuple[str, ...] = (),
+    strip_cr: bool = True,
+) -> DataFrame:
+    """Split each line of ``df`` into the columns of ``schema`` by position
+    (see ``split_fields`` and ``typed_fields``)."""
+    split = df.select(*[F.col(k) for k in keep], split_fields(F.col(line_col), sep, strip_cr).alias("_strata_fields"))
+    return typed_fields(split, schema, "_strata_fields", empty_as_zero, keep)
+
+
 def _regex_literal(sep: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
 
 
+def data_line_fields(lines: DataFrame, sep: str = ",", strip_cr: bool = True) -> DataFrame:
+    """``feed`` and the split ``fields`` of every data line of a lines table
+    (line 1 of each file, the header, is skipped)."""
+    return lines.where(F.col("line_no") > F.lit(1)).select("feed", split_fields(F.col("line"), sep, strip_cr).alias("fields"))
+
+
 def parse_lines(
     lines: DataFrame,
     schema: T.StructType,

@@ -72,3 +72,18 @@ def test_gold_views_are_republished(spark, sf001, tmp_path):
     second = jobs.refresh_gold(spark, wh, materialize=False)
     assert first == second
     assert spark.table("fact_sales").count() == second["fact_sales"]
+
+
+def test_bronze_layer_equals_per_feed_parsing(spark, sf001, tmp_path):
+    from strata.schemas import BRONZE
+    from strata.sources.feeds import parse_lines
+    from tests.helpers import bag
+
+    wh = Warehouse(str(tmp_path / "wh"))
+    lines = tasks.source(spark, sf001, "feed_lines")
+    counts = jobs.refresh_bronze(spark, lines, wh)
+    for feed, schema in BRONZE.items():
+        expected = parse_lines(lines, schema, feed=feed)
+        assert bag(wh.read(spark, "bronze", feed).collect()) == bag(expected.collect()), feed
+        assert counts[feed] == expected.count()
+    assert not (tmp_path / "wh" / "staging").exists() or not any((tmp_path / "wh" / "staging").iterdir())
