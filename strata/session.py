@@ -39,12 +39,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     error, because executors must share the folder.
     """
     sc = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    root = sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
+        current = sc.getCheckpointDir()
+        if current is not None:
+            # A directory set earlier in this session: use its parent folder.
+            return current.rstrip("/").rsplit("/", 1)[0]
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="strata-checkpoint-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
