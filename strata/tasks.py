@@ -48,7 +48,8 @@ def new_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     return Warehouse(scratch_dir(spark, "warehouse"), sources={"bronze": source_dir})
 
 
-def _silver(spark: SparkSession, source_dir: str, name: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def cleaned(spark: SparkSession, source_dir: str, name: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The silver DataFrame of one bronze table of the source folder (not written)."""
     return silver.SILVER_BUILDS[name](source(spark, source_dir, name), as_of)
 
 
@@ -264,19 +265,19 @@ def version_end_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def current_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver product rows that have no end date."""
-    return filters.current_versions(_silver(spark, source_dir, "crm_prd_info"), "prd_end_dt")
+    return filters.current_versions(cleaned(spark, source_dir, "crm_prd_info"), "prd_end_dt")
 
 
 def customer_surrogate_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dense customer keys in customer id order."""
-    cust = _silver(spark, source_dir, "crm_cust_info").select(F.col("cst_id").alias("customer_id"))
+    cust = cleaned(spark, source_dir, "crm_cust_info").select(F.col("cst_id").alias("customer_id"))
     return keys.dense_key(cust, "customer_key", [F.col("customer_id").asc_nulls_first()])
 
 
 def product_surrogate_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dense product keys of current product rows by start date and product number."""
-    prd = filters.current_versions(_silver(spark, source_dir, "crm_prd_info"), "prd_end_dt")
-    current = gold.products_with_category(prd, _silver(spark, source_dir, "erp_px_cat_g1v2"))
+    prd = filters.current_versions(cleaned(spark, source_dir, "crm_prd_info"), "prd_end_dt")
+    current = gold.products_with_category(prd, cleaned(spark, source_dir, "erp_px_cat_g1v2"))
     keyed = keys.dense_key(current, "product_key", gold.product_key_order())
     return keyed.select(
         "product_key",
@@ -288,9 +289,9 @@ def product_surrogate_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _customer_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (
-        _silver(spark, source_dir, "crm_cust_info"),
-        _silver(spark, source_dir, "erp_cust_az12"),
-        _silver(spark, source_dir, "erp_loc_a101"),
+        cleaned(spark, source_dir, "crm_cust_info"),
+        cleaned(spark, source_dir, "erp_cust_az12"),
+        cleaned(spark, source_dir, "erp_loc_a101"),
     )
 
 
@@ -325,13 +326,13 @@ def collapse_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def join_product_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product versions with category names."""
-    prd = _silver(spark, source_dir, "crm_prd_info")
-    out = gold.products_with_category(prd, _silver(spark, source_dir, "erp_px_cat_g1v2"))
+    prd = cleaned(spark, source_dir, "crm_prd_info")
+    out = gold.products_with_category(prd, cleaned(spark, source_dir, "erp_px_cat_g1v2"))
     return out.select("prd_id", "cat_id", "prd_key", "cat", "subcat", "maintenance")
 
 
 def _dims(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    products = gold.dim_products(_silver(spark, source_dir, "crm_prd_info"), _silver(spark, source_dir, "erp_px_cat_g1v2"))
+    products = gold.dim_products(cleaned(spark, source_dir, "crm_prd_info"), cleaned(spark, source_dir, "erp_px_cat_g1v2"))
     customers = gold.dim_customers(*_customer_inputs(spark, source_dir))
     return products, customers
 
@@ -339,14 +340,14 @@ def _dims(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
 def lookup_product_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales lines with the product key of the current product version."""
     products = dim_products(spark, source_dir)
-    out = gold.lookup_product_key(_silver(spark, source_dir, "crm_sales_details"), products)
+    out = gold.lookup_product_key(cleaned(spark, source_dir, "crm_sales_details"), products)
     return out.select("sls_ord_num", "sls_prd_key", "product_key")
 
 
 def lookup_customer_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales lines with the customer surrogate key."""
     customers = dim_customers(spark, source_dir)
-    out = gold.lookup_customer_key(_silver(spark, source_dir, "crm_sales_details"), customers)
+    out = gold.lookup_customer_key(cleaned(spark, source_dir, "crm_sales_details"), customers)
     return out.select("sls_ord_num", "sls_cust_id", "customer_key")
 
 
@@ -355,7 +356,7 @@ def lookup_customer_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _silver_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     wh = new_warehouse(spark, source_dir)
-    wh.replace(_silver(spark, source_dir, name), "silver", name)
+    wh.replace(cleaned(spark, source_dir, name), "silver", name)
     return wh.read(spark, "silver", name)
 
 
@@ -406,20 +407,21 @@ def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish and return the gold product dimension."""
-    dim = gold.dim_products(_silver(spark, source_dir, "crm_prd_info"), _silver(spark, source_dir, "erp_px_cat_g1v2"))
+    dim = gold.dim_products(cleaned(spark, source_dir, "crm_prd_info"), cleaned(spark, source_dir, "erp_px_cat_g1v2"))
     publish_view(dim, "dim_products")
     return dim
 
 
-def _fact(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def star_schema(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sales fact and its product and customer dimensions (not published)."""
     products, customers = _dims(spark, source_dir)
-    fact = gold.fact_sales(_silver(spark, source_dir, "crm_sales_details"), products, customers)
+    fact = gold.fact_sales(cleaned(spark, source_dir, "crm_sales_details"), products, customers)
     return fact, products, customers
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the gold dimensions and the sales fact; return the fact."""
-    fact, products, customers = _fact(spark, source_dir)
+    fact, products, customers = star_schema(spark, source_dir)
     publish_view(customers, "dim_customers")
     publish_view(products, "dim_products")
     publish_view(fact, "fact_sales")
@@ -429,7 +431,7 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_sales_as_of_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales lines linked to the product version valid on the order date."""
     return gold.fact_sales_as_of_version(
-        _silver(spark, source_dir, "crm_sales_details"), _silver(spark, source_dir, "crm_prd_info")
+        cleaned(spark, source_dir, "crm_sales_details"), cleaned(spark, source_dir, "crm_prd_info")
     )
 
 
@@ -466,48 +468,48 @@ def sales_date_exceptions(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_checks_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violations per data quality check over the silver tables."""
     names = ("crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_px_cat_g1v2")
-    return reports.quality_checks_silver(*[_silver(spark, source_dir, n) for n in names])
+    return reports.quality_checks_silver(*[cleaned(spark, source_dir, n) for n in names])
 
 
 def orphan_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact lines with an unknown product or customer, per reason."""
-    fact, _, _ = _fact(spark, source_dir)
+    fact, _, _ = star_schema(spark, source_dir)
     return reports.orphan_sales_report(fact)
 
 
 def sales_by_month_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales per order month and product category."""
-    fact, products, _ = _fact(spark, source_dir)
+    fact, products, _ = star_schema(spark, source_dir)
     return reports.sales_by_month_category(fact, products)
 
 
 def customer_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer orders, lines, revenue and first and last order date."""
-    fact, _, customers = _fact(spark, source_dir)
+    fact, _, customers = star_schema(spark, source_dir)
     return reports.customer_sales_summary(fact, customers)
 
 
 def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten products with the largest total sales amount."""
-    fact, products, _ = _fact(spark, source_dir)
+    fact, products, _ = star_schema(spark, source_dir)
     return reports.top_products_by_revenue(fact, products, k=10)
 
 
 def sales_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers, orders and revenue per customer country."""
-    fact, _, customers = _fact(spark, source_dir)
+    fact, _, customers = star_schema(spark, source_dir)
     return reports.sales_by_country(fact, customers)
 
 
 def sales_amount_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate amount percentiles per product category."""
-    fact, products, _ = _fact(spark, source_dir)
+    fact, products, _ = star_schema(spark, source_dir)
     return reports.sales_amount_quantiles_approx(fact, products)
 
 
 def monthly_active_customers_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct ordering customers per month."""
-    return reports.monthly_active_customers_approx(_silver(spark, source_dir, "crm_sales_details"))
+    return reports.monthly_active_customers_approx(cleaned(spark, source_dir, "crm_sales_details"))
 
 
 def bronze_profile_approx(spark: SparkSession, source_dir: str) -> DataFrame:

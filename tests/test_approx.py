@@ -16,7 +16,7 @@ def test_profile_distinct_estimates(spark, sf01):
 
 def test_monthly_active_customers(spark, sf01):
     got = {r.order_month: r for r in tasks.monthly_active_customers_approx(spark, sf01).collect()}
-    sales = tasks._silver(spark, sf01, "crm_sales_details").where(
+    sales = tasks.cleaned(spark, sf01, "crm_sales_details").where(
         F.col("sls_cust_id").isNotNull() & F.col("sls_order_dt").isNotNull()
     )
     exact = sales.groupBy(F.trunc("sls_order_dt", "month").alias("m")).agg(
@@ -31,7 +31,7 @@ def test_monthly_active_customers(spark, sf01):
 
 def test_amount_quantiles_are_actual_amounts_near_their_rank(spark, sf01):
     got = {r.category: r for r in tasks.sales_amount_quantiles_approx(spark, sf01).collect()}
-    fact, products, _ = tasks._fact(spark, sf01)
+    fact, products, _ = tasks.star_schema(spark, sf01)
     joined = fact.where(F.col("sales_amount").isNotNull()).join(
         products.select("product_key", "category"), "product_key", "left"
     )

@@ -10,19 +10,19 @@ def test_layers_conserve_rows(spark, sf01):
     raw = {n: tasks.source(spark, sf01, n) for n in ("crm_cust_info", "crm_prd_info", "crm_sales_details",
                                                       "erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2")}
     for name, df in raw.items():
-        built = tasks._silver(spark, sf01, name)
+        built = tasks.cleaned(spark, sf01, name)
         if name == "crm_cust_info":
             assert built.count() == df.where(F.col("cst_id").isNotNull()).select("cst_id").distinct().count()
             assert built.where(F.col("cst_id").isNull()).count() == 0
         else:
             assert built.count() == df.count(), name
 
-    fact, products, customers = tasks._fact(spark, sf01)
+    fact, products, customers = tasks.star_schema(spark, sf01)
     for dim, key in ((products, "product_key"), (customers, "customer_key")):
         stats = dim.agg(F.min(key), F.max(key), F.countDistinct(key), F.count(F.lit(1))).first()
         assert (stats[0], stats[1], stats[2]) == (1, stats[3], stats[3])
 
-    sales = tasks._silver(spark, sf01, "crm_sales_details")
+    sales = tasks.cleaned(spark, sf01, "crm_sales_details")
     matches = products.groupBy(fold("product_number").alias("k")).agg(F.count(F.lit(1)).alias("m"))
 
     def fact_rows(lines):
@@ -40,7 +40,7 @@ def test_gold_does_not_depend_on_shuffle_partitions(spark, sf001):
     for n in ("3", "11"):
         spark.conf.set("spark.sql.shuffle.partitions", n)
         try:
-            fact, products, customers = tasks._fact(spark, sf001)
+            fact, products, customers = tasks.star_schema(spark, sf001)
             results.append([sorted(map(tuple, d.collect()), key=repr) for d in (fact, products, customers)])
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", before)
