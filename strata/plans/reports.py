@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata import functions as sf
 from strata.functions.text import fold
-from strata.operators.joins import enrich, small_side
+from strata.operators.joins import BROADCAST_MAX_ROWS, enrich, fits, small_side
 from strata.schemas import MONEY_SUM
 
 # Relative standard deviation of the distinct-count sketches (HyperLogLog++);
@@ -202,13 +202,18 @@ def top_products_by_revenue(fact: DataFrame, products: DataFrame, k: int = 10) -
 def sales_by_country(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Customers, orders and revenue per customer country (NULL without a customer).
 
-    Lines are first combined per (customer, order) with partial aggregation, so
-    only one row per order meets the customer dimension; distinct counts and
-    sums compose exactly over that step.
+    When the customer lookup is proven small it is broadcast and joined to the
+    lines map-side.  Otherwise lines are first combined per (customer, order)
+    with partial aggregation, so only one row per order is shuffled to meet the
+    dimension; distinct counts and sums compose exactly over that step.
     """
-    per_order = fact.groupBy("customer_key", "order_number").agg(F.sum("sales_amount").alias("sales_amount"))
-    joined = enrich(per_order, customers, "customer_key", "customer_key", ["country"])
-    return joined.groupBy("country").agg(
+    lookup = customers.select("customer_key", "country")
+    if fits(lookup, BROADCAST_MAX_ROWS):
+        rows = fact.join(F.broadcast(lookup), "customer_key", "left")
+    else:
+        per_order = fact.groupBy("customer_key", "order_number").agg(F.sum("sales_amount").alias("sales_amount"))
+        rows = enrich(per_order, lookup, "customer_key", "customer_key", ["country"], broadcast_rows=None)
+    return rows.groupBy("country").agg(
         F.countDistinct("customer_key").alias("customer_count"),
         F.countDistinct("order_number").alias("order_count"),
         _money_sum("sales_amount").alias("sales_amount"),

@@ -45,3 +45,13 @@ def test_gold_does_not_depend_on_shuffle_partitions(spark, sf001):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_country_report_is_the_same_with_and_without_broadcast(spark, sf001, monkeypatch):
+    from strata.plans import reports
+
+    fact, _, customers = tasks.star_schema(spark, sf001)
+    broadcast = sorted(map(tuple, reports.sales_by_country(fact, customers).collect()), key=repr)
+    monkeypatch.setattr(reports, "BROADCAST_MAX_ROWS", 0)
+    shuffled = sorted(map(tuple, reports.sales_by_country(fact, customers).collect()), key=repr)
+    assert broadcast == shuffled
