@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from strata.plans import gold, silver
 from strata.schemas import AUDIT, BRONZE, BRONZE_ORDER, DEFAULT_AS_OF, FEED_PATHS, GOLD_ORDER, SILVER_ORDER
-from strata.sources.feeds import data_line_fields, parse_lines, read_feed, typed_fields
-from strata.sources.warehouse import Warehouse, append_rows, publish_view, remove_path
+from strata.sources.feeds import parse_lines, read_feed
+from strata.sources.warehouse import Warehouse, append_rows, publish_view
 
 FeedSource = DataFrame | str
 
@@ -103,31 +103,18 @@ class LoadAudit:
 def refresh_bronze(spark: SparkSession, source: FeedSource, warehouse: Warehouse, audit: LoadAudit | None = None) -> dict[str, int]:
     """Reload the six bronze tables from the extracts, one after another.
 
-    From a folder, each feed reads only its own files.  From a lines table, the
-    data lines are split once into a staging table partitioned by feed, so each
-    load reads only its feed's partition instead of scanning every line again;
-    the staging folder is removed when the layer is done.
+    From a folder, each feed reads only its own files.  From a lines table, each
+    load's feed filter is pushed into the Parquet scan; a landing table written
+    file by file is clustered by feed, so row-group statistics skip the other
+    feeds (partitioning it by feed turns this into partition pruning).
     """
     audit = audit or LoadAudit(spark, warehouse)
     started = time.monotonic()
-    staged = None
-    if isinstance(source, DataFrame):
-        staged = f"{warehouse.root.rstrip('/')}/staging/feed_fields-{audit.run_id}"
-        data_line_fields(source).write.partitionBy("feed").parquet(staged)
-
-    def rows(feed: str) -> DataFrame:
-        if staged is None:
-            return load_feed(spark, source, feed)
-        fields = spark.read.parquet(staged).where(F.col("feed") == F.lit(feed))
-        return typed_fields(fields, BRONZE[feed])
-
     counts: dict[str, int] = {}
-    try:
-        for feed in BRONZE_ORDER:
-            counts[feed] = audit.load("bronze", feed, lambda feed=feed: warehouse.replace(rows(feed), "bronze", feed))
-    finally:
-        if staged is not None:
-            remove_path(spark, staged)
+    for feed in BRONZE_ORDER:
+        counts[feed] = audit.load(
+            "bronze", feed, lambda feed=feed: warehouse.replace(load_feed(spark, source, feed), "bronze", feed)
+        )
     audit.finish_layer("bronze", started, len(counts))
     return counts
 

@@ -91,12 +91,6 @@ def _regex_literal(sep: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
 
 
-def data_line_fields(lines: DataFrame, sep: str = ",", strip_cr: bool = True) -> DataFrame:
-    """``feed`` and the split ``fields`` of every data line of a lines table
-    (line 1 of each file, the header, is skipped)."""
-    return lines.where(F.col("line_no") > F.lit(1)).select("feed", split_fields(F.col("line"), sep, strip_cr).alias("fields"))
-
-
 def parse_lines(
     lines: DataFrame,
     schema: T.StructType,

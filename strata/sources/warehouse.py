@@ -27,13 +27,6 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def remove_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library wrote earlier in the same run (any Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 def full_refresh(df: DataFrame, path: str) -> int:
     """Replace the table at ``path`` with ``df`` and return the rows written.
 

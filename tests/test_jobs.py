@@ -86,4 +86,3 @@ def test_bronze_layer_equals_per_feed_parsing(spark, sf001, tmp_path):
         expected = parse_lines(lines, schema, feed=feed)
         assert bag(wh.read(spark, "bronze", feed).collect()) == bag(expected.collect()), feed
         assert counts[feed] == expected.count()
-    assert not (tmp_path / "wh" / "staging").exists() or not any((tmp_path / "wh" / "staging").iterdir())
