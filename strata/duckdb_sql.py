@@ -263,6 +263,11 @@ FROM (SELECT *, row_number() OVER (PARTITION BY cst_id, cst_create_date ORDER BY
       FROM crm_cust_info WHERE cst_id IS NOT NULL AND cst_create_date IS NOT NULL) t
 WHERE rn = 1"""
 
+DIM_CUSTOMER_VERSIONS = f"""
+SELECT row_number() OVER (ORDER BY cst_id, valid_from) AS customer_version_key, cst_id AS customer_id, valid_from,
+       valid_to, is_current, first_name, last_name, marital_status, gender
+FROM ({CUSTOMER_HISTORY}) h"""
+
 # ---------------------------------------------------------------- reports
 
 _RAW_DATES = "sls_ord_num, sls_prd_key, sls_order_dt, sls_ship_dt, sls_due_dt"
@@ -425,6 +430,7 @@ def sql_by_query() -> dict[str, str]:
         "fact_sales": FACT_SALES,
         "fact_sales_as_of_version": FACT_SALES_AS_OF_VERSION,
         "customer_history": CUSTOMER_HISTORY,
+        "dim_customer_versions": DIM_CUSTOMER_VERSIONS,
         "sales_date_exceptions": SALES_DATE_EXCEPTIONS,
         "duplicate_sales_lines": DUPLICATE_SALES_LINES,
         "quality_checks_silver": QUALITY_CHECKS_SILVER,

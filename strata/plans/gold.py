@@ -187,3 +187,20 @@ def fact_sales_as_of_version(sales: DataFrame, prd: DataFrame) -> DataFrame:
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
     )
+
+
+def dim_customer_versions(history: DataFrame) -> DataFrame:
+    """Type-2 customer dimension: every dated customer version with a dense
+    ``customer_version_key`` in (customer id, valid from) order."""
+    keyed = dense_key(history, "customer_version_key", [F.col("cst_id").asc(), F.col("valid_from").asc()])
+    return keyed.select(
+        "customer_version_key",
+        F.col("cst_id").alias("customer_id"),
+        "valid_from",
+        "valid_to",
+        "is_current",
+        "first_name",
+        "last_name",
+        "marital_status",
+        "gender",
+    )

@@ -452,6 +452,13 @@ def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def dim_customer_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish and return the type-2 customer dimension (one row per dated version)."""
+    dim = gold.dim_customer_versions(customer_history(spark, source_dir))
+    publish_view(dim, "dim_customer_versions")
+    return dim
+
+
 # --------------------------------------------------------------- reports
 
 
