@@ -86,3 +86,25 @@ def test_bronze_layer_equals_per_feed_parsing(spark, sf001, tmp_path):
         expected = parse_lines(lines, schema, feed=feed)
         assert bag(wh.read(spark, "bronze", feed).collect()) == bag(expected.collect()), feed
         assert counts[feed] == expected.count()
+
+
+def test_bronze_from_a_landing_folder_equals_the_lines_table(spark, sf001, tmp_path):
+    from strata.schemas import BRONZE, FEED_PATHS
+    from tests.helpers import bag
+
+    lines = tasks.source(spark, sf001, "feed_lines")
+    landing = tmp_path / "landing"
+    by_file: dict = {}
+    for r in lines.select("file_name", "feed", "line_no", "line").collect():
+        by_file.setdefault((r.feed, r.file_name), []).append((r.line_no, r.line))
+    for (feed, file_name), rows in by_file.items():
+        target = landing / FEED_PATHS[feed] / file_name.rsplit("/", 1)[-1]
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(("\n".join(line for _, line in sorted(rows)) + "\n").encode("utf-8"))
+    from_files = Warehouse(str(tmp_path / "a"))
+    from_lines = Warehouse(str(tmp_path / "b"))
+    counts_files = jobs.refresh_bronze(spark, str(landing), from_files)
+    counts_lines = jobs.refresh_bronze(spark, lines, from_lines)
+    assert counts_files == counts_lines
+    for feed in BRONZE:
+        assert bag(from_files.read(spark, "bronze", feed).collect()) == bag(from_lines.read(spark, "bronze", feed).collect()), feed
