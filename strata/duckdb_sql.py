@@ -268,6 +268,12 @@ SELECT row_number() OVER (ORDER BY cst_id, valid_from) AS customer_version_key,
        valid_to, is_current, first_name, last_name, marital_status, gender
 FROM ({CUSTOMER_HISTORY}) h"""
 
+FACT_SALES_CUSTOMER_VERSION = f"""WITH ss AS ({SILVER_SALES}), v AS ({DIM_CUSTOMER_VERSIONS})
+SELECT ss.sls_ord_num AS order_number, ss.sls_cust_id AS customer_id, ss.sls_order_dt AS order_date,
+       v.customer_version_key, ss.sls_sales AS sales_amount
+FROM ss LEFT JOIN v ON v.customer_id = ss.sls_cust_id AND v.valid_from <= ss.sls_order_dt
+     AND (v.valid_to IS NULL OR ss.sls_order_dt <= v.valid_to)"""
+
 # ---------------------------------------------------------------- reports
 
 _RAW_DATES = "sls_ord_num, sls_prd_key, sls_order_dt, sls_ship_dt, sls_due_dt"
@@ -431,6 +437,7 @@ def sql_by_query() -> dict[str, str]:
         "fact_sales_as_of_version": FACT_SALES_AS_OF_VERSION,
         "customer_history": CUSTOMER_HISTORY,
         "dim_customer_versions": DIM_CUSTOMER_VERSIONS,
+        "fact_sales_customer_version": FACT_SALES_CUSTOMER_VERSION,
         "sales_date_exceptions": SALES_DATE_EXCEPTIONS,
         "duplicate_sales_lines": DUPLICATE_SALES_LINES,
         "quality_checks_silver": QUALITY_CHECKS_SILVER,

@@ -204,3 +204,34 @@ def dim_customer_versions(history: DataFrame) -> DataFrame:
         "marital_status",
         "gender",
     )
+
+
+def fact_sales_customer_version(sales: DataFrame, versions: DataFrame) -> DataFrame:
+    """Sales lines linked to the customer version valid on the order date.
+
+    A range join: equal customer id and ``valid_from <= order date <= valid_to``
+    (open end when NULL).  Versions of one customer do not overlap, so a line
+    has at most one match; without one, or with no order date, it stays once
+    with a NULL version key.  The versions side is broadcast when proven small,
+    otherwise the join shuffles on the customer id with the range as a join
+    filter, and adaptive execution splits a hot customer on the sales side.
+    """
+    side = small_side(versions.select(
+        F.col("customer_id").alias("_strata_cid"),
+        "customer_version_key",
+        F.col("valid_from").alias("_strata_from"),
+        F.col("valid_to").alias("_strata_to"),
+    ))
+    od = F.col("sls_order_dt")
+    cond = (
+        (F.col("sls_cust_id") == F.col("_strata_cid"))
+        & (F.col("_strata_from") <= od)
+        & (F.col("_strata_to").isNull() | (od <= F.col("_strata_to")))
+    )
+    return sales.join(side, cond, "left").select(
+        F.col("sls_ord_num").alias("order_number"),
+        F.col("sls_cust_id").alias("customer_id"),
+        od.alias("order_date"),
+        "customer_version_key",
+        F.col("sls_sales").alias("sales_amount"),
+    )

@@ -459,6 +459,12 @@ def dim_customer_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     return dim
 
 
+def fact_sales_customer_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines linked to the customer version valid on the order date."""
+    versions = gold.dim_customer_versions(customer_history(spark, source_dir))
+    return gold.fact_sales_customer_version(cleaned(spark, source_dir, "crm_sales_details"), versions)
+
+
 # --------------------------------------------------------------- reports
 
 

@@ -55,3 +55,12 @@ def test_country_report_is_the_same_with_and_without_broadcast(spark, sf001, mon
     monkeypatch.setattr(reports, "BROADCAST_MAX_ROWS", 0)
     shuffled = sorted(map(tuple, reports.sales_by_country(fact, customers).collect()), key=repr)
     assert broadcast == shuffled
+
+
+def test_each_sale_links_to_at_most_one_customer_version(spark, sf01):
+    linked = tasks.fact_sales_customer_version(spark, sf01)
+    assert linked.count() == tasks.cleaned(spark, sf01, "crm_sales_details").count()
+    versions = tasks.dim_customer_versions(spark, sf01)
+    stats = versions.agg(F.min("customer_version_key"), F.max("customer_version_key"), F.count(F.lit(1))).first()
+    assert (stats[0], stats[1]) == (1, stats[2])
+    assert versions.where(F.col("is_current")).count() == versions.select("customer_id").distinct().count()
