@@ -136,13 +136,18 @@ def lookup_customer_key(sales: DataFrame, customers: DataFrame, broadcast_rows:
     return enrich(sales, customers, "sls_cust_id", "customer_id", ["customer_key"], broadcast_rows=broadcast_rows)
 
 
-def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def fact_sales(
+    sales: DataFrame, products: DataFrame, customers: DataFrame, broadcast_rows: int | None = BROADCAST_MAX_ROWS
+) -> DataFrame:
     """Gold sales fact: every silver sales line with both surrogate keys.
 
     The current product version is used whatever the order date.  No line is
     lost; a product number with several current rows multiplies the line.
+    Dimension lookups up to ``broadcast_rows`` rows are broadcast; larger ones
+    are shuffle joins, where adaptive execution splits the hot product and
+    customer on the sales side.
     """
-    keyed = lookup_customer_key(lookup_product_key(sales, products), customers)
+    keyed = lookup_customer_key(lookup_product_key(sales, products, broadcast_rows), customers, broadcast_rows)
     return keyed.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

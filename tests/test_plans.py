@@ -47,3 +47,29 @@ def test_version_history_has_no_window_over_a_key(spark, sf001):
         windows = [line for line in _plan(df).splitlines() if "Window [" in line and "WindowGroupLimit" not in line]
         keyed = [w for w in windows if "_strata_part" not in w and "row_number()" not in w]
         assert windows and not keyed, keyed
+
+
+def test_fact_without_broadcast_is_a_shuffle_join_with_the_same_rows(spark, sf001):
+    from strata.plans import gold
+    from tests.helpers import bag
+
+    fact, products, customers = tasks.star_schema(spark, sf001)
+    sales = tasks.cleaned(spark, sf001, "crm_sales_details")
+    confs = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in confs}
+    try:
+        for k, v in confs.items():
+            spark.conf.set(k, v)
+        shuffled = gold.fact_sales(sales, products, customers, broadcast_rows=None)
+        rows = shuffled.collect()
+        plan = _plan(shuffled)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    lookups = [line for line in plan.splitlines() if "Join" in line and ("sls_prd_key" in line or "sls_cust_id" in line)]
+    assert any("sls_prd_key" in line for line in lookups) and any("sls_cust_id" in line for line in lookups)
+    assert all("SortMergeJoin" in line for line in lookups), lookups
+    assert bag(rows) == bag(fact.collect())
