@@ -3,10 +3,10 @@
 A global ``row_number() OVER (ORDER BY ...)`` moves every row into one task.
 Instead, rows are range-partitioned on the sort order (Spark samples the
 boundaries), sorted within each partition and given their position there.
-The positions are pinned with a reliable checkpoint in the shared
-checkpoint folder, per-partition counts (one row per partition) are turned
-into running offsets, and the offsets are broadcast back.  The result equals
-the global numbering and does not depend on the input partitioning.
+The positions are written to shared scratch storage, per-partition counts (one
+row per partition) are turned into running offsets, and the offsets are
+broadcast back.  The result equals the global numbering and does not depend on
+the input partitioning.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.session import checkpoint_root
+from strata.session import materialize
 
 _POS = "_strata_pos"
 _PART = "_strata_part"
@@ -33,17 +33,19 @@ def dense_key(df: DataFrame, out: str, order_by: Sequence[Column], partitions: i
     Rows that tie on the whole sort order are interchangeable and get
     consecutive keys in an arbitrary order.
     """
-    checkpoint_root(df.sparkSession)
     # A random last sort column spreads rows that tie on the whole order (for
-    # example many copies of one row) over several range partitions; tied rows
-    # are interchangeable, and the checkpoint below pins the draw.
-    tied = df.withColumn(_TIE, F.rand(seed=17))
-    order = [*order_by, F.col(_TIE).asc()]
-    ranged = tied.repartitionByRange(partitions, *order) if partitions else tied.repartitionByRange(*order)
-    positioned = ranged.sortWithinPartitions(*order).withColumn(_POS, F.monotonically_increasing_id()).drop(_TIE)
-    # The ids depend on the partitioning; a reliable checkpoint fixes them so
-    # that counting and numbering see the same assignment, also after a lost executor.
-    positioned = positioned.checkpoint(eager=True)
+    # example many copies of one row) over several range partitions.  The draw is
+    # written down first: a retried task must not move a row across a boundary.
+    tied = materialize(df.withColumn(_TIE, F.rand(seed=17)), "ties")
+    return number_rows(tied, out, [*order_by, F.col(_TIE).asc()], partitions).drop(_TIE)
+
+
+def number_rows(stored: DataFrame, out: str, order_by: Sequence[Column], partitions: int | None = None) -> DataFrame:
+    """``dense_key`` for a table that reads the same every time, with an order free of large ties."""
+    ranged = stored.repartitionByRange(partitions, *order_by) if partitions else stored.repartitionByRange(*order_by)
+    positioned = ranged.sortWithinPartitions(*order_by).withColumn(_POS, F.monotonically_increasing_id())
+    # Counting and numbering must see the same assignment, also after a lost executor.
+    positioned = materialize(positioned, "positions")
     part = F.shiftrightunsigned(F.col(_POS), _POSITION_BITS)
     local = F.col(_POS).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     # One row per partition: a bounded table, safe to order globally and broadcast.
