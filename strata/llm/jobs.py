@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import exact_dedup, hilbert, license_scan, simhash, token_counts
+from strata.llm import exact_dedup, hilbert, html_text, license_scan, simhash, token_counts, toxicity
 
 SHARDS = 24
 SHARD_DIMENSIONS = ("source", "lang", "n_chars")
@@ -53,3 +53,17 @@ def token_lengths(spark: SparkSession, source_dir: str, tokenizer_dir: str | Non
 def licences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Licences that every document names or quotes."""
     return license_scan.scan_licences(_table(spark, source_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document; labels of a fifth of the ids are held out for measuring."""
+    docs = _table(spark, source_dir, "documents")
+    model = toxicity.learn_toxicity(docs, _table(spark, source_dir, "labels"))
+    scores = toxicity.score_toxicity(docs, model)
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scores.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract_main_text(_table(spark, source_dir, "pages"))
