@@ -7,10 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import exact_dedup, hilbert, html_text, license_scan, simhash, token_counts, toxicity
+from strata.llm import (
+    decontaminate,
+    exact_dedup,
+    hilbert,
+    html_text,
+    license_scan,
+    mixing,
+    simhash,
+    token_counts,
+    toxicity,
+)
 
 SHARDS = 24
 SHARD_DIMENSIONS = ("source", "lang", "n_chars")
+LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.17, "fr": 0.16, "es": 0.12}
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -67,3 +78,20 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.extract_main_text(_table(spark, source_dir, "pages"))
+
+
+def benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, verbatim or paraphrased."""
+    return decontaminate.find_contamination(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def labelled_languages(docs: DataFrame) -> DataFrame:
+    """Documents with their language as the domain."""
+    return docs.select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("domain"))
+
+
+def language_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rate and copies of every document that bring the languages to their target weights."""
+    docs = _table(spark, source_dir, "documents")
+    rates, _ = mixing.mixing_rates(docs, labelled_languages(docs), LANGUAGE_WEIGHTS)
+    return rates
