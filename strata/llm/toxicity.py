@@ -148,7 +148,7 @@ def learn_toxicity(
     Labels of the held-out fold and null labels are not used.  The character model counts all texts.
     Without any toxic example every text scores 0.
     """
-    spark = docs.sparkSession
+    spark, id_type = docs.sparkSession, docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     costs = trigram_costs(texts.select(F.col("text").cast("binary").alias("text")))
     usable = labels.where(~held_out(F.col(id_col)) & F.col(label_col).isNotNull())
@@ -164,11 +164,11 @@ def learn_toxicity(
             yield pa.RecordBatch.from_arrays([*arrays, pa.array([list(forms.of(t)) for t in texts], pa.list_(pa.string()))], ["id", "minima", "forms"])
 
     toxic = sample.where("toxic").select("id", "text")
-    toxic = materialize(toxic.mapInArrow(describe, "id bigint, minima array<bigint>, forms array<string>"), "toxic-forms")
+    toxic = materialize(toxic.mapInArrow(describe, f"id {id_type}, minima array<bigint>, forms array<string>"), "toxic-forms")
     distinct = _distinct(toxic.select("id", "minima").orderBy("id").collect())
     if not distinct:
         return ToxicityModel(costs, {}, 0.0)
-    once = F.broadcast(spark.createDataFrame([(i,) for i in distinct], "id bigint"))
+    once = F.broadcast(spark.createDataFrame([(i,) for i in distinct], f"id {id_type}"))
     used = toxic.join(once, "id", "left_semi").select("id", F.explode("forms").alias("form"))
     least = max(3, len(distinct) // 200)
     candidates = [r.form for r in used.groupBy("form").count().where(F.col("count") >= least).collect()]
