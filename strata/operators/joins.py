@@ -2,9 +2,9 @@
 
 Every lookup is a left outer equi-join: unmatched rows survive with NULLs,
 NULL keys never match, and repeated lookup keys multiply rows.  Text keys
-can be compared case-insensitively.  A lookup side is broadcast only after a
-bounded count proves it small; otherwise Spark shuffles both sides and
-adaptive execution splits skewed partitions of the left side.
+can be compared case-insensitively.  Spark chooses between a broadcast and a
+shuffle by the lookup's size in bytes, and adaptive execution splits skewed
+partitions.
 """
 
 from __future__ import annotations
@@ -16,22 +16,6 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import fold
 
-# Lookup sides up to this many rows are broadcast; the lookups here carry a
-# key and a handful of narrow columns.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def small_side(df: DataFrame, max_rows: int | None = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when its size is proven under ``max_rows``."""
-    if max_rows is not None and fits(df, max_rows):
-        return F.broadcast(df)
-    return df
-
 
 def join_key(c: str, ignore_case: bool) -> Column:
     return fold(c) if ignore_case else F.col(c)
@@ -44,63 +28,25 @@ def enrich(
     right_key: str,
     cols: Sequence[str] | Mapping[str, str],
     ignore_case: bool = False,
-    broadcast_rows: int | None = BROADCAST_MAX_ROWS,
-    extra: Column | None = None,
-    hot_key_rows: int | None = None,
-    salts: int = 32,
+    repeated_keys: bool = False,
 ) -> DataFrame:
     """Left-join ``lookup`` on ``left_key = right_key`` and add ``cols``.
 
     ``cols`` is a list of lookup columns or ``{lookup column: output name}``.
     Only the key and these columns of the lookup are read, so the join
-    carries no unused data.  ``extra`` adds a non-equi condition over the
-    left columns and the lookup columns under their output names.
+    carries no unused data.
 
-    With ``hot_key_rows``, lookup keys holding more rows than that are joined
-    salted (see ``salted_left_join``): adaptive execution can split a skewed
-    left side of a left join, but not a skewed lookup side.
+    Adaptive execution can split a skewed left side of a left join, but not a skewed
+    lookup side.  With ``repeated_keys``, for lookups where one key may hold very
+    many rows, the matches come from an inner join, of which both sides can be split, and
+    the unmatched rows from an anti join against the distinct keys.
     """
     mapping = dict(cols) if isinstance(cols, Mapping) else {c: c for c in cols}
     rk = "_strata_rk"
     right = lookup.select(join_key(right_key, ignore_case).alias(rk), *[F.col(s).alias(d) for s, d in mapping.items()])
-    if hot_key_rows is not None and extra is None:
-        lk = "_strata_lk"
-        left = df.withColumn(lk, join_key(left_key, ignore_case))
-        return salted_left_join(left, right, lk, rk, hot_key_rows, salts).drop(lk, rk)
-    right = small_side(right, broadcast_rows)
-    cond = join_key(left_key, ignore_case) == F.col(rk)
-    if extra is not None:
-        cond = cond & extra
-    return df.join(right, cond, "left").drop(rk)
-
-
-def hot_keys(df: DataFrame, key: str, min_rows: int) -> list:
-    """Keys of ``df`` with more than ``min_rows`` rows (partially aggregated count).
-    At most ``rows / min_rows`` keys qualify, so the list is bounded."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return [r[0] for r in counts.where(F.col("_n") > min_rows).select(key).collect()]
-
-
-def salted_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, min_rows: int, salts: int = 32) -> DataFrame:
-    """``left`` LEFT JOIN ``right`` ON left_key = right_key, with hot right keys spread.
-
-    Right rows of a hot key get a random salt in ``[0, salts)`` and each left row
-    of a hot key is repeated once per salt, so the matches of one key are made
-    by ``salts`` tasks.  A hot key has right rows, so its left rows always
-    match; all other keys take the ordinary left join.  The result has every
-    match exactly once.
-    """
-    hot = hot_keys(right, right_key, min_rows)
-    if not hot:
-        return left.join(right, left[left_key] == right[right_key], "left")
-    hot_list = F.array(*[F.lit(k) for k in hot])
-    is_hot_left = F.array_contains(hot_list, F.col(left_key))
-    is_hot_right = F.array_contains(hot_list, F.col(right_key))
-    salt = "_strata_salt"
-    cold = left.where(~is_hot_left | F.col(left_key).isNull()).join(
-        right.where(~is_hot_right), F.col(left_key) == F.col(right_key), "left"
-    )
-    hot_left = left.where(is_hot_left).withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    hot_right = right.where(is_hot_right).withColumn(salt, (F.rand(seed=23) * salts).cast("int"))
-    warm = hot_left.join(hot_right, (F.col(left_key) == F.col(right_key)) & (hot_left[salt] == hot_right[salt]), "inner")
-    return cold.unionByName(warm.drop(salt))
+    same = join_key(left_key, ignore_case) == F.col(rk)
+    if not repeated_keys:
+        return df.join(right, same, "left").drop(rk)
+    matched = df.join(right, same).drop(rk)
+    unmatched = df.join(right.select(rk).distinct(), same, "left_anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True)

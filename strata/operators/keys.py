@@ -3,24 +3,23 @@
 A global ``row_number() OVER (ORDER BY ...)`` moves every row into one task.
 Instead, rows are range-partitioned on the sort order (Spark samples the
 boundaries), sorted within each partition and given their position there.
-The positions are written to shared scratch storage, per-partition counts (one
-row per partition) are turned into running offsets, and the offsets are
-broadcast back.  The result equals the global numbering and does not depend on
-the input partitioning.
+The positions are written to shared scratch storage, and the running sum of the
+per-partition counts (one number per partition) is added to them.  The result equals
+the global numbering and does not depend on the input partitioning.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.session import materialize
 
 _POS = "_strata_pos"
 _PART = "_strata_part"
-_OFFSET = "_strata_offset"
 _TIE = "_strata_tie"
 # monotonically_increasing_id puts the partition index in the upper 31 bits
 # and the row's position within the partition in the lower 33 bits.
@@ -46,15 +45,10 @@ def number_rows(stored: DataFrame, out: str, order_by: Sequence[Column], partiti
     positioned = ranged.sortWithinPartitions(*order_by).withColumn(_POS, F.monotonically_increasing_id())
     # Counting and numbering must see the same assignment, also after a lost executor.
     positioned = materialize(positioned, "positions")
-    part = F.shiftrightunsigned(F.col(_POS), _POSITION_BITS)
+    part = F.shiftrightunsigned(F.col(_POS), _POSITION_BITS).cast("int")
     local = F.col(_POS).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    # One row per partition: a bounded table, safe to order globally and broadcast.
-    counts = positioned.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_PART, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias(_OFFSET))
-    return (
-        positioned.withColumn(_PART, part)
-        .join(F.broadcast(offsets), _PART)
-        .withColumn(out, (F.col(_OFFSET) + local + F.lit(1)).cast("bigint"))
-        .drop(_POS, _PART, _OFFSET)
-    )
+    # One number per partition.  As constants they need no join, so Spark still knows the table's size.
+    counts = dict(positioned.groupBy(part.alias(_PART)).agg(F.count(F.lit(1))).collect())
+    before = [0, *accumulate(counts.get(i, 0) for i in range(max(counts, default=0)))]
+    offset = F.element_at(F.expr(f"array({', '.join(f'{n}L' for n in before)})"), part + 1)
+    return positioned.withColumn(out, offset + local + F.lit(1)).drop(_POS)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import first_known, fold
 from strata.operators.filters import current_versions
-from strata.operators.joins import BROADCAST_MAX_ROWS, enrich, small_side
+from strata.operators.joins import enrich
 from strata.operators.keys import dense_key
 
 _K = "_strata_key"
@@ -122,32 +122,31 @@ def dim_products(prd: DataFrame, cat: DataFrame) -> DataFrame:
     )
 
 
-def lookup_product_key(sales: DataFrame, products: DataFrame, broadcast_rows: int | None = BROADCAST_MAX_ROWS) -> DataFrame:
+def lookup_product_key(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Sales rows with ``product_key`` of every current product whose number equals
     ``sls_prd_key`` ignoring case; NULL when none."""
     return enrich(
         sales, products, "sls_prd_key", "product_number", ["product_key"],
-        ignore_case=True, broadcast_rows=broadcast_rows,
+        ignore_case=True,
     )
 
 
-def lookup_customer_key(sales: DataFrame, customers: DataFrame, broadcast_rows: int | None = BROADCAST_MAX_ROWS) -> DataFrame:
+def lookup_customer_key(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales rows with the ``customer_key`` of their customer id; NULL when none."""
-    return enrich(sales, customers, "sls_cust_id", "customer_id", ["customer_key"], broadcast_rows=broadcast_rows)
+    return enrich(sales, customers, "sls_cust_id", "customer_id", ["customer_key"])
 
 
 def fact_sales(
-    sales: DataFrame, products: DataFrame, customers: DataFrame, broadcast_rows: int | None = BROADCAST_MAX_ROWS
+    sales: DataFrame, products: DataFrame, customers: DataFrame
 ) -> DataFrame:
     """Gold sales fact: every silver sales line with both surrogate keys.
 
     The current product version is used whatever the order date.  No line is
     lost; a product number with several current rows multiplies the line.
-    Dimension lookups up to ``broadcast_rows`` rows are broadcast; larger ones
-    are shuffle joins, where adaptive execution splits the hot product and
-    customer on the sales side.
+    Spark broadcasts small dimensions; larger ones are shuffle joins, where adaptive
+    execution splits the hot product and customer on the sales side.
     """
-    keyed = lookup_customer_key(lookup_product_key(sales, products, broadcast_rows), customers, broadcast_rows)
+    keyed = lookup_customer_key(lookup_product_key(sales, products), customers)
     return keyed.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
@@ -166,7 +165,7 @@ def fact_sales_as_of_version(sales: DataFrame, prd: DataFrame) -> DataFrame:
 
     A range join: equal product number (ignoring case) and
     ``prd_start_dt <= order date <= prd_end_dt`` (open end when NULL).  The
-    versions side is broadcast when proven small, otherwise the join is a
+    versions side is broadcast when small, otherwise the join is a
     sort-merge on the product number with the range as a join filter.
     """
     versions = prd.select(
@@ -176,7 +175,6 @@ def fact_sales_as_of_version(sales: DataFrame, prd: DataFrame) -> DataFrame:
         F.col("prd_start_dt").alias("_strata_from"),
         F.col("prd_end_dt").alias("_strata_to"),
     )
-    versions = small_side(versions)
     od = F.col("sls_order_dt")
     cond = (
         (fold("sls_prd_key") == F.col("_strata_pk"))
@@ -217,16 +215,16 @@ def fact_sales_customer_version(sales: DataFrame, versions: DataFrame) -> DataFr
     A range join: equal customer id and ``valid_from <= order date <= valid_to``
     (open end when NULL).  Versions of one customer do not overlap, so a line
     has at most one match; without one, or with no order date, it stays once
-    with a NULL version key.  The versions side is broadcast when proven small,
+    with a NULL version key.  The versions side is broadcast when small,
     otherwise the join shuffles on the customer id with the range as a join
     filter, and adaptive execution splits a hot customer on the sales side.
     """
-    side = small_side(versions.select(
+    side = versions.select(
         F.col("customer_id").alias("_strata_cid"),
         "customer_version_key",
         F.col("valid_from").alias("_strata_from"),
         F.col("valid_to").alias("_strata_to"),
-    ))
+    )
     od = F.col("sls_order_dt")
     cond = (
         (F.col("sls_cust_id") == F.col("_strata_cid"))

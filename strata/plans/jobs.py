@@ -58,12 +58,13 @@ class LoadAudit:
     # Whole seconds each layer job took, by layer.
     layer_seconds: dict[str, int] = field(default_factory=dict)
 
-    def record(self, layer: str, table: str, status: str, rows: int | None, seconds: int, exc: BaseException | None = None) -> None:
+    def record(self, layer: str, table: str, status: str, rows: int | None, started: _dt.datetime, exc: BaseException | None = None) -> None:
+        """One audit row; the seconds run from ``started`` to now."""
         code, state = _error_codes(exc) if exc is not None else (None, None)
         self.pending.append((
-            self.run_id, layer, table, status, rows, seconds,
+            self.run_id, layer, table, status, rows, int((_dt.datetime.now() - started).total_seconds()),
             str(exc) if exc is not None else None, code, state,
-            _dt.datetime.now().replace(microsecond=0),
+            started.replace(microsecond=0),
         ))
 
     def flush(self) -> None:
@@ -74,14 +75,14 @@ class LoadAudit:
 
     def load(self, layer: str, table: str, fn: Callable[[], int]) -> int:
         """Run one table load, timing it and recording its outcome."""
-        start = time.monotonic()
+        started = _dt.datetime.now()
         try:
             rows = fn()
         except Exception as exc:
-            self.record(layer, table, "failed", None, int(time.monotonic() - start), exc)
+            self.record(layer, table, "failed", None, started, exc)
             self.flush()
             raise
-        self.record(layer, table, "success", rows, int(time.monotonic() - start))
+        self.record(layer, table, "success", rows, started)
         return rows
 
     def finish_layer(self, layer: str, started: float, tables: int) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata import functions as sf
 from strata.functions.text import fold
-from strata.operators.joins import BROADCAST_MAX_ROWS, enrich, fits, small_side
+from strata.operators.joins import enrich
 from strata.schemas import MONEY_SUM
 
 # Relative standard deviation of the distinct-count sketches (HyperLogLog++);
@@ -126,7 +126,7 @@ def quality_checks_silver(cust: DataFrame, prd: DataFrame, sales: DataFrame, dem
         .select(F.lit("customer_id_repeated").alias("check_name"), "violations")
     )
     ids = cat.where(F.col("id").isNotNull()).select(fold("id").alias("_id")).distinct()
-    products = prd.join(small_side(ids), fold("cat_id") == F.col("_id"), "left")
+    products = prd.join(ids, fold("cat_id") == F.col("_id"), "left")
     q, a, p = F.col("sls_quantity"), F.col("sls_sales"), F.col("sls_price")
     parts = [
         repeated,
@@ -153,10 +153,15 @@ def _with_product(fact: DataFrame, products: DataFrame, cols: Sequence[str]) ->
 
 def sales_by_month_category(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, quantity and amount per order month and product category."""
-    joined = _with_product(fact, products, ["category"])
-    return joined.groupBy(F.trunc("order_date", "month").alias("order_month"), "category").agg(
+    month = F.trunc("order_date", "month").alias("order_month")
+    per_product = fact.groupBy(month, "product_key").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum("quantity").alias("quantity"),
+        F.sum("sales_amount").alias("sales_amount"),
+    )
+    return _with_product(per_product, products, ["category"]).groupBy("order_month", "category").agg(
+        F.sum("line_count").alias("line_count"),
+        F.sum("quantity").alias("quantity"),
         _money_sum("sales_amount").alias("sales_amount"),
     )
 
@@ -202,17 +207,11 @@ def top_products_by_revenue(fact: DataFrame, products: DataFrame, k: int = 10) -
 def sales_by_country(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Customers, orders and revenue per customer country (NULL without a customer).
 
-    When the customer lookup is proven small it is broadcast and joined to the
-    lines map-side.  Otherwise lines are first combined per (customer, order)
-    with partial aggregation, so only one row per order is shuffled to meet the
-    dimension; distinct counts and sums compose exactly over that step.
+    Lines are first combined per (customer, order), so at most one row per order
+    meets the dimension; distinct counts and sums compose exactly over that step.
     """
-    lookup = customers.select("customer_key", "country")
-    if fits(lookup, BROADCAST_MAX_ROWS):
-        rows = fact.join(F.broadcast(lookup), "customer_key", "left")
-    else:
-        per_order = fact.groupBy("customer_key", "order_number").agg(F.sum("sales_amount").alias("sales_amount"))
-        rows = enrich(per_order, lookup, "customer_key", "customer_key", ["country"], broadcast_rows=None)
+    per_order = fact.groupBy("customer_key", "order_number").agg(F.sum("sales_amount").alias("sales_amount"))
+    rows = enrich(per_order, customers, "customer_key", "customer_key", ["country"])
     return rows.groupBy("country").agg(
         F.countDistinct("customer_key").alias("customer_count"),
         F.countDistinct("order_number").alias("order_count"),

@@ -24,6 +24,11 @@ from pyspark.sql import types as T
 
 NULL_TEXT = "\\N"
 
+_FORMATS = {
+    T.DateType: r"^\d{4}-\d{2}-\d{2}$",
+    T.TimestampType: r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$",
+    T.TimestampNTZType: r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$",
+}
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType, T.FloatType, T.DoubleType)
 
 
@@ -36,7 +41,11 @@ def _typed(raw: Column, dtype: T.DataType, empty_as_zero: bool) -> Column:
     missing = raw.isNull() | (raw == F.lit("")) | (raw == F.lit(NULL_TEXT))
     if isinstance(dtype, T.StringType):
         return F.when(~missing, raw)
-    value = F.when(~missing, raw).try_cast(dtype)
+    given = ~missing
+    if isinstance(dtype, tuple(_FORMATS)):
+        # A cast alone would also read partial dates such as "2011".
+        given = given & raw.rlike(next(f for t, f in _FORMATS.items() if isinstance(dtype, t)))
+    value = F.when(given, raw).try_cast(dtype)
     if empty_as_zero and isinstance(dtype, _NUMERIC):
         return F.when(raw == F.lit(""), F.lit(0).cast(dtype)).otherwise(value)
     return value

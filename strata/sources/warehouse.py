@@ -6,12 +6,17 @@ views are session views, and the load audit is an append-only table.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from strata.schemas import BRONZE, GOLD, SILVER
+
+# Known tables by layer; one without data files reads as empty.
+TABLES = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}
+
 
 def _count_rows_written(df: DataFrame, write) -> int:
     obs = Observation()
@@ -27,21 +32,31 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def full_refresh(df: DataFrame, path: str) -> int:
+def has_rows_written(spark: SparkSession, path: str) -> bool:
+    """True when the table's folder holds data files; a load that failed while writing leaves none."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(path, "*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return any(not f.getPath().getName().startswith(("_", ".")) for f in found or ())
+
+
+def full_refresh(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> int:
     """Replace the table at ``path`` with ``df`` and return the rows written.
 
-    When the table exists, columns are matched by name and written in the
-    table's order.  The old contents are removed before the new ones are
-    written, so a failed load leaves the table empty, never half old and half
-    new; a rerun replaces rather than appends.
+    Columns are matched by name and written in the table's order, which is that of
+    ``columns`` or else of the table's present contents; other columns are an error, and
+    the table then stays as it was.  The old contents are removed before the new ones are
+    written, so a load that fails while writing leaves the table empty, never half old and half
+    new, and can simply be run again.
     """
     spark = df.sparkSession
-    out = df
-    if table_exists(spark, path):
-        target = spark.read.parquet(path).columns
-        if sorted(target) == sorted(df.columns):
-            out = df.select(*target)
-    return _count_rows_written(out, lambda d: d.write.mode("overwrite").parquet(path))
+    if columns is None and has_rows_written(spark, path):
+        columns = spark.read.parquet(path).columns
+    columns = list(columns or df.columns)
+    if sorted(columns) != sorted(df.columns):
+        missing, unknown = sorted(set(columns) - set(df.columns)), sorted(set(df.columns) - set(columns))
+        raise ValueError(f"columns do not match the table {path}: missing {missing}, unknown {unknown}")
+    return _count_rows_written(df.select(*columns), lambda d: d.write.mode("overwrite").parquet(path))
 
 
 def append_rows(df: DataFrame, path: str) -> int:
@@ -77,7 +92,10 @@ class Warehouse:
 
     def read(self, spark: SparkSession, layer: str, name: str) -> DataFrame:
         """Every row of table ``name`` in ``layer``."""
-        return spark.read.parquet(self.path(layer, name))
+        path = self.path(layer, name)
+        if layer not in self.sources and name in TABLES.get(layer, {}) and not has_rows_written(spark, path):
+            return spark.createDataFrame([], TABLES[layer][name])
+        return spark.read.parquet(path)
 
     def exists(self, spark: SparkSession, layer: str, name: str) -> bool:
         return table_exists(spark, self.path(layer, name))

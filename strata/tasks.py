@@ -33,11 +33,6 @@ from strata.sources.feeds import parse_lines
 from strata.sources.warehouse import Warehouse, publish_view, read_table
 
 
-# Lookup keys with more rows than this are joined salted in the joins that keep
-# every match.
-HOT_KEY_ROWS = 100_000
-
-
 def source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One raw table of the source folder."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
@@ -298,21 +293,21 @@ def _customer_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, D
 def join_customer_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers with every matching ERP demographics row (unmatched kept once)."""
     cust, demo, _ = _customer_inputs(spark, source_dir)
-    out = joins.enrich(cust, demo, "cst_key", "cid", ["bdate", "gen"], ignore_case=True, hot_key_rows=HOT_KEY_ROWS)
+    out = joins.enrich(cust, demo, "cst_key", "cid", ["bdate", "gen"], ignore_case=True, repeated_keys=True)
     return out.select("cst_id", "cst_key", "bdate", "gen")
 
 
 def join_customer_location(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers with every matching ERP location row (unmatched kept once)."""
     cust, _, loc = _customer_inputs(spark, source_dir)
-    out = joins.enrich(cust, loc, "cst_key", "cid", ["cntry"], ignore_case=True, hot_key_rows=HOT_KEY_ROWS)
+    out = joins.enrich(cust, loc, "cst_key", "cid", ["cntry"], ignore_case=True, repeated_keys=True)
     return out.select("cst_id", "cst_key", "cntry")
 
 
 def resolve_gender(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer gender: the CRM label, else the ERP label, else n/a."""
     cust, demo, _ = _customer_inputs(spark, source_dir)
-    joined = joins.enrich(cust, demo, "cst_key", "cid", {"gen": "erp_gender"}, ignore_case=True, hot_key_rows=HOT_KEY_ROWS)
+    joined = joins.enrich(cust, demo, "cst_key", "cid", {"gen": "erp_gender"}, ignore_case=True, repeated_keys=True)
     return joined.select(
         "cst_id", F.col("cst_gndr").alias("crm_gender"), "erp_gender",
         sf.first_known("cst_gndr", "erp_gender").alias("gender"),
@@ -490,9 +485,22 @@ def orphan_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.orphan_sales_report(fact)
 
 
+def product_sales(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Sales lines with their product key, for reports that need no customers; and the products."""
+    products = dim_products(spark, source_dir)
+    sales = gold.lookup_product_key(cleaned(spark, source_dir, "crm_sales_details"), products)
+    lines = sales.select(
+        "product_key",
+        F.col("sls_order_dt").alias("order_date"),
+        F.col("sls_sales").alias("sales_amount"),
+        F.col("sls_quantity").alias("quantity"),
+    )
+    return lines, products
+
+
 def sales_by_month_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales per order month and product category."""
-    fact, products, _ = star_schema(spark, source_dir)
+    fact, products = product_sales(spark, source_dir)
     return reports.sales_by_month_category(fact, products)
 
 
@@ -504,7 +512,7 @@ def customer_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten products with the largest total sales amount."""
-    fact, products, _ = star_schema(spark, source_dir)
+    fact, products = product_sales(spark, source_dir)
     return reports.top_products_by_revenue(fact, products, k=10)
 
 
@@ -516,7 +524,7 @@ def sales_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_amount_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate amount percentiles per product category."""
-    fact, products, _ = star_schema(spark, source_dir)
+    fact, products = product_sales(spark, source_dir)
     return reports.sales_amount_quantiles_approx(fact, products)
 
 

@@ -66,3 +66,13 @@ def test_lf_only_split_keeps_the_carriage_return(spark):
     )
     assert parse_lines(lines, BRONZE["erp_loc_a101"]).first().cntry == "DE"
     assert parse_lines(lines, BRONZE["erp_loc_a101"], strip_cr=False).first().cntry == "DE\r"
+
+
+def test_partial_dates_are_no_dates(spark):
+    # Made-up customer lines; only the last date is a whole one.
+    dates = ["2011", "2011-07", "2011-7-5", "2011-07-05"]
+    lines = ["header", *[f"{i},K{i},a,b,M,F,{d}" for i, d in enumerate(dates)]]
+    rows = [("c.csv", "crm_cust_info", i + 1, line) for i, line in enumerate(lines)]
+    table = spark.createDataFrame(rows, "file_name string, feed string, line_no bigint, line string")
+    found = parse_lines(table, BRONZE["crm_cust_info"], feed="crm_cust_info")
+    assert {r.cst_id: str(r.cst_create_date) for r in found.collect()} == {0: "None", 1: "None", 2: "None", 3: "2011-07-05"}

@@ -61,16 +61,16 @@ def test_history_of_a_hot_customer(spark):
     assert sum(r.is_current for r in hist.values()) == 2
 
 
-def test_salted_left_join_keeps_every_match(spark):
+def test_lookup_with_a_hot_key_keeps_every_match(spark):
     from strata.operators.joins import enrich
 
     # Made-up customers and ERP rows: one customer number holds most ERP rows.
     cust = spark.createDataFrame([(1, "ck1"), (2, "CK2"), (3, "CK3"), (4, None)], "cst_id bigint, cst_key string")
     erp = [("CK1", i) for i in range(3000)] + [("ck2", 1), ("ck2", 2), (None, 9), ("CK7", 5)]
     demo = spark.createDataFrame(erp, "cid string, v int")
-    salted = enrich(cust, demo, "cst_key", "cid", ["v"], ignore_case=True, hot_key_rows=100, salts=8)
-    plain = enrich(cust, demo, "cst_key", "cid", ["v"], ignore_case=True, broadcast_rows=None)
-    got = Counter((r.cst_id, r.v) for r in salted.collect())
+    spread = enrich(cust, demo, "cst_key", "cid", ["v"], ignore_case=True, repeated_keys=True)
+    plain = enrich(cust, demo, "cst_key", "cid", ["v"], ignore_case=True)
+    got = Counter((r.cst_id, r.v) for r in spread.collect())
     assert got == Counter((r.cst_id, r.v) for r in plain.collect())
     assert sum(got.values()) == 3000 + 2 + 1 + 1
 

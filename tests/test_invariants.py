@@ -47,14 +47,16 @@ def test_gold_does_not_depend_on_shuffle_partitions(spark, sf001):
     assert results[0] == results[1]
 
 
-def test_country_report_is_the_same_with_and_without_broadcast(spark, sf001, monkeypatch):
-    from strata.plans import reports
+def test_country_report_is_the_same_with_and_without_broadcast(spark, sf001):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    broadcast = tasks.sales_by_country(spark, sf001).collect()
+    spark.conf.set(threshold, "-1")
+    try:
+        shuffled = tasks.sales_by_country(spark, sf001).collect()
+    finally:
+        spark.conf.unset(threshold)
+    assert bag(broadcast) == bag(shuffled)
 
-    fact, _, customers = tasks.star_schema(spark, sf001)
-    broadcast = sorted(map(tuple, reports.sales_by_country(fact, customers).collect()), key=repr)
-    monkeypatch.setattr(reports, "BROADCAST_MAX_ROWS", 0)
-    shuffled = sorted(map(tuple, reports.sales_by_country(fact, customers).collect()), key=repr)
-    assert broadcast == shuffled
 
 
 def test_each_sale_links_to_at_most_one_customer_version(spark, sf01):

@@ -108,3 +108,29 @@ def test_bronze_from_a_landing_folder_equals_the_lines_table(spark, sf001, tmp_p
     assert counts_files == counts_lines
     for feed in BRONZE:
         assert bag(from_files.read(spark, "bronze", feed).collect()) == bag(from_lines.read(spark, "bronze", feed).collect()), feed
+
+
+def test_load_that_fails_while_writing_can_be_rerun(spark, sf001, tmp_path):
+    wh = Warehouse(str(tmp_path / "wh"), sources={"bronze": sf001})
+    jobs.refresh_silver(spark, wh, AS_OF)
+    clean = sorted(wh.read(spark, "silver", "erp_loc_a101").collect(), key=str)
+
+    def breaks_off(df, as_of):
+        rows = wh.read(spark, "bronze", "erp_loc_a101").select("cid", "cntry")
+        broken = F.when(F.col("cid").isNotNull(), F.raise_error(F.lit("disk lost")).cast("string"))
+        return rows.select("cid", broken.alias("cntry"))
+
+    with pytest.raises(Exception, match="disk lost"):
+        jobs.refresh_silver(spark, wh, AS_OF, builds={"erp_loc_a101": breaks_off})
+    assert wh.read(spark, "silver", "erp_loc_a101").count() == 0
+    jobs.refresh_silver(spark, wh, AS_OF)
+    assert sorted(wh.read(spark, "silver", "erp_loc_a101").collect(), key=str) == clean
+
+
+def test_other_columns_are_refused(spark, tmp_path):
+    path = str(tmp_path / "table")
+    full_refresh(spark.createDataFrame([(1, "x")], "a int, b string"), path)
+    with pytest.raises(ValueError, match="missing .'b'., unknown .'c'."):
+        full_refresh(spark.createDataFrame([(1, "x")], "a int, c string"), path)
+    full_refresh(spark.createDataFrame([("y", 2)], "b string, a int"), path)
+    assert spark.read.parquet(path).collect() == [(2, "y")]

@@ -46,7 +46,7 @@ def test_version_history_has_no_window_over_a_key(spark, sf001):
         df.write.format("noop").mode("overwrite").save()
         windows = [line for line in _plan(df).splitlines() if "Window [" in line and "WindowGroupLimit" not in line]
         keyed = [w for w in windows if "_strata_part" not in w and "row_number()" not in w]
-        assert windows and not keyed, keyed
+        assert not keyed, keyed
 
 
 def test_fact_without_broadcast_is_a_shuffle_join_with_the_same_rows(spark, sf001):
@@ -60,7 +60,7 @@ def test_fact_without_broadcast_is_a_shuffle_join_with_the_same_rows(spark, sf00
     try:
         for k, v in confs.items():
             spark.conf.set(k, v)
-        shuffled = gold.fact_sales(sales, products, customers, broadcast_rows=None)
+        shuffled = gold.fact_sales(sales, products, customers)
         rows = shuffled.collect()
         plan = _plan(shuffled)
     finally:
