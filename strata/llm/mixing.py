@@ -106,51 +106,63 @@ def memberships(docs: DataFrame, model: Mixture, id_col: str = "doc_id", text_co
     return texts.mapInArrow(run, f"id {id_type}, tokens bigint, shares array<double>, draw double")
 
 
-def _sums(members: DataFrame, model: Mixture) -> tuple[np.ndarray, np.ndarray]:
-    """Expected tokens per domain at the current rates, and the curvature over documents free to move."""
+def _sums(members: DataFrame, model: Mixture, missing: np.ndarray | None = None) -> np.ndarray:
+    """Expected tokens per domain at the current rates; with ``missing``, the tokens that each domain lacks,
+    the curvature over the documents that are free to move."""
     size = len(model.domains)
     model = replace(model, words={}, evidence=model.evidence[:1])  # the rates need no words
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, curve = np.zeros(size), np.zeros((size, size))
+        total = np.zeros(size if missing is None else (size, size))
         for batch in batches:
             if batch.num_rows:
                 length = batch.column(0).to_numpy(zero_copy_only=False).astype(float)
                 shares = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
                 rates = model.rates(shares)
-                tokens += (length * rates) @ shares
-                moving = shares[rates > model.least_rate]
-                curve += (moving * length[rates > model.least_rate][:, None]).T @ moving
-        values = np.concatenate((tokens, curve.ravel()))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], ["part", "value"])
+                if missing is None:
+                    total += (length * rates) @ shares
+                else:
+                    # A document at the least rate is held there only if its gradient points below.
+                    free = (rates > model.least_rate) | (shares @ missing > 0)
+                    total += (shares[free] * length[free, None]).T @ shares[free]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["part", "value"])
 
     rows = members.select("tokens", "shares").mapInArrow(run, "part bigint, value double").groupBy("part").agg(F.sum("value")).collect()
-    values = np.zeros(size + size * size)
+    values = np.zeros(size if missing is None else size * size)
     for part, value in rows:
         values[part] = value
-    return values[:size], values[size:].reshape(size, size)
+    return values if missing is None else values.reshape(size, size)
 
 
 def fit_rates(members: DataFrame, model: Mixture, targets: Mapping[str, float], total: float | None = None, most_steps: int = 40) -> Mixture:
     """Fit the rates to the target weights of the domains.
 
     ``total`` is the number of tokens wanted; by default the smallest at which no domain has to shrink.
-    Stops when every domain is within a millionth of the total or no step helps.
+    Stops when every domain is within a millionth of the total or steps no longer help, as
+    when the least rate keeps the targets out of reach; the rates are then the closest found.
     """
     weights = np.array([targets[d] for d in model.domains], dtype=float)
     weights /= weights.sum()
-    tokens, curve = _sums(members, model)
+    tokens = _sums(members, model)
     if not tokens.any():
         return model
     total = total or float(np.max(np.divide(tokens, weights, out=np.zeros_like(tokens), where=weights > 0)))
+    missing, step, scale = weights * total - tokens, None, 1.0
     for _ in range(most_steps):
-        missing = weights * total - tokens
         if np.abs(missing).max() <= 1e-6 * total:
             break
-        # A gradient step, scaled by the curvature so that it would be exact without the bound.
-        step = np.linalg.lstsq(curve + 1e-9 * np.trace(curve) * np.eye(len(curve)), missing, rcond=None)[0]
-        model = replace(model, steps=(*model.steps, tuple(step.tolist())))
-        tokens, curve = _sums(members, model)
+        if step is None:
+            # A gradient step, scaled by the curvature so that it would be exact without the bound.
+            curve = _sums(members, model, missing)
+            step = np.linalg.lstsq(curve + 1e-9 * np.trace(curve) * np.eye(len(curve)), missing, rcond=None)[0]
+        trial = replace(model, steps=(*model.steps, tuple((scale * step).tolist())))
+        left = weights * total - _sums(members, trial)
+        if np.linalg.norm(left) < 0.99 * np.linalg.norm(missing):
+            model, missing, step, scale = trial, left, None, min(1.0, 2 * scale)
+        elif scale > 0.1:
+            scale /= 2
+        else:
+            break
     return model
 
 

@@ -66,3 +66,13 @@ def test_rates_meet_the_targets(spark, docs):
     assert right >= 0.98 * len(domain)
     empty, _ = mixing.mixing_rates(table.limit(0), labelled.limit(0), targets)
     assert empty.count() == 0
+
+
+def test_rates_meet_the_targets_without_dropping_documents(docs):
+    targets = {"en": 0.4, "de": 0.3, "fr": 0.2, "es": 0.1}
+    labelled = docs.select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("domain"))
+    found, model = mixing.mixing_rates(docs, labelled, targets, least_rate=1.0)
+    rows = found.collect()
+    assert min(r.copies for r in rows) == 1 and max(r.copies for r in rows) > 1
+    tokens = [sum(r.rate * r.tokens * r["shares"][k] for r in rows) for k in range(4)]
+    assert [t / sum(tokens) for t in tokens] == pytest.approx([targets[d] for d in model.domains], abs=0.01)
