@@ -316,6 +316,39 @@ SELECT CAST(date_trunc('month', fs.order_date) AS DATE) AS order_month, dp.categ
        sum(fs.quantity) AS quantity, CAST(sum(fs.sales_amount) AS DECIMAL(38,2)) AS sales_amount
 FROM fs LEFT JOIN dp ON dp.product_key = fs.product_key GROUP BY 1, 2"""
 
+FACT_SALES_BY_ORDER_YEAR = f"WITH {GOLD_CTES} SELECT *, year(order_date) AS order_year FROM fs"
+
+PRODUCTS_BOUGHT_TOGETHER = """
+WITH b AS (SELECT DISTINCT sls_ord_num AS o, upper(sls_prd_key) AS p FROM crm_sales_details),
+n AS (SELECT p, count(*) AS orders FROM b GROUP BY p)
+SELECT x.p AS product_a, y.p AS product_b, count(*) AS order_count, any_value(nx.orders) AS orders_a,
+       any_value(ny.orders) AS orders_b,
+       count(*)::DOUBLE * (SELECT count(DISTINCT o) FROM b) / (any_value(nx.orders) * any_value(ny.orders)) AS lift
+FROM b x JOIN b y ON x.o = y.o AND x.p < y.p JOIN n nx ON nx.p = x.p JOIN n ny ON ny.p = y.p GROUP BY 1, 2"""
+
+CUSTOMER_COHORT_RETENTION = f"""
+WITH s AS ({SILVER_SALES}),
+f AS (SELECT sls_cust_id AS c, date_trunc('month', min(sls_order_dt)) AS cohort FROM s
+      WHERE sls_cust_id IS NOT NULL AND sls_order_dt IS NOT NULL GROUP BY 1),
+z AS (SELECT cohort, count(*) AS size FROM f GROUP BY 1)
+SELECT CAST(f.cohort AS DATE) AS cohort_month, datediff('month', f.cohort, s.sls_order_dt) AS months_since,
+       count(DISTINCT f.c) AS active_customers, any_value(z.size) AS cohort_size,
+       count(DISTINCT f.c) / any_value(z.size) AS retention
+FROM s JOIN f ON f.c = s.sls_cust_id JOIN z ON z.cohort = f.cohort WHERE s.sls_order_dt IS NOT NULL GROUP BY 1, 2"""
+
+MARGIN_BY_MONTH_LINE = f"""
+WITH s AS (SELECT *, row_number() OVER () AS line FROM ({SILVER_SALES})), p AS ({SILVER_PRODUCTS_KEEP_NULL_COST}),
+v AS (SELECT s.*, p.prd_line, p.prd_cost,
+             row_number() OVER (PARTITION BY s.line ORDER BY p.prd_start_dt DESC, p.prd_id DESC) AS choice
+      FROM s LEFT JOIN p ON upper(p.prd_key) = upper(s.sls_prd_key) AND p.prd_start_dt <= s.sls_order_dt
+           AND (p.prd_end_dt IS NULL OR p.prd_end_dt >= s.sls_order_dt))
+SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS order_month, prd_line AS product_line, count(*) AS line_count,
+       CAST(sum(sls_sales) AS DECIMAL(38,2)) AS sales_amount,
+       count(*) FILTER (sls_sales IS NOT NULL AND sls_quantity IS NOT NULL AND prd_cost IS NOT NULL) AS costed_lines,
+       CAST(sum(sls_quantity * prd_cost) FILTER (sls_sales IS NOT NULL) AS DECIMAL(38,2)) AS cost_amount,
+       CAST(sum(sls_sales - sls_quantity * prd_cost) AS DECIMAL(38,2)) AS margin_amount
+FROM v WHERE choice = 1 GROUP BY 1, 2"""
+
 CUSTOMER_SALES_SUMMARY = f"""WITH {GOLD_CTES}
 SELECT fs.customer_key, dc.customer_id, dc.country, count(DISTINCT fs.order_number) AS order_count,
        count(*) AS line_count, CAST(sum(fs.sales_amount) AS DECIMAL(38,2)) AS total_sales,
@@ -442,6 +475,10 @@ def sql_by_query() -> dict[str, str]:
         "duplicate_sales_lines": DUPLICATE_SALES_LINES,
         "quality_checks_silver": QUALITY_CHECKS_SILVER,
         "orphan_sales_report": ORPHAN_SALES_REPORT,
+        "fact_sales_by_order_year": FACT_SALES_BY_ORDER_YEAR,
+        "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
+        "customer_cohort_retention": CUSTOMER_COHORT_RETENTION,
+        "margin_by_month_line": MARGIN_BY_MONTH_LINE,
         "sales_by_month_category": SALES_BY_MONTH_CATEGORY,
         "customer_sales_summary": CUSTOMER_SALES_SUMMARY,
         "top_products_by_revenue": TOP_PRODUCTS_BY_REVENUE,

@@ -289,3 +289,66 @@ def duplicate_rows(df: DataFrame, count_col: str = "copies") -> DataFrame:
     """Rows that occur more than once, each once with the number of times it occurs.
     A partially aggregated count over all columns: copies combine map-side."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col)).where(F.col(count_col) > 1)
+
+
+def products_bought_together(sales: DataFrame) -> DataFrame:
+    """Pairs of products that share orders: how many, and how much more often than by chance.
+
+    Repeated products of an order are removed before the join, so only different products
+    of one order meet, each pair once.
+    """
+    baskets = sales.select(F.col("sls_ord_num").alias("_order"), fold("sls_prd_key").alias("product")).distinct()
+    total = baskets.agg(F.countDistinct("_order")).first()[0]
+    orders = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
+    first = baskets.withColumnRenamed("product", "product_a")
+    second = baskets.withColumnRenamed("product", "product_b")
+    pairs = first.join(second, "_order").where("product_a < product_b").groupBy("product_a", "product_b")
+    counted = pairs.agg(F.count(F.lit(1)).alias("order_count"))
+    for side in ("a", "b"):
+        counted = counted.join(orders.select(F.col("product").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}")), f"product_{side}")
+    lift = F.col("order_count").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return counted.select("product_a", "product_b", "order_count", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def customer_cohort_retention(sales: DataFrame) -> DataFrame:
+    """Of the customers who first ordered in a month, how many ordered again in each later month.
+
+    A customer's months are collected as a set, which holds one entry per calendar month
+    however many lines the customer has.
+    """
+    dated = sales.where(F.col("sls_cust_id").isNotNull() & F.col("sls_order_dt").isNotNull())
+    months = dated.groupBy("sls_cust_id").agg(F.collect_set(F.trunc("sls_order_dt", "month")).alias("months"))
+    active = months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    counts = active.groupBy("cohort_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("active_customers"))
+    # Every customer is active in the cohort's own month.
+    sizes = counts.where("months_since = 0").select("cohort_month", F.col("active_customers").alias("cohort_size"))
+    return counts.join(sizes, "cohort_month").withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
+
+
+def margin_by_month_line(sales: DataFrame, versions: DataFrame) -> DataFrame:
+    """Gross margin per order month and product line, at the cost valid on the order date.
+
+    Sales are summed per product and date before they meet the product versions, so each
+    line counts once and a best seller is combined before any shuffle.
+    """
+    costable = F.col("sls_sales").isNotNull() & F.col("sls_quantity").isNotNull()
+    daily = sales.groupBy(fold("sls_prd_key").alias("product"), F.col("sls_order_dt").alias("order_date")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("sls_sales").alias("sales"),
+        F.count_if(costable).alias("costable_lines"),
+        F.sum(F.when(costable, F.col("sls_quantity"))).alias("costable_quantity"),
+        F.sum(F.when(costable, F.col("sls_sales"))).alias("costable_sales"),
+    )
+    valid = (fold("prd_key") == F.col("product")) & (F.col("prd_start_dt") <= F.col("order_date"))
+    valid &= F.col("prd_end_dt").isNull() | (F.col("prd_end_dt") >= F.col("order_date"))
+    version = F.max(F.struct("prd_start_dt", "prd_id", "prd_line", "prd_cost")).alias("version")
+    costed = daily.join(versions, valid, "left").groupBy(*daily.columns).agg(version)
+    cost = F.col("costable_quantity") * F.col("version.prd_cost")
+    return costed.groupBy(F.trunc("order_date", "month").alias("order_month"), F.col("version.prd_line").alias("product_line")).agg(
+        F.sum("lines").alias("line_count"),
+        _money_sum("sales").alias("sales_amount"),
+        F.sum(F.when(F.col("version.prd_cost").isNotNull(), F.col("costable_lines")).otherwise(0)).alias("costed_lines"),
+        F.sum(cost).cast(MONEY_SUM).alias("cost_amount"),
+        F.sum(F.col("costable_sales") - cost).cast(MONEY_SUM).alias("margin_amount"),
+    )

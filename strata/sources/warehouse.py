@@ -40,8 +40,8 @@ def has_rows_written(spark: SparkSession, path: str) -> bool:
     return any(not f.getPath().getName().startswith(("_", ".")) for f in found or ())
 
 
-def full_refresh(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> int:
-    """Replace the table at ``path`` with ``df`` and return the rows written.
+def full_refresh(df: DataFrame, path: str, columns: Sequence[str] | None = None, partition_by: Sequence[str] = ()) -> int:
+    """Replace the table at ``path`` with ``df``, stored by ``partition_by``, and return the rows written.
 
     Columns are matched by name and written in the table's order, which is that of
     ``columns`` or else of the table's present contents; other columns are an error, and
@@ -56,7 +56,7 @@ def full_refresh(df: DataFrame, path: str, columns: Sequence[str] | None = None)
     if sorted(columns) != sorted(df.columns):
         missing, unknown = sorted(set(columns) - set(df.columns)), sorted(set(df.columns) - set(columns))
         raise ValueError(f"columns do not match the table {path}: missing {missing}, unknown {unknown}")
-    return _count_rows_written(df.select(*columns), lambda d: d.write.mode("overwrite").parquet(path))
+    return _count_rows_written(df.select(*columns), lambda d: d.write.mode("overwrite").partitionBy(*partition_by).parquet(path))
 
 
 def append_rows(df: DataFrame, path: str) -> int:

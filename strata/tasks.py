@@ -30,7 +30,7 @@ from strata.schemas import (
 )
 from strata.session import scratch_dir
 from strata.sources.feeds import parse_lines
-from strata.sources.warehouse import Warehouse, publish_view, read_table
+from strata.sources.warehouse import Warehouse, full_refresh, publish_view, read_table
 
 
 def source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -423,6 +423,16 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact
 
 
+def fact_sales_by_order_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the sales fact stored by order year, so that a year's query reads only that year's files."""
+    fact, _, _ = star_schema(spark, source_dir)
+    path = new_warehouse(spark, source_dir).path("gold", "fact_sales_by_order_year")
+    # Rebalancing gives each year few files and splits a year that is too large for one task.
+    by_year = fact.withColumn("order_year", F.year("order_date")).hint("rebalance", "order_year")
+    full_refresh(by_year, path, partition_by=["order_year"])
+    return spark.read.schema(by_year.schema).parquet(path)
+
+
 def fact_sales_as_of_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales lines linked to the product version valid on the order date."""
     return gold.fact_sales_as_of_version(
@@ -528,6 +538,23 @@ def sales_amount_quantiles_approx(spark: SparkSession, source_dir: str) -> DataF
     return reports.sales_amount_quantiles_approx(fact, products)
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products ordered together, with their lift."""
+    return reports.products_bought_together(source(spark, source_dir, "crm_sales_details"))
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each month's new customers who order again in later months."""
+    return reports.customer_cohort_retention(cleaned(spark, source_dir, "crm_sales_details"))
+
+
+def margin_by_month_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross margin per month and product line; products without a cost stay uncosted."""
+    return reports.margin_by_month_line(
+        cleaned(spark, source_dir, "crm_sales_details"), silver_products_keep_null_cost(spark, source_dir)
+    )
+
+
 def monthly_active_customers_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct ordering customers per month."""
     return reports.monthly_active_customers_approx(cleaned(spark, source_dir, "crm_sales_details"))

@@ -73,3 +73,12 @@ def test_fact_without_broadcast_is_a_shuffle_join_with_the_same_rows(spark, sf00
     assert any("sls_prd_key" in line for line in lookups) and any("sls_cust_id" in line for line in lookups)
     assert all("SortMergeJoin" in line for line in lookups), lookups
     assert bag(rows) == bag(fact.collect())
+
+
+def test_one_year_of_the_fact_reads_only_its_own_files(spark, sf001):
+    fact = tasks.fact_sales_by_order_year(spark, sf001)
+    year = fact.where("order_year = 2023")
+    assert "PartitionFilters: [isnotnull(order_year" in _formatted(year)
+    files = {r[0] for r in year.select("_metadata.file_path").distinct().collect()}
+    assert files and all("/order_year=2023/" in f for f in files)
+    assert fact.where("order_year is null").count() == fact.where("order_date is null").count() > 0
