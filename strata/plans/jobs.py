@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans import gold, silver
+from strata.plans.live_views import publish_live_views
 from strata.schemas import AUDIT, BRONZE, BRONZE_ORDER, DEFAULT_AS_OF, FEED_PATHS, GOLD_ORDER, SILVER_ORDER
 from strata.sources.feeds import parse_lines, read_feed
 from strata.sources.warehouse import Warehouse, append_rows, publish_view
@@ -145,14 +146,15 @@ def refresh_silver(
 
 
 def refresh_gold(spark: SparkSession, warehouse: Warehouse, materialize: bool = False, audit: LoadAudit | None = None) -> dict[str, int]:
-    """Publish the dimensions, then the fact, as session views or written tables.
+    """Publish the dimensions, then the fact, as live session views or written tables.
 
-    Surrogate keys are positions, so the fact is always rebuilt with its
-    dimensions; publishing again replaces the earlier objects.  As written
-    tables, the fact is built from the dimension tables just written.
+    Live views follow later silver refreshes by themselves.  Surrogate keys are positions,
+    so written tables are always rebuilt together, the fact from the dimensions just written.
     """
     audit = audit or LoadAudit(spark, warehouse)
     started = time.monotonic()
+    if not materialize:
+        publish_live_views(spark, warehouse)
 
     def read(name: str) -> DataFrame:
         return warehouse.read(spark, "silver", name)
@@ -160,32 +162,22 @@ def refresh_gold(spark: SparkSession, warehouse: Warehouse, materialize: bool =
     counts: dict[str, int] = {}
     built: dict[str, DataFrame] = {}
 
-    def publish(name: str, df: DataFrame) -> int:
-        if materialize:
-            rows = warehouse.replace(df, "gold", name)
-            built[name] = warehouse.read(spark, "gold", name)
-        else:
-            built[name] = df
-            rows = df.count()
+    builds = {
+        "dim_customers": lambda: gold.dim_customers(read("crm_cust_info"), read("erp_cust_az12"), read("erp_loc_a101")),
+        "dim_products": lambda: gold.dim_products(read("crm_prd_info"), read("erp_px_cat_g1v2")),
+        "fact_sales": lambda: gold.fact_sales(read("crm_sales_details"), built["dim_products"], built["dim_customers"]),
+    }
+
+    def publish(name: str) -> int:
+        if not materialize:
+            return spark.table(name).count()
+        rows = warehouse.replace(builds[name](), "gold", name)
+        built[name] = warehouse.read(spark, "gold", name)
         publish_view(built[name], name)
         return rows
 
-    counts["dim_customers"] = audit.load(
-        "gold", "dim_customers",
-        lambda: publish("dim_customers", gold.dim_customers(read("crm_cust_info"), read("erp_cust_az12"), read("erp_loc_a101"))),
-    )
-    counts["dim_products"] = audit.load(
-        "gold", "dim_products",
-        lambda: publish("dim_products", gold.dim_products(read("crm_prd_info"), read("erp_px_cat_g1v2"))),
-    )
-    counts["fact_sales"] = audit.load(
-        "gold", "fact_sales",
-        lambda: publish(
-            "fact_sales",
-            gold.fact_sales(read("crm_sales_details"), built["dim_products"], built["dim_customers"]),
-        ),
-    )
-    assert tuple(counts) == GOLD_ORDER
+    for name in GOLD_ORDER:
+        counts[name] = audit.load("gold", name, lambda name=name: publish(name))
     audit.finish_layer("gold", started, len(counts))
     return counts
 

@@ -1,7 +1,9 @@
 """Warehouse storage: one folder per layer, one Parquet table per name.
 
-Tables are replaced whole on each load (truncate and insert), published
-views are session views, and the load audit is an append-only table.
+A full load replaces a table whole (truncate and insert).  Dated loads and streams add to
+it: each load has a folder of its own below the table's, so repeating a load replaces its
+rows and nothing else.  Published views are session views, and the load audit is an
+append-only table.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.schemas import BRONZE, GOLD, SILVER
 
@@ -40,6 +43,30 @@ def has_rows_written(spark: SparkSession, path: str) -> bool:
     return any(not f.getPath().getName().startswith(("_", ".")) for f in found or ())
 
 
+def read_rows(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Every row of the table at ``path``, from full loads and from added ones."""
+    reader = spark.read.option("recursiveFileLookup", "true")
+    return (reader.schema(schema) if schema else reader).parquet(path)
+
+
+def put_load(df: DataFrame, path: str, load: str) -> None:
+    """Add ``df`` to the table at ``path`` as the load named ``load``.
+
+    A load of that name that is already there is replaced, so a load that was interrupted
+    can be run again.  Read the table with ``read_rows``.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/{load}")
+
+
+class ColumnMismatch(ValueError):
+    """A result whose columns are not those of the table it should fill."""
+
+    def __init__(self, path: str, columns: Sequence[str], offered: Sequence[str]):
+        self.missing = sorted(set(columns) - set(offered))
+        self.unknown = sorted(set(offered) - set(columns))
+        super().__init__(f"columns do not match the table {path}: missing {self.missing}, unknown {self.unknown}")
+
+
 def full_refresh(df: DataFrame, path: str, columns: Sequence[str] | None = None, partition_by: Sequence[str] = ()) -> int:
     """Replace the table at ``path`` with ``df``, stored by ``partition_by``, and return the rows written.
 
@@ -51,11 +78,10 @@ def full_refresh(df: DataFrame, path: str, columns: Sequence[str] | None = None,
     """
     spark = df.sparkSession
     if columns is None and has_rows_written(spark, path):
-        columns = spark.read.parquet(path).columns
+        columns = read_rows(spark, path).columns
     columns = list(columns or df.columns)
     if sorted(columns) != sorted(df.columns):
-        missing, unknown = sorted(set(columns) - set(df.columns)), sorted(set(df.columns) - set(columns))
-        raise ValueError(f"columns do not match the table {path}: missing {missing}, unknown {unknown}")
+        raise ColumnMismatch(path, columns, df.columns)
     return _count_rows_written(df.select(*columns), lambda d: d.write.mode("overwrite").partitionBy(*partition_by).parquet(path))
 
 
@@ -93,17 +119,29 @@ class Warehouse:
     def read(self, spark: SparkSession, layer: str, name: str) -> DataFrame:
         """Every row of table ``name`` in ``layer``."""
         path = self.path(layer, name)
-        if layer not in self.sources and name in TABLES.get(layer, {}) and not has_rows_written(spark, path):
+        if layer in self.sources or name not in TABLES.get(layer, {}):
+            return read_rows(spark, path)
+        if not has_rows_written(spark, path):
             return spark.createDataFrame([], TABLES[layer][name])
-        return spark.read.parquet(path)
+        return read_rows(spark, path, TABLES[layer][name])
 
     def exists(self, spark: SparkSession, layer: str, name: str) -> bool:
         return table_exists(spark, self.path(layer, name))
 
-    def replace(self, df: DataFrame, layer: str, name: str) -> int:
+    def _writable(self, layer: str, name: str) -> str:
         if layer in self.sources:
             raise ValueError(f"layer {layer!r} is a read-only source folder")
-        return full_refresh(df, self.path(layer, name))
+        return self.path(layer, name)
+
+    def replace(self, df: DataFrame, layer: str, name: str) -> int:
+        """Replace a table; one of the known tables takes exactly its own columns."""
+        known = TABLES.get(layer, {}).get(name)
+        return full_refresh(df, self._writable(layer, name), known.names if known else None)
+
+    def add(self, df: DataFrame, layer: str, name: str, load: str) -> int:
+        """Add the rows of one load (see ``put_load``) and return the rows the table then holds."""
+        put_load(df, self._writable(layer, name), load)
+        return self.read(df.sparkSession, layer, name).count()
 
 
 def read_table(spark: SparkSession, warehouse: Warehouse, layer: str, name: str) -> DataFrame:

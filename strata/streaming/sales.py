@@ -1,12 +1,14 @@
 """Continuous loads of the sales tables with Structured Streaming.
 
-Appends use the Parquet file sink, whose commit log in the checkpoint makes
-each micro-batch land exactly once: a stopped job restarted on the same
+Every micro-batch is one load of the table, which batch loads may fill as well.  A batch
+that is run again after a stop replaces its own rows, so a job restarted on the same
 checkpoint resumes where it stopped, without loss or duplicates.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,16 +16,21 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.plans import gold, reports, silver
 from strata.schemas import BRONZE
 from strata.sources.feeds import lines_without_headers, parse_fields, parse_lines
+from strata.sources.warehouse import put_load
 
 LINES_SCHEMA = "file_name string, feed string, line_no bigint, line string"
 
 
-def _start(df: DataFrame, table_path: str, checkpoint: str, available_now: bool, name: str | None) -> StreamingQuery:
-    writer = df.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    if name:
-        writer = writer.queryName(name)
+def _start(df: DataFrame, table_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    # Batches are numbered per checkpoint, so its path tells the streams of a table apart.
+    stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        put_load(batch, table_path, f"stream-{stream}/batch-{batch_id}")
+
+    writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode("append").foreachBatch(add)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start(table_path)
+    return writer.start()
 
 
 def feed_line_stream(spark: SparkSession, landing: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -67,7 +74,7 @@ def stream_bronze_feed(
     """
     source = feed_file_stream if files else feed_line_stream
     rows = source(spark, landing, feed, max_files_per_trigger)
-    return _start(rows, table_path, checkpoint, available_now, None)
+    return _start(rows, table_path, checkpoint, available_now)
 
 
 def stream_silver_sales(
@@ -77,7 +84,7 @@ def stream_silver_sales(
     """Clean arriving bronze sales lines into the silver sales table.  Each rule
     reads one row only, so late lines are cleaned like any other."""
     rows = silver.clean_sales(table_stream(spark, landing, "crm_sales_details", max_files_per_trigger))
-    return _start(rows, table_path, checkpoint, available_now, None)
+    return _start(rows, table_path, checkpoint, available_now)
 
 
 def stream_fact_sales(
@@ -88,7 +95,7 @@ def stream_fact_sales(
     the given dimensions (a stream-static left join; the dimension side is
     broadcast when proven small)."""
     sales = silver.clean_sales(table_stream(spark, landing, "crm_sales_details", max_files_per_trigger))
-    return _start(gold.fact_sales(sales, products, customers), table_path, checkpoint, available_now, None)
+    return _start(gold.fact_sales(sales, products, customers), table_path, checkpoint, available_now)
 
 
 def daily_sales_stream(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strata import tasks
 from strata.plans import jobs
+from strata.schemas import GOLD, SILVER
 from strata.sources.warehouse import Warehouse, full_refresh
 
 AS_OF = dt.datetime(2025, 1, 1)
@@ -64,14 +65,25 @@ def test_third_silver_load_failing_stops_the_run(spark, sf001, tmp_path):
         assert sorted(wh.read(spark, "silver", name).collect(), key=str) == rows_before
 
 
-def test_gold_views_are_republished(spark, sf001, tmp_path):
+def test_live_views_follow_silver(spark, sf001, tmp_path):
+    from tests.helpers import bag
+
     wh = Warehouse(str(tmp_path / "wh"), sources={"bronze": sf001})
+    assert jobs.refresh_gold(spark, wh, materialize=False) == dict.fromkeys(GOLD, 0)
+    views = {name: spark.table(name) for name in GOLD}
     jobs.refresh_silver(spark, wh, AS_OF)
-    first = jobs.refresh_gold(spark, wh, materialize=False)
-    jobs.refresh_silver(spark, wh, AS_OF)
-    second = jobs.refresh_gold(spark, wh, materialize=False)
-    assert first == second
-    assert spark.table("fact_sales").count() == second["fact_sales"]
+    # Read as views, without publishing them again.
+    live = {name: bag(spark.table(name).collect()) for name in GOLD}
+    assert {name: df.schema.names for name, df in views.items()} == {name: GOLD[name].names for name in GOLD}
+    jobs.refresh_gold(spark, wh, materialize=True)
+    for name, rows in live.items():
+        assert rows == bag(wh.read(spark, "gold", name).collect()), name
+    # A table that shrinks shows at once.
+    jobs.refresh_gold(spark, wh, materialize=False)
+    few = wh.read(spark, "silver", "crm_cust_info").limit(5).collect()
+    wh.replace(spark.createDataFrame(few, SILVER["crm_cust_info"]), "silver", "crm_cust_info")
+    assert spark.table("dim_customers").count() == 5
+    assert spark.table("fact_sales").where("customer_key > 5").count() == 0
 
 
 def test_bronze_layer_equals_per_feed_parsing(spark, sf001, tmp_path):

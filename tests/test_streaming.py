@@ -2,10 +2,14 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata import streaming, tasks
-from strata.plans import silver
+from strata.plans import gold, silver
+from strata.schemas import BRONZE
+from strata.sources.feeds import parse_lines
+from strata.sources.warehouse import Warehouse, read_rows
 from tests.helpers import bag
 
 AS_OF = dt.datetime(2025, 1, 1)
@@ -34,10 +38,33 @@ def test_file_stream_survives_restarts(spark, tmp_path):
     (landing / "e2.csv").write_text(f"{header}\nCK-3,\nCK-2, us \n")
     start().awaitTermination()
     start().awaitTermination()
-    got = bag(spark.read.parquet(table).collect())
+    got = bag(read_rows(spark, table).collect())
     assert got == bag([("CK-1", "DE"), ("CK-2", " us "), ("CK-3", None), ("CK-2", " us ")])
 
 
+@pytest.mark.parametrize("layer", ["bronze", "silver", "gold"])
+def test_streams_add_to_tables_loaded_by_batch(spark, sf001, tmp_path, layer):
+    raw = tasks.source(spark, sf001, "crm_sales_details")
+    wh, landing, ck = Warehouse(str(tmp_path / "wh")), str(tmp_path / "landing"), str(tmp_path / "ck")
+    products, customers = tasks.dim_products(spark, sf001), tasks.dim_customers(spark, sf001)
+    lines = tasks.source(spark, sf001, "feed_lines").where("feed = 'crm_sales_details'")
+    name = "fact_sales" if layer == "gold" else "crm_sales_details"
+    table = wh.path(layer, name)
+    arriving, batch, start = {
+        "bronze": (lines, parse_lines(lines, BRONZE[name]) if layer == "bronze" else None,
+                   lambda: streaming.stream_bronze_feed(spark, landing, name, table, ck)),
+        "silver": (raw, silver.clean_sales(raw), lambda: streaming.stream_silver_sales(spark, landing, table, ck)),
+        "gold": (raw, gold.fact_sales(silver.clean_sales(raw), products, customers),
+                 lambda: streaming.stream_fact_sales(spark, landing, products, customers, table, ck)),
+    }[layer]
+    wh.replace(batch, layer, name)
+    _arrive(arriving, landing, 2, start)
+    twice = bag(batch.collect())
+    assert bag(wh.read(spark, layer, name).collect()) == twice + twice
+    wh.replace(batch, layer, name)
+    assert bag(wh.read(spark, layer, name).collect()) == twice
+
+
 def test_customer_merge_equals_batch(spark, sf001, tmp_path):
     table = str(tmp_path / "silver")
 
