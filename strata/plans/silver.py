@@ -93,8 +93,8 @@ def clean_products(bronze: DataFrame, default_cost: bool = True, keep: tuple[str
     )
 
 
-def clean_sales(bronze: DataFrame, repair_nonpositive: bool = True) -> DataFrame:
-    """Sales lines with real dates and repaired amount and price; no line dropped."""
+def clean_sales(bronze: DataFrame, repair_nonpositive: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Sales lines with real dates and repaired amount and price; no line dropped.  ``keep`` columns follow."""
     return bronze.select(
         "sls_ord_num",
         "sls_prd_key",
@@ -107,6 +107,7 @@ def clean_sales(bronze: DataFrame, repair_nonpositive: bool = True) -> DataFrame
         ).alias("sls_sales"),
         "sls_quantity",
         sf.repaired_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"),
+        *keep,
     )
 
 

@@ -15,7 +15,7 @@ Two inputs are supported:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,6 +96,42 @@ def parse_fields(
     return typed_fields(split, schema, "_strata_fields", empty_as_zero, keep)
 
 
+def field_issues(line: Column, schema: T.StructType) -> Column:
+    """What a load of ``line`` into ``schema`` pads, drops or turns into NULL.
+
+    An array of ``(issue, column_name, value)``: ``missing_fields`` with the first column
+    left without a field, ``extra_fields`` with the text beyond the last column, and one
+    ``invalid_value`` per field that its column's type cannot hold.
+    """
+    fields, n = split_fields(line), len(schema)
+    sent = F.size(fields)
+
+    def issue(name: str, column: Column, value: Column) -> Column:
+        return F.struct(F.lit(name).alias("issue"), column.cast("string").alias("column_name"), value.cast("string").alias("value"))
+
+    names = F.array(*[F.lit(c) for c in schema.names])
+    beyond = F.array_join(F.slice(fields, n + 1, F.greatest(sent - n, F.lit(0))), ",")
+    found = [
+        F.when(sent < n, issue("missing_fields", F.try_element_at(names, sent + 1), F.lit(None))),
+        F.when(sent > n, issue("extra_fields", F.lit(None), beyond)),
+    ]
+    for i, column in enumerate(schema.fields):
+        raw = F.try_element_at(fields, F.lit(i + 1))
+        if not isinstance(column.dataType, T.StringType):
+            lost = ~raw.isin("", NULL_TEXT) & _typed(raw, column.dataType, False).isNull()
+            found.append(F.when(lost, issue("invalid_value", F.lit(column.name), raw)))
+    return F.array_compact(F.array(*found))
+
+
+def load_warnings(lines: DataFrame, schemas: Mapping[str, T.StructType]) -> DataFrame:
+    """One row per issue (see ``field_issues``) of a lines table, read once for all feeds."""
+    issues = F.lit(None)
+    for feed, schema in schemas.items():
+        issues = F.when(F.col("feed") == feed, field_issues(F.col("line"), schema)).otherwise(issues)
+    data = lines.where(F.col("line_no") > 1)
+    return data.select("file_name", "line_no", "feed", F.explode(issues).alias("found")).select("file_name", "line_no", "feed", "found.*")
+
+
 def _regex_literal(sep: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
 

@@ -3,7 +3,8 @@
 Each task takes a session and a *source folder* holding the raw tables, one
 ``<name>.parquet`` per table (the bronze extracts ``crm_cust_info``,
 ``crm_prd_info``, ``crm_sales_details``, ``erp_cust_az12``, ``erp_loc_a101``,
-``erp_px_cat_g1v2`` and the raw extract lines ``feed_lines``), and returns
+``erp_px_cat_g1v2``, the raw extract lines ``feed_lines``, and for dated extracts
+``extract_lines`` and ``extract_files``), and returns
 its result as a DataFrame.  Tasks that write tables write them into a fresh
 warehouse folder below the shared ``spark.checkpoint.dir`` and return what
 they read back.
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 
 from strata import functions as sf
 from strata.operators import cleanse, filters, history, joins, keys
-from strata.plans import gold, jobs, reports, silver
+from strata.plans import extracts, gold, jobs, reports, silver
+from strata.plans.live_views import publish_live_views
 from strata.schemas import (
     BRONZE,
     COUNTRY,
@@ -28,9 +30,10 @@ from strata.schemas import (
     MARITAL,
     PRODUCT_LINE,
 )
-from strata.session import scratch_dir
+from strata.session import materialize, scratch_dir
+from strata.sources import feeds
 from strata.sources.feeds import parse_lines
-from strata.sources.warehouse import Warehouse, full_refresh, publish_view, read_table
+from strata.sources.warehouse import Warehouse, full_refresh, publish_view, read_rows, read_table
 
 
 def source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -601,3 +604,52 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(scratch_dir(spark, "warehouse"))
     run = jobs.refresh_warehouse(spark, source(spark, source_dir, "feed_lines"), wh, DEFAULT_AS_OF)
     return run.audit.rows()
+
+
+def live_gold_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales with their customer and product, from gold views published before silver was loaded."""
+    wh = new_warehouse(spark, source_dir)
+    publish_live_views(spark, wh)
+    jobs.refresh_silver(spark, wh, DEFAULT_AS_OF)
+    fact, customers, products = (spark.table(name) for name in ("fact_sales", "dim_customers", "dim_products"))
+    return fact.join(customers, "customer_key", "left").join(products, "product_key", "left").select(
+        "order_number", "order_date", "customer_id", "country", "product_number", "category", "quantity", "sales_amount"
+    )
+
+
+# ---------------------------------------------------------- dated extracts
+
+
+def incremental_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take in dated extract files day by day; rows that every table holds after each day."""
+    wh = Warehouse(scratch_dir(spark, "warehouse"))
+    lines, files = source(spark, source_dir, "extract_lines"), source(spark, source_dir, "extract_files")
+    rows = []
+    for day in extracts.pending_dates(spark, files, wh):
+        counts = extracts.load_extracts(spark, lines, files, day, wh)
+        rows += [(day, layer, table, n) for (layer, table), n in counts.items()]
+    return spark.createDataFrame(rows, "extract_date date, layer string, table_name string, row_count bigint")
+
+
+def stable_customer_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer keys that later extracts extend but never change."""
+    path = Warehouse(scratch_dir(spark, "warehouse")).path("gold", "customer_keys")
+    found = extracts.customer_ids(source(spark, source_dir, "extract_lines"), source(spark, source_dir, "extract_files"))
+    ids = materialize(found, "customer-ids")
+    for (day,) in ids.select("extract_date").distinct().orderBy("extract_date").collect():
+        extracts.extend_customer_keys(spark, ids.where(F.col("extract_date") == F.lit(day)).select("customer_id"), day, path)
+    in_crm = ids.groupBy("customer_id").agg(F.bool_or("in_crm").alias("in_crm"))
+    keys = read_rows(spark, path).join(in_crm, "customer_id")
+    return keys.select("customer_key", "customer_id", "first_extract_date", "in_crm")
+
+
+def late_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sales extract file, the lines much older than the extract; the late lines are written as a table."""
+    lines, files = source(spark, source_dir, "extract_lines"), source(spark, source_dir, "extract_files")
+    late = materialize(extracts.late_sales_lines(lines, files), "late-sales-lines")
+    return extracts.late_sales_report(lines, files, late)
+
+
+def load_warnings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every field of the extracts that the bronze load pads, drops or turns into NULL."""
+    return feeds.load_warnings(source(spark, source_dir, "extract_lines"), BRONZE)
