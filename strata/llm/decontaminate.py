@@ -1,9 +1,9 @@
 """Benchmark decontamination by latent semantic retrieval.
 
 Benchmark items are searched for in all documents in three steps.  A randomised SVD of TF-IDF
-passages gives every word of the items a latent vector.  The vectors of all
-overlapping word windows of all documents are compared with the items' vectors, and windows with a
-high cosine become candidates.  A candidate counts if its longest common subsequence
+passages gives every word of the items a latent vector.  Each item's vector is compared with those of
+overlapping word windows of its own length in all documents, and windows with a fair cosine become candidates,
+as do all copies word for word.  A candidate counts if its longest common subsequence
 with the item is nearly the whole item, or, for paraphrases, most of it with the
 item's answer (its last sentence) in place.
 """
@@ -11,9 +11,10 @@ item's answer (its last sentence) in place.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import accumulate, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ LATENT = 96  # dimensions
 PASSAGE = 32  # words in a passage that the SVD is fitted on
 FIT_DOCUMENTS = 4_000
 FIT_PASSAGES = 50  # of one document
-_SLICE = 1 << 17  # words compared at a time
+_SLICE = 1 << 13  # words compared at a time
 _SENTENCE = re.compile(r"(?<=[.!?])\s+|\n+")
 
 
@@ -36,7 +37,7 @@ class Thresholds:
     """``cosine`` makes a candidate; then ``verbatim`` is the share of an item's words that must follow in
     order, or ``paraphrase`` together with the share ``answer`` of its answer's words."""
 
-    cosine: float = 0.8
+    cosine: float = 0.6
     verbatim: float = 0.8
     paraphrase: float = 0.6
     answer: float = 0.75
@@ -59,6 +60,11 @@ class Pattern:
         self.places: dict[int, int] = {}
         for i, word in enumerate(words):
             self.places[word] = self.places.get(word, 0) | 1 << i
+        self.words = frozenset(self.places)
+
+    def most(self, words: Sequence[int]) -> float:
+        """At least ``share``, from the distinct words alone and quicker to tell."""
+        return (self.length - len(self.words) + len(self.words.intersection(words))) / self.length
 
     def share(self, words: Sequence[int]) -> float:
         """Length of the longest common subsequence as a share of the pattern."""
@@ -95,55 +101,88 @@ class PassageSearch:
         self.patterns = [(Pattern(words), Pattern(words[-answer:])) for _, words, answer in self.items]
         queries = np.array([self.vectors[words].sum(axis=0) for _, words, _ in self.items]).reshape(-1, LATENT)
         queries /= np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)
-        # Each item is compared with windows of the power of two nearest to its length, from 16 words.
-        sizes = np.array([max(16, 2 ** round(np.log2(len(words)))) for _, words, _ in self.items], dtype=int)
-        self.windows = [(int(w), np.flatnonzero(sizes == w), queries[sizes == w].T.copy()) for w in np.unique(sizes)]
-
-    def _candidates(self, numbers: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
-        """``(window, step, places, items, cosines)`` per window size; places count steps."""
-        padded = np.zeros(-(-len(numbers) // 4) * 4 + 12, np.int32)
-        padded[: len(numbers)] = numbers
-        step, sums = 4, self.vectors[padded].reshape(-1, 4, LATENT).sum(axis=1)
-        for window, items, queries in self.windows:
-            while step * 4 < window:
-                sums = np.concatenate((sums, np.zeros((len(sums) % 2, LATENT), np.float32))).reshape(-1, 2, LATENT).sum(axis=1)
-                step *= 2
-            blocks = np.concatenate((sums, np.zeros((3, LATENT), np.float32)))
-            total = blocks[:-3] + blocks[1:-2] + blocks[2:-1] + blocks[3:]
-            cosines = total @ queries
-            cosines /= np.linalg.norm(total, axis=1, keepdims=True) + 1e-6
-            places, found = np.nonzero(cosines >= self.thresholds.cosine)
-            yield window, step, places, items[found], cosines[places, found]
+        # Each item is compared with windows of its own length, at a stride of one, two or four words.
+        lengths = np.array([len(words) for _, words, _ in self.items], dtype=int)
+        strides = np.where(lengths < 8, 1, np.where(lengths < 16, 2, 4))
+        steps = -(-lengths // strides)
+        self.windows = []
+        for stride in np.unique(strides).tolist():
+            items = np.flatnonzero(strides == stride)
+            items = items[np.argsort(steps[items], kind="stable")]
+            sizes, starts = np.unique(steps[items], return_index=True)
+            spans = list(zip(sizes.tolist(), starts.tolist(), [*starts[1:].tolist(), len(items)]))
+            self.windows.append((stride, items, queries[items].T.copy(), spans))
+        self.longest = int((strides * steps).max(initial=0))
+        # Copies word for word are found by each item's rarest word, whatever the cosine.
+        self.rarest: dict[int, list[tuple[int, int, bytes]]] = {}
+        for item, (_, words, _) in enumerate(self.items):
+            place = int(np.argmax(self.weights[words]))
+            self.rarest.setdefault(words[place], []).append((item, place, np.array(words, np.int32).tobytes()))
+        self.is_rarest = np.zeros(len(self.weights), bool)
+        self.is_rarest[list(self.rarest)] = True
+
+    def _copies(self, numbers: np.ndarray) -> Iterator[tuple[int, int]]:
+        """``(place, item)`` of each copy word for word."""
+        places = np.flatnonzero(self.is_rarest[numbers])
+        text = numbers.tobytes()
+        for at, word in zip(places.tolist(), numbers[places].tolist()):
+            for item, place, words in self.rarest[word]:
+                if at >= place and text.startswith(words, 4 * (at - place)):
+                    yield at - place, item
+
+    def _candidates(self, numbers: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """``(place, words, item, cosine)`` of each window that is close to an item or a copy of it."""
+        for place, item in self._copies(numbers):
+            yield place, len(self.items[item][1]), item, 1.0
+        for stride, items, queries, spans in self.windows:
+            padded = np.zeros(-(-(len(numbers) + self.longest) // stride) * stride, np.int32)
+            padded[: len(numbers)] = numbers
+            sums = self.vectors[padded[::stride]]
+            for i in range(1, stride):
+                sums += self.vectors[padded[i::stride]]
+            running = np.concatenate((np.zeros((1, LATENT), np.float32), sums)).cumsum(axis=0)
+            products = running @ queries
+            for steps, start, end in spans:
+                total = running[steps:] - running[:-steps]
+                norms = np.sqrt(np.einsum("ij,ij->i", total, total)) + 1e-2
+                cosines = (products[steps:, start:end] - products[:-steps, start:end]) / norms[:, None]
+                found = np.flatnonzero(cosines >= self.thresholds.cosine)
+                places, columns = np.divmod(found, end - start)
+                yield from zip((places * stride).tolist(), repeat(stride * steps), items[start + columns].tolist(), cosines.ravel()[found].tolist())
 
     def find(self, texts: Sequence[bytes | None]) -> Iterator[tuple[int, int, float, float, float]]:
         """``(text number, item id, cosine, common share, answer share)`` for each item found in each text."""
         if not self.items:
             return
         every = [self.word_numbers(text) for text in texts]
-        ends = np.cumsum([len(numbers) for numbers in every], dtype=np.int64)
+        ends = list(accumulate(map(len, every)))
         words = np.concatenate(every) if every else np.zeros(0, np.int32)
-        overlap = 2 * max(window for window, _, _ in self.windows)
+        size = max(_SLICE, 4 * self.longest)
         done: set[tuple[int, int]] = set()
-        for base in range(0, len(words), _SLICE):
-            part = words[base : base + _SLICE + overlap]
-            for window, step, places, items, cosines in self._candidates(part):
-                for place, item, cosine in zip((places * step + base).tolist(), items.tolist(), cosines.tolist()):
-                    # A window may reach into the next text; each text is checked for itself.
-                    first = int(np.searchsorted(ends, place, side="right"))
-                    last = int(np.searchsorted(ends, min(place + window, len(words)) - 1, side="right"))
-                    for text in range(first, last + 1):
-                        if (text, item) in done or not len(every[text]):
-                            continue
-                        start = int(ends[text]) - len(every[text])
-                        near = words[max(start, place - window // 2) : min(int(ends[text]), place + window + window // 2)].tolist()
-                        whole, answer = self.patterns[item]
-                        common = whole.share(near)
-                        if common < self.thresholds.paraphrase:
-                            continue
-                        answered = answer.share(near)
-                        if common >= self.thresholds.verbatim or answered >= self.thresholds.answer:
-                            done.add((text, item))
-                            yield text, self.items[item][0], cosine, common, answered
+        for base in range(0, len(words), size):
+            before = max(0, base - self.longest)
+            around = words[before : base + size + 3 * self.longest].tolist()
+            for place, window, item, cosine in self._candidates(words[base : base + size + self.longest]):
+                place += base
+                # A window may reach into the next text; each text is checked for itself.
+                first = bisect_right(ends, place)
+                last = bisect_right(ends, min(place + window, len(words)) - 1)
+                for text in range(first, last + 1):
+                    if (text, item) in done or not len(every[text]):
+                        continue
+                    start = ends[text] - len(every[text])
+                    near = around[max(start, place - window // 2) - before : min(ends[text], place + window + window // 2) - before]
+                    whole, answer = self.patterns[item]
+                    most = whole.most(near)
+                    if most < self.thresholds.paraphrase or most < self.thresholds.verbatim and answer.most(near) < self.thresholds.answer:
+                        continue
+                    common = whole.share(near)
+                    if common < self.thresholds.paraphrase:
+                        continue
+                    answered = answer.share(near)
+                    if common >= self.thresholds.verbatim or answered >= self.thresholds.answer:
+                        done.add((text, item))
+                        yield text, self.items[item][0], cosine, common, answered
 
 
 def _inverse_frequencies(texts: DataFrame, search: PassageSearch) -> np.ndarray:

@@ -38,19 +38,34 @@ def test_toxicity_on_held_out_and_disguised_words(spark):
 
 def test_planted_benchmark_items_are_found(spark, data_root, docs):
     benchmark = spark.read.parquet(f"{data_root}/sf0.01/benchmark.parquet")
-    items = [r for r in benchmark.collect() if len(r.text.split()) >= 20]
+    items = benchmark.collect()
     # Made up: items verbatim in other case, and paraphrased by leaving out every seventh word.
     planted = [(-1 - i, "Before it. " + r.text.upper() + " After it.") for i, r in enumerate(items)]
     planted += [(-1001 - i, " ".join(w for n, w in enumerate(r.text.split()) if n % 7 != 3)) for i, r in enumerate(items)]
     table = docs.select("doc_id", "text").unionByName(spark.createDataFrame([*planted, (-5000, None), (-5001, "")], "doc_id bigint, text string"))
     found = {(r.doc_id, r.item_id) for r in decontaminate.find_contamination(table, benchmark).collect()}
     expected = {(base - i, r.item_id) for i, r in enumerate(items) for base in (-1, -1001) if r.text.isascii() or base == -1001}
-    assert len(expected - found) <= 0.1 * len(expected)
+    assert not expected - found
     clean = docs.where(~F.col("doc_id").isin([d for d, _ in found]))
     assert decontaminate.drop_contaminated(clean, benchmark).count() == clean.count()
     assert decontaminate.find_contamination(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_of_any_length_are_found(spark):
+    # Made up: items of 1 to 300 invented words, copied whole or with a third of the words replaced, their ends kept.
+    draw = random.Random(5)
+    words = ["".join(draw.choice("aeioulnrst") for _ in range(6)) for _ in range(3000)]
+    items = [(n, " ".join(draw.choices(words, k=n))) for n in (1, 2, 3, 5, 7, 11, 19, 23, 45, 46, 91, 300)]
+    rows = []
+    for n, text in items:
+        changed = [w if i % 3 or i >= n * 0.7 else draw.choice(words) for i, w in enumerate(text.split())]
+        around = [" ".join(draw.choices(words, k=draw.randrange(40, 90))) for _ in range(4)]
+        rows += [(n, f"{around[0]} {text} {around[1]}"), (-n, f"{around[2]} {' '.join(changed)} {around[3]}")]
+    found = decontaminate.find_contamination(spark.createDataFrame(rows, "doc_id int, text string"), spark.createDataFrame(items, "item_id bigint, text string"))
+    found = {(r.doc_id, r.item_id) for r in found.collect()}
+    assert {(n, n) for n, _ in items} | {(-n, n) for n, _ in items if n > 10} <= found
+
+
 def test_rates_meet_the_targets(spark, docs):
     targets = {"en": 0.4, "de": 0.3, "fr": 0.2, "es": 0.1}
     table = docs.unionByName(spark.createDataFrame([(None, None, None, None, None)] * 2, docs.schema))
