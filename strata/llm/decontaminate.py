@@ -26,8 +26,6 @@ from strata.session import materialize
 
 LATENT = 96  # dimensions
 PASSAGE = 32  # words in a passage that the SVD is fitted on
-FIT_DOCUMENTS = 4_000
-FIT_PASSAGES = 50  # of one document
 _SLICE = 1 << 13  # words compared at a time
 _SENTENCE = re.compile(r"(?<=[.!?])\s+|\n+")
 
@@ -185,78 +183,101 @@ class PassageSearch:
                         yield text, self.items[item][0], cosine, common, answered
 
 
-def _inverse_frequencies(texts: DataFrame, search: PassageSearch) -> np.ndarray:
-    """log(documents / documents with the word), counted over all texts; 0 for words that no item uses."""
-    words = len(search.weights)
+def _numbered(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """``numbers``: the word numbers of every text, filled up with 0 to whole passages."""
     shared = texts.sparkSession.sparkContext.broadcast(search)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(words, np.int64)
         for batch in batches:
+            found = []
             for text in batch.column(0):
-                counts[np.unique(shared.value.word_numbers(text.as_py()))] += 1
+                numbers = shared.value.word_numbers(text.as_py())
+                found.append(numbers.tobytes() + bytes(4 * (-len(numbers) % PASSAGE)))
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["numbers"])
+
+    return materialize(texts.select("text").mapInArrow(run, "numbers binary"), "word-numbers")
+
+
+def _inverse_frequencies(numbered: DataFrame, words: int) -> np.ndarray:
+    """log(documents / documents with the word), counted over all texts; 0 for words that no item uses."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(words, np.int64)
+        for batch in batches:
+            for numbers in batch.column(0):
+                counts[np.unique(np.frombuffer(numbers.as_py(), np.int32))] += 1
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(words)), pa.array(counts)], ["word", "n"])
 
     counts = np.zeros(words)
-    for word, n in texts.select("text").mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n")).collect():
+    for word, n in numbered.mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n")).collect():
         counts[word] = n
-    weights = np.log((texts.count() + 1) / (counts + 1))
+    weights = np.log((numbered.count() + 1) / (counts + 1))
     weights[0] = 0
     return weights
 
 
-def _latent_basis(texts: DataFrame, search: PassageSearch, rounds: int = 2) -> np.ndarray:
-    """Leading right singular vectors of the passages' TF-IDF matrix by randomised subspace iteration.
+def _sum_row(total: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["part"])
 
-    Fitted on passages of a bounded sample of documents and on the items, which weigh as much in all.
-    Every task multiplies its own passages; only sums of the size of the basis meet.
-    """
-    chosen = texts.select("id").orderBy(F.xxhash64("id"), "id").limit(FIT_DOCUMENTS)
-    sample = texts.join(F.broadcast(chosen.distinct()), "id", "left_semi").select("text")
-    shared = texts.sparkSession.sparkContext.broadcast(search)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for text in batch.column(0):
-                numbers = shared.value.word_numbers(text.as_py())
-                rows = numbers[: len(numbers) // PASSAGE * PASSAGE].reshape(-1, PASSAGE)
-                step = -(-len(rows) // FIT_PASSAGES) or 1
-                found += [row.tobytes() for row in rows[::step]]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["passage"])
+def _add_product(out: np.ndarray, rows: np.ndarray, scaled: np.ndarray) -> None:
+    """Add to each word's row of ``out`` the sums of ``scaled`` over the passages (``rows``) that the word is in."""
+    for start in range(0, len(rows), 256):
+        part = rows[start : start + 256]
+        passages, places = np.nonzero(part)
+        if not len(passages):
+            continue
+        words = part[passages, places]
+        used, starts = np.unique(passages, return_index=True)
+        sums = np.zeros((len(part), scaled.shape[1]), scaled.dtype)
+        sums[used] = np.add.reduceat(scaled[words], starts)
+        order = np.argsort(words, kind="stable")
+        used, starts = np.unique(words[order], return_index=True)
+        out[used] += np.add.reduceat(sums[passages[order]], starts)
 
-    passages = materialize(sample.mapInArrow(cut, "passage binary").repartition(8), "passages")
-    weights = search.weights[:, None]
 
-    def product(rows: np.ndarray, basis: np.ndarray) -> np.ndarray:
-        scaled, out = basis * weights, np.zeros_like(basis)
-        for start in range(0, len(rows), 4096):
-            part = rows[start : start + 4096]
-            np.add.at(out, part.ravel(), np.repeat(scaled[part].sum(axis=1), part.shape[1], axis=0))
-        return out * weights
+def _latent_basis(numbered: DataFrame, search: PassageSearch, rounds: int = 2) -> np.ndarray:
+    """Leading right singular vectors of the passages' TF-IDF matrix by randomised subspace iteration.
 
+    Fitted on all passages of all texts and on the items, which weigh as much in all.
+    Every task multiplies its own passages; only sums of the size of the basis meet.
+    """
+    context = numbered.sparkSession.sparkContext
+    weights = search.weights[:, None].astype(np.float32)
+    shape = (len(weights), LATENT)
+    if len(weights) < LATENT:  # fewer words than dimensions: the whole space
+        return np.eye(*shape)
     longest = max(len(words) for _, words, _ in search.items)
     items = np.zeros((len(search.items), longest), np.int32)
     for row, (_, words, _) in zip(items, search.items):
         row[: len(words)] = words
-    basis = np.linalg.qr(np.random.default_rng(0).normal(size=(max(len(weights), LATENT), LATENT)))[0][: len(weights)]
-    count = passages.count()
+    count = numbered.agg(F.sum(F.octet_length("numbers") / (4 * PASSAGE))).first()[0] or 0
+    basis = np.linalg.qr(np.random.default_rng(0).normal(size=shape))[0]
     for _ in range(rounds):
-        sent = texts.sparkSession.sparkContext.broadcast(basis)
+        scaled = (basis * weights).astype(np.float32)
+        sent = context.broadcast(scaled)
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(sent.value.shape)
+        def multiply(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(shape)
             for batch in batches:
                 rows = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int32).reshape(-1, PASSAGE)
-                total += product(rows, sent.value)
-            yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["part"])
-
-        total = product(items, basis) * max(1.0, count / len(items))
-        for row in passages.mapInArrow(run, "part binary").toLocalIterator():
-            total += np.frombuffer(row.part, np.float32).reshape(total.shape)
-        if len(total) < LATENT:  # fewer words than dimensions: the whole space
-            return np.eye(len(total), LATENT)
-        basis = np.linalg.qr(total)[0]
+                _add_product(total, rows, sent.value)
+            yield _sum_row(total)
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(shape)
+            for batch in batches:
+                for part in batch.column(0):
+                    total += np.frombuffer(part.as_py(), np.float32).reshape(shape)
+            yield _sum_row(total)
+
+        total = np.zeros(shape)
+        _add_product(total, items, scaled)
+        total *= max(1.0, count / len(items))
+        parts = numbered.mapInArrow(multiply, "part binary").repartition(8).mapInArrow(add, "part binary")
+        for row in parts.collect():
+            total += np.frombuffer(row.part, np.float32).reshape(shape)
+        basis = np.linalg.qr(total * weights)[0]
     return basis
 
 
@@ -276,8 +297,9 @@ def build_search(
             return
         search = PassageSearch(block, thresholds)
         if search.items:
-            search.weights = _inverse_frequencies(texts, search)
-            search.set_vectors(_latent_basis(texts, search))
+            numbered = _numbered(texts, search)
+            search.weights = _inverse_frequencies(numbered, len(search.weights))
+            search.set_vectors(_latent_basis(numbered, search))
             yield search
 
 

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,6 +67,26 @@ def test_benchmark_items_of_any_length_are_found(spark):
     assert {(n, n) for n, _ in items} | {(-n, n) for n, _ in items if n > 10} <= found
 
 
+def test_latent_vectors_are_fitted_on_every_passage(spark):
+    # Made up: 120 words stand in the item; each text is shorter than a passage, or ends in a short one.
+    words = [f"w{i}" for i in range(120)]
+    search = decontaminate.PassageSearch([(1, " ".join(words))])
+    draw = random.Random(1)
+    texts = [draw.choices(words, k=draw.choice((5, 20, 40, 70))) for _ in range(4500)]
+    table = spark.createDataFrame([(" ".join(t).encode(),) for t in texts], "text binary")
+    search.weights = np.ones(121)
+    search.weights[0] = 0
+    basis = decontaminate._latent_basis(decontaminate._numbered(table, search), search, rounds=1)
+    passages = [t[i : i + 32] for t in texts for i in range(0, len(t), 32)]
+    matrix = np.zeros((len(passages) + 1, 121))
+    for row, passage in zip(matrix, [*passages, words]):
+        np.add.at(row, [search.numbers[w.encode()] for w in passage], 1)
+    matrix[-1] *= len(passages) ** 0.5
+    start = np.linalg.qr(np.random.default_rng(0).normal(size=(121, decontaminate.LATENT)))[0] * search.weights[:, None]
+    expected = np.linalg.qr(matrix.T @ (matrix @ start))[0]
+    assert np.abs(basis @ basis.T - expected @ expected.T).max() < 0.01
+
+
 def test_rates_meet_the_targets(spark, docs):
     targets = {"en": 0.4, "de": 0.3, "fr": 0.2, "es": 0.1}
     table = docs.unionByName(spark.createDataFrame([(None, None, None, None, None)] * 2, docs.schema))
