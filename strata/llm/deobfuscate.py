@@ -76,23 +76,28 @@ class Restorer:
 
     def restore(self, disguised: str) -> str:
         """The likeliest reading; words are separated by single spaces."""
-        # State: the last two symbols and the last letter read; value: its cost and reading.
-        paths = {(_BREAK, _BREAK, ""): (0.0, "")}
+        # State: the last two symbols and the last letter read; value: its cost and reading, as the
+        # last letter and a link to those before, so that the work stays linear in the length.
+        paths: dict[tuple[int, int, str], tuple[float, tuple | None]] = {(_BREAK, _BREAK, ""): (0.0, None)}
         for char in disguised:
-            step: dict[tuple[int, int, str], tuple[float, str]] = {}
+            step: dict[tuple[int, int, str], tuple[float, tuple | None]] = {}
             for (a, b, last), (cost, read) in paths.items():
                 for letter, price in self._readings(char, last):
                     if not letter:
-                        state, total, text = (a, b, last), cost + price, read
+                        state, total, link = (a, b, last), cost + price, read
                     else:
                         symbol = _BREAK if letter == " " else ord(letter) - 97 if "a" <= letter <= "z" else _OTHER
                         state = (b, symbol, letter)
-                        total, text = cost + price + self.costs[a][b][symbol], read + letter
+                        total, link = cost + price + self.costs[a][b][symbol], (letter, read)
                     if state not in step or total < step[state][0]:
-                        step[state] = (total, text)
+                        step[state] = (total, link)
             paths = step
         ends = ((cost + self.costs[a][b][_BREAK], read) for (a, b, _), (cost, read) in paths.items())
-        return min(ends)[1].strip()
+        link, letters = min(ends, key=lambda end: end[0])[1], []
+        while link:
+            letter, link = link
+            letters.append(letter)
+        return "".join(reversed(letters)).strip()
 
     @staticmethod
     def _readings(char: str, last: str) -> Iterator[tuple[str, float]]:
@@ -112,7 +117,7 @@ class Restorer:
     def word(self, word: str) -> str:
         """The reading of one white-space-free word, itself if nothing in it looks disguised."""
         inner = word.strip(".,;:?\"'()[]{}")
-        if not any(c.isalpha() for c in inner) or len(inner) > 60:
+        if not any(c.isalpha() for c in inner):
             return word
         if not inner.isalpha() and any(c in LOOK_ALIKES or c in SEPARATORS for c in inner) or _REPEATED.search(inner):
             return self.restore(inner)
@@ -120,5 +125,5 @@ class Restorer:
 
     def spaced(self, text: str) -> list[str]:
         """Readings of single letters set apart, such as "i d i o t"."""
-        return [self.restore(found[0]) for found in _SPACED.finditer(text) if len(found[0]) <= 200]
+        return [self.restore(found[0]) for found in _SPACED.finditer(text)]
 

@@ -25,13 +25,14 @@ def test_toxicity_on_held_out_and_disguised_words(spark):
             text[draw.randrange(40)] = draw.choice(["grumbol", "snarfik"])
         rows.append((i, " ".join(text), int(i % 5 == 0)))
     rows += [(1000, "so grumb0l here", None), (1001, "a g r u m b o l", None), (1002, "snaaarfik!", None), (1003, None, None), (1004, "", None)]
+    rows += [(1005, " ".join(" ".join([*words[:40], "grumbol", *words[40:80]]).replace(" ", "")), None), (1006, "sn" + "a" * 90 + "rfik", None)]
     table = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
     model = toxicity.learn_toxicity(table.drop("toxic"), table.select("doc_id", "toxic"))
     scores = {r.doc_id: r.score for r in toxicity.score_toxicity(table, model).collect()}
     held_out = [r.doc_id for r in table.where(toxicity.held_out(F.col("doc_id")) & (F.col("doc_id") < 600)).collect()]
     assert len(held_out) > 80
     assert sum((scores[i] >= 0.5) == (i % 5 == 0) for i in held_out) >= 0.98 * len(held_out)
-    assert min(scores[i] for i in (1000, 1001, 1002)) >= 0.5 and max(scores[1003], scores[1004]) < 0.5
+    assert min(scores[i] for i in (1000, 1001, 1002, 1005, 1006)) >= 0.5 and max(scores[1003], scores[1004]) < 0.5
     assert toxicity.drop_toxic(table, model).count() == sum(s < 0.5 for s in scores.values())
     without = toxicity.learn_toxicity(table.limit(0).drop("toxic"), table.limit(0).select("doc_id", "toxic"))
     assert {r.score for r in toxicity.score_toxicity(table, without).collect()} == {0.0}
