@@ -106,3 +106,19 @@ def test_main_text(spark):
         5: "",
         6: "",
     }
+
+
+def test_phrases_that_pages_share_stay_in_the_main_text(spark):
+    # Made up: every page has the notice; phrases, headings and one paragraph recur on some pages only.
+    notice = "<div>We value your privacy and use tools to count visits today</div>"
+    shared = "at the end of the day it was"
+    pages, expected = [], {}
+    for i in range(40):
+        heading = "Summary" if i % 3 == 0 else f"Part {i}"
+        text = f"Visitor {i} said {shared} a walk of {i} miles along the river with friend {i}"
+        text += "\nThis whole paragraph stands on just two of the pages" if i < 2 else ""
+        body = "".join(f"<p>{part}</p>" for part in text.split("\n"))
+        pages.append((i, f"http://a.example/{i}", f"<body>{notice}<div class=content><h2>{heading}</h2>{body}</div>"))
+        expected[i] = f"{heading}\n{text}"
+    found = html_text.extract_main_text(spark.createDataFrame(pages, "page_id int, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == expected
