@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+CONTEXT = 16  # turns rendered before a new one, at least, by templates that only append
 Turn = tuple[str, str]  # role, text
 Template = Callable[[Sequence[Turn]], str]
 
@@ -80,14 +81,17 @@ def _common(a: str, b: str, known: int = 0) -> int:
 class SpanFinder:
     """Renders one conversation turn by turn.
 
-    Each turn is rendered after up to ``2 * context`` turns before it, which bounds the work per turn of
-    very long conversations; templates that look further back need a larger ``context``.
+    Each turn is rendered after all turns before it.  For a template declared ``append_only``, whose pieces depend
+    on no more than ``CONTEXT`` turns before, only so many are rendered again, which bounds the work per turn of
+    very long conversations; ``finish`` then compares the joined pieces with one rendering of the whole.
     """
 
-    def __init__(self, template: Template, context: int = 16):
-        self.template, self.context = template, context
+    def __init__(self, template: Template, append_only: bool = False):
+        self.template, self.append_only = template, append_only
         self.turns: list[Turn] = []
         self.output = ""
+        self.every: list[Turn] = []  # all turns, if append_only
+        self.joined = hashlib.sha256()
 
     def add(self, role: str, text: str) -> tuple[str, int, int, int]:
         """``(piece, start, end, replaced)``: what the turn adds, where its text stands in
@@ -100,13 +104,23 @@ class SpanFinder:
         end = start + len(full) - len(empty)
         self.turns.append((role, text))
         self.output = full
-        if len(self.turns) > 2 * self.context:
-            self.turns = self.turns[-self.context :]
-            self.output = self.template(self.turns)
+        if self.append_only:
+            if replaced:
+                raise ValueError("a template declared append-only changed earlier output")
+            self.every.append((role, text))
+            self.joined.update(piece.encode("utf-8", "surrogatepass"))
+            if len(self.turns) > 2 * CONTEXT:
+                self.turns = self.turns[-CONTEXT:]
+                self.output = self.template(self.turns)
         return piece, max(start - kept, 0), max(end - kept, 0), replaced
 
+    def finish(self) -> None:
+        """Raises ValueError if the pieces of a template declared append-only are not its output."""
+        if self.every and hashlib.sha256(self.template(self.every).encode("utf-8", "surrogatepass")).digest() != self.joined.digest():
+            raise ValueError("a template declared append-only depends on turns further back")
 
-def format_conversations(rows: DataFrame, template: Template = instruction_template, context: int = 16) -> DataFrame:
+
+def format_conversations(rows: DataFrame, template: Template = instruction_template, append_only: bool = False) -> DataFrame:
     """One row per turn, each conversation's turns in order within one partition.
 
     ``rows`` has ``conv_id``, ``turn``, ``role`` and ``text``.  The formatted conversation is its ``piece``
@@ -114,23 +128,26 @@ def format_conversations(rows: DataFrame, template: Template = instruction_templ
     (more than 0 only if the template rewrites history).  ``text_start`` and
     ``text_end`` are the turn's text within the piece; ``loss`` marks assistant turns, whose text is trained on.  Null texts
     and roles count as empty; turns with equal numbers follow in order of role and text.
+    ``append_only`` declares that the template only ever adds to its output (see ``SpanFinder``), which is checked.
     """
     id_type = rows.schema["conv_id"].dataType.simpleString()
     names = ["conv_id", "position", "piece", "text_start", "text_end", "loss", "replaced"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, finder, position = object(), SpanFinder(template, context), 0
+        current, finder, position = object(), SpanFinder(template, append_only), 0
         for batch in batches:
             found = []
             for conversation, role, text in zip(*(c.to_pylist() for c in batch.columns)):
                 if conversation != current:
-                    current, finder, position = conversation, SpanFinder(template, context), 0
+                    finder.finish()
+                    current, finder, position = conversation, SpanFinder(template, append_only), 0
                 piece, start, end, replaced = finder.add(role, text)
                 found.append((position, piece, start, end, role == "assistant", replaced))
                 position += 1
             columns = zip(*found) if found else [[]] * 6
             types = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64()]
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns, types)], names)
+        finder.finish()
 
     filled = rows.select("conv_id", "turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
     ordered = filled.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")

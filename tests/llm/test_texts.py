@@ -87,6 +87,30 @@ def test_rewritten_history_is_noticed():
     assert output == "<...><...><three>"
 
 
+def test_templates_that_look_far_back():
+    def numbered(turns):
+        return "".join(f"<{i} {text}>" for i, (_, text) in enumerate(turns))
+
+    def system_last(turns):  # puts the first turn's text into the last turn
+        return "".join(f"<{text}{turns[0][1] if i == len(turns) - 1 else ''}>" for i, (_, text) in enumerate(turns))
+
+    turns = [("user", f"text {i}") for i in range(100)]  # made up
+    for template in (numbered, system_last):
+        finder, output = chat_format.SpanFinder(template), ""
+        for turn in turns:
+            piece, _, _, replaced = finder.add(*turn)
+            output = output[: len(output) - replaced] + piece
+        assert output == template(turns)
+        with pytest.raises(ValueError):
+            finder = chat_format.SpanFinder(template, append_only=True)
+            for turn in turns:
+                finder.add(*turn)
+            finder.finish()
+    finder = chat_format.SpanFinder(chat_format.instruction_template, append_only=True)
+    assert "".join(finder.add(*turn)[0] for turn in turns) == chat_format.instruction_template(turns)
+    finder.finish()
+
+
 def test_main_text(spark):
     notice = "<div>We value your privacy and use tools to count visits today</div>"
     pages = [
