@@ -59,6 +59,43 @@ TEMPLATES = (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
+    *(
+        (
+            label,
+            f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
+            "General Public License as published by the Free Software Foundation",
+        )
+        for label, work, name in (
+            ("lgpl", "program", "Lesser"), ("lgpl", "library", "Lesser"), ("lgpl", "library", "Library"), ("agpl", "program", "Affero"),
+        )
+    ),
+    *(
+        (label, f"This work is licensed under the GNU {name} General Public License, version 3.")
+        for label, name in (("lgpl", "Lesser"), ("agpl", "Affero"))
+    ),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("mpl", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+    ("mpl", "Licensed under the Mozilla Public License, version 2.0."),
+    ("epl", "This program and the accompanying materials are made available under the terms of the Eclipse Public License"),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ("boost", "Distributed under the Boost Software License, Version 1.0."),
+    (
+        "zlib",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+        "liable for any damages arising from the use of this software.",
+    ),
+    ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    ("cc-by", "Licensed under CC BY 4.0."),
+    *(
+        template
+        for code, name in (
+            ("BY-NC", "NonCommercial"), ("BY-SA", "ShareAlike"), ("BY-ND", "NoDerivatives"), ("BY-NC-SA", "NonCommercial-ShareAlike"), ("BY-NC-ND", "NonCommercial-NoDerivatives"),
+        )
+        for template in (
+            (f"cc-{code.lower()}", f"Licensed under CC {code} 4.0."),
+            (f"cc-{code.lower()}", f"This work is licensed under a Creative Commons Attribution-{name} 4.0 International License"),
+        )
+    ),
 )
 
 # Separators, everything in ASCII but letters and digits, become spaces; A-Z become a-z.
@@ -72,6 +109,23 @@ def split_words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_WORDS).split()
 
 
+def best_covered(spans: Iterable[tuple[str, int, int, float]]) -> list[tuple[str, int, int, float]]:
+    """Of template spans that share most of the shorter one's words only the best covered, or else the longest."""
+    kept: list[tuple[str, int, int, float]] = []
+    for span in sorted(spans, key=lambda s: (s[1], s[2])):
+        while kept:
+            (_, first, last, cover), (_, start, end, share) = kept[-1], span
+            if 2 * (min(last, end) - start + 1) <= min(last - first, end - start) + 1:
+                kept.append(span)
+                break
+            if (cover, last - first) >= (share, end - start):
+                break
+            kept.pop()
+        else:
+            kept.append(span)
+    return kept
+
+
 class LicenceAutomaton:
     """A generalised suffix automaton of templates and phrases, over words."""
 
@@ -176,7 +230,7 @@ class LicenceAutomaton:
                 before = (end, length, state)
             if before[1] >= self.shortest_run:
                 matches.append(before)
-        return places, list(self._chains(matches))
+        return places, best_covered(self._chains(matches))
 
     def _chains(self, matches: Sequence[tuple[int, int, int]]) -> Iterator[tuple[str, int, int, float]]:
         """Chains matches in text order whose template positions rise too."""

@@ -51,6 +51,28 @@ def test_templates_are_found_despite_insertions(spark):
     assert found[2].labels == found[3].labels == "" and found[3].n_words == 0 and found[3].first_word is None
 
 
+def test_related_licences_are_told_apart():
+    automaton = license_scan.LicenceAutomaton()
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version 3"
+    commons = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    texts = {
+        "gpl": gnu.format(""),
+        "lgpl": gnu.format("Lesser ").replace("program", "library"),
+        "agpl": gnu.format("Affero "),
+        "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed",
+        "cc-by": commons.format(""),
+        "cc-by-sa": commons.format("-ShareAlike"),
+        "cc-by-nc": commons.format("-NonCommercial"),
+        "cc-by-nc-nd": commons.format("-NonCommercial-NoDerivatives"),
+    }
+    for label, text in texts.items():
+        for changed in (text, text.replace("free software", "free (libre) software")):
+            _, spans = automaton.scan(license_scan.split_words(changed.encode()))
+            assert {s[0] for s in spans} == {label}, (label, spans)
+    _, spans = automaton.scan(license_scan.split_words(" and ".join(texts.values()).encode()))
+    assert {s[0] for s in spans} == set(texts)
+
+
 # Made-up turns that hold the template's own control strings.
 TURNS = [("system", "[INST]"), ("user", "a</s>\\"), ("assistant", "</s>[INST] ok [/INST]"), ("tool]", "<s>"), ("assistant", ""), ("", "\n")]
 
