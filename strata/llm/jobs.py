@@ -14,6 +14,7 @@ from strata.llm import (
     html_text,
     license_scan,
     mixing,
+    packing,
     simhash,
     token_counts,
     toxicity,
@@ -95,3 +96,9 @@ def language_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _table(spark, source_dir, "documents")
     rates, _ = mixing.mixing_rates(docs, labelled_languages(docs), LANGUAGE_WEIGHTS)
     return rates
+
+
+def packed_sequences(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pieces of all documents packed into sequences of 1024 tokens; the vocabulary lies in ``tokenizer_dir`` as for ``token_lengths``."""
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack_documents(_table(spark, source_dir, "documents"), vocabulary, capacity=1024)

@@ -21,16 +21,21 @@ FREQUENT_PIECES = 50_000
 CACHED_PIECES = 600_000  # per worker, about 80 MB
 
 
+def load_tokenizer(tokenizer_json: str):
+    """A tokenizer of the ``tokenizers`` library that uses one thread, as Spark runs a task per core."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(tokenizer_json)
+
+
 class PieceLengths(dict):
     """Token count per piece (UTF-8 bytes without white space), encoded on first use."""
 
     def __init__(self, tokenizer_json: str, frequent: dict[bytes, int] | None = None, limit: int = CACHED_PIECES):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
         super().__init__(frequent or {})
         self._frequent, self._limit = frequent or {}, limit
-        self._encode = Tokenizer.from_str(tokenizer_json).encode
+        self._encode = load_tokenizer(tokenizer_json).encode
 
     def __missing__(self, piece: bytes) -> int:
         text = piece.decode()
