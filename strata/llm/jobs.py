@@ -100,5 +100,6 @@ def language_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pieces of all documents packed into sequences of 1024 tokens; the vocabulary lies in ``tokenizer_dir`` as for ``token_lengths``."""
-    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack_documents(_table(spark, source_dir, "documents"), vocabulary, capacity=1024)
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    docs = _table(spark, source_dir, "documents")
+    return packing.pack_documents(docs, f"{vocabulary}.json", f"{vocabulary}.tiktoken", capacity=1024)

@@ -11,10 +11,12 @@ places by their rank among those of equal length.
 
 from __future__ import annotations
 
+import base64
 import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,40 +27,45 @@ from pyspark.sql import functions as F
 from strata.llm.token_counts import load_tokenizer
 from strata.session import materialize
 
-CACHE_BYTES = 64 << 20  # of token ids and words that a worker keeps
-_LONGEST_CACHED = 40  # characters
-# A space before anything else starts a new token, so texts can be encoded in parts cut there.
-_split_at_spaces = re.compile(r" (?=\S)").split
+# How the vocabulary's tokenizer splits texts before it merges bytes.
+_TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LATIN = r"\t\n\r -~\u00a0-\u024f\u2010-\u2027\u20ac"
 
 
-class TokenIds(dict):
-    """Token ids (little-endian, 32 bits each) of a word behind a space, encoded on first use."""
+class TokenIds:
+    """Token ids of whole texts, as ``tokenizers`` gives them without added special tokens.
 
-    def __init__(self, tokenizer_json: str, cache_bytes: int = CACHE_BYTES):
-        super().__init__()
-        self._tokenizer = load_tokenizer(tokenizer_json)
-        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._limit, self._held = cache_bytes, 0
+    Texts in Latin script are encoded by ``tiktoken`` from the same vocabulary, several times as fast; the rest, whose
+    characters the libraries may class differently, and texts with special tokens go to ``tokenizers`` itself.
+    Broadcast it: a worker loads the libraries on first use and keeps them between tasks.
+    """
+
+    def __init__(self, tokenizer_json: str, ranks: bytes):
+        self._sources = tokenizer_json, ranks
+
+    def __reduce__(self):
+        return TokenIds, self._sources
+
+    @cached_property
+    def _tokenizer(self):
+        return load_tokenizer(self._sources[0])
+
+    @cached_property
+    def _needs_tokenizer(self):
+        special = [re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values()]
+        return re.compile("|".join([f"[^{_LATIN}]", *special])).search
 
-    def encode(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    @cached_property
+    def _encode_latin(self):
+        import tiktoken
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode(" " + word)
-        if len(word) <= _LONGEST_CACHED:
-            self._held += 200 + len(ids) + 4 * len(word)  # with the overhead of two objects and a slot
-            if self._held > self._limit:
-                self.clear()
-                self._held = 0
-            self[word] = ids
-        return ids
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self._sources[1].splitlines())}
+        return tiktoken.Encoding("latin", pat_str=_TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_to_numpy
 
-    def of_text(self, text: str) -> bytes:
-        """Ids of a whole text, as the tokenizer gives them without added special tokens."""
-        if any(token in text for token in self._special):
-            return self.encode(text)
-        first, *words = _split_at_spaces(text)
-        return self.encode(first) + b"".join(map(self.__getitem__, words))
+    def encode(self, text: str) -> np.ndarray:
+        if self._needs_tokenizer(text):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        return self._encode_latin(text).astype("<u4", copy=False)
 
 
 class LengthIndex:
@@ -163,25 +170,23 @@ class Places:
         return found
 
 
-def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, id_col: str, text_col: str) -> DataFrame:
+def cut_pieces(docs: DataFrame, tokens: TokenIds, capacity: int, end_id: int, id_col: str, text_col: str) -> DataFrame:
     """Pieces of every document, numbered by length within the task that cut them (``task``, ``rank``)."""
-    with open(tokenizer_file, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())
-    end = np.array([end_id], dtype="<u4").tobytes()
+    shared = docs.sparkSession.sparkContext.broadcast(tokens)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, seen, task = TokenIds(shared.value), Counter(), TaskContext.get().partitionId()
+        seen, task = Counter(), TaskContext.get().partitionId()
         for batch in batches:
             source, rows = [], []
             for i, text in enumerate(batch.column(1)):
-                ids = tokens.of_text(text.as_py() or "") + end
-                total = len(ids) // 4
+                ids = np.append(shared.value.encode(text.as_py() or ""), np.uint32(end_id))
+                total = len(ids)
                 stops = range((total - 1) % capacity + 1, total + 1, capacity)
                 for piece, stop in enumerate(stops):
                     start = stop - capacity if piece else 0
                     length = stop - start
                     source.append(i)
-                    rows.append((piece, start, length, zlib.crc32(ids[4 * start : 4 * stop]), task, seen[length]))
+                    rows.append((piece, start, length, zlib.crc32(ids[start:stop]), task, seen[length]))
                     seen[length] += 1
             columns = np.array(rows, dtype=np.int64).reshape(-1, 6).T
             ids_of = batch.column(0).take(pa.array(source, pa.int64()))
@@ -193,17 +198,20 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int,
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, tokenizer_file: str, ranks_file: str, capacity: int = 1024, end_id: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row per piece: ``id_col``, ``piece`` (from 0), ``start`` (tokens of its document before it), ``length``,
     ``ids_crc32`` (of its token ids as little-endian 32-bit integers), ``sequence_id``, ``offset`` (tokens before
     it in the sequence) and ``slot`` (pieces before it in the sequence).
 
+    ``tokenizer_file`` is a byte-level vocabulary as a ``tokenizers`` JSON file, ``ranks_file`` the same vocabulary for ``tiktoken``.
     A document is its text's tokens and ``end_id``.  One longer than ``capacity`` is cut into full pieces
     behind a first one that takes the remainder.  A null or empty text is ``end_id`` alone.  Rows that
     repeat an id are packed each by itself, an empty table gives an empty result, and other columns are ignored.
     """
-    pieces = materialize(cut_pieces(docs, tokenizer_file, capacity, end_id, id_col, text_col), "pieces")
+    with open(tokenizer_file, encoding="utf-8") as vocabulary, open(ranks_file, "rb") as ranks:
+        tokens = TokenIds(vocabulary.read(), ranks.read())
+    pieces = materialize(cut_pieces(docs, tokens, capacity, end_id, id_col, text_col), "pieces")
     # Ranks count within a task; each task's pieces of a length come after those of the tasks before it.
     tally = materialize(pieces.groupBy("task", "length").agg(F.count(F.lit(1)).alias("n")), "piece-lengths")
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)

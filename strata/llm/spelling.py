@@ -21,7 +21,7 @@ from strata.session import materialize
 
 LETTERS = "A-Za-zÀ-ÿ"
 _END = "|"
-_HELD_WORDS = 1 << 20  # distinct words that a task counts before it passes them on
+_HELD_WORDS = 1 << 18  # distinct words that a task counts before it passes them on
 
 
 def count_words(docs: DataFrame, text_col: str = "text", min_length: int = 7) -> DataFrame:

@@ -10,6 +10,8 @@ import pytest
 
 from strata.llm.packing import pack_documents, plan_sequences
 
+VOCABULARY = [os.path.join(os.environ["TOKENIZER_DIR"], f"byte_bpe_50k.{kind}") for kind in ("json", "tiktoken")]
+
 
 def _fewest(lengths, capacity):
     """The fewest sequences for a handful of pieces, by trying all ways."""
@@ -53,15 +55,16 @@ def test_large_plans_leave_almost_no_gaps(lengths):
 def test_pieces_hold_the_tokens_of_the_library(spark):
     from tokenizers import Tokenizer
 
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    library = Tokenizer.from_file(path)
+    library = Tokenizer.from_file(VOCABULARY[0])
     # Made up: special strings, runs of white space of many kinds, contractions, a text without spaces, repeated rows.
     draw = random.Random(5)
     odd = ["a", "b's", " ", "  ", "\n", "\t", " ", " ", "\x1c", "\x85", "<|endoftext|>", "12", "!?", "é", "中文", "'ll", "\r\n"]
     texts = [None, "", "x" * 30_000, "a  <|endoftext|> b", "word " * 700, *("".join(draw.choices(odd, k=draw.randint(1, 60))) for _ in range(400))]
+    # Each character of Latin script and of general punctuation, among letters and spaces.
+    texts += [f"a{c}b {c} {c}{c}1{c}" for c in map(chr, [*range(1, 592), *range(0x2000, 0x2070)])]
     rows = [(i, t, 5, 6) for i, t in enumerate(texts)] + [(4, texts[4], 5, 6)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, length int, id int").repartition(4)
-    pieces = pack_documents(docs, path, capacity=50).collect()
+    pieces = pack_documents(docs, *VOCABULARY, capacity=50).collect()
 
     sequences, documents = defaultdict(list), defaultdict(list)
     for p in pieces:
@@ -83,5 +86,4 @@ def test_pieces_hold_the_tokens_of_the_library(spark):
 
 
 def test_no_documents_give_no_sequences(spark):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    assert pack_documents(spark.createDataFrame([], "doc_id int, text string"), path).count() == 0
+    assert pack_documents(spark.createDataFrame([], "doc_id int, text string"), *VOCABULARY).count() == 0
