@@ -21,6 +21,7 @@ from strata.session import materialize
 
 LETTERS = "A-Za-zÀ-ÿ"
 _END = "|"
+_LONGEST_ROTATED = 65  # characters; the rotations of a word take space with the square of its length
 _HELD_WORDS = 1 << 18  # distinct words that a task counts before it passes them on
 
 
@@ -50,59 +51,94 @@ def count_words(docs: DataFrame, text_col: str = "text", min_length: int = 7) ->
 
 
 def _rotations(word: Column) -> Column:
-    """Prefixes of a word's rotations: one without each character in turn, then the whole rotations.
+    """Prefixes of a word's rotations: one without each character in turn (``left_out``), then the whole rotations.
 
     ``indel`` marks those that a shorter word can meet; of equal neighbouring characters only the first is
     marked, as leaving out either gives the same word.
     """
 
-    def split_at(start: Column, rest: Column) -> Column:
-        return F.concat(F.substr(word, rest), F.lit(_END), F.left(word, start - 1))
+    def turned(start: Column, rest: Column, left_out: Column, indel: Column) -> Column:
+        prefix = F.concat(F.substr(word, rest), F.lit(_END), F.left(word, start - 1))
+        return F.struct(prefix.alias("prefix"), left_out.alias("left_out"), indel.alias("indel"))
 
     def without(position: Column) -> Column:
-        first = (position == 1) | (F.substr(word, position, F.lit(1)) != F.substr(word, position - 1, F.lit(1)))
-        return F.struct(split_at(position, position + 1).alias("prefix"), F.lit(False).alias("whole"), first.alias("indel"))
+        here = F.substr(word, position, F.lit(1))
+        return turned(position, position + 1, here, (position == 1) | (here != F.substr(word, position - 1, F.lit(1))))
 
     def whole(position: Column) -> Column:
-        return F.struct(split_at(position, position).alias("prefix"), F.lit(True).alias("whole"), F.lit(True).alias("indel"))
+        return turned(position, position, F.lit(""), F.lit(True))
 
     length = F.length(word)
     return F.concat(F.transform(F.sequence(F.lit(1), length), without), F.transform(F.sequence(F.lit(1), length + 1), whole))
 
 
-def _best_but(members: Column, word: Column) -> Column:
-    """The first of ``members`` (most frequent first) that is another word."""
-    return F.when(F.get(members, F.lit(0))["word"] == word, F.get(members, F.lit(1))).otherwise(F.get(members, F.lit(0)))
+def _near_rotated(words: DataFrame) -> DataFrame:
+    """Near words among those short enough to be rotated, as ``(word, n_near, near)`` per prefix that they share.
+
+    A group holds one word for each character that can stand in the open place, and
+    one without it, so its size is bounded by the alphabet.  A prefix and the character left out make up the
+    word, so the word itself is not sent along.
+    """
+    words = words.where(F.length("word") <= _LONGEST_ROTATED)
+    turns = words.select((-F.col("n")).alias("rank"), F.explode(_rotations(F.col("word"))).alias("turn"))
+    members = turns.select("turn.prefix", F.struct("rank", "turn.left_out", "turn.indel").alias("member"))
+    groups = members.groupBy("prefix").agg(F.array_sort(F.collect_list("member")).alias("members")).where(F.size("members") > 1)
+    groups = groups.select(
+        F.substring_index("prefix", _END, -1).alias("before"),
+        F.substring_index("prefix", _END, 1).alias("after"),
+        "members",
+        F.filter("members", lambda m: m["left_out"] != "").alias("replaced"),
+        F.filter("members", lambda m: (m["left_out"] != "") & m["indel"]).alias("longer"),
+        F.filter("members", lambda m: m["left_out"] == "").alias("shorter"),
+    )
+
+    def word(member: Column) -> Column:
+        return F.concat("before", member["left_out"], "after")
+
+    def ranked(member: Column) -> Column:
+        return F.when(member.isNotNull(), F.struct(member["rank"].alias("rank"), word(member).alias("word")))
+
+    def first(members: str) -> Column:
+        return F.get(members, F.lit(0))
+
+    scanned = groups.select("*", F.explode("members").alias("m"))
+    m, whole, indel = F.col("m"), F.col("m.left_out") == "", F.col("m.indel")
+    beside = F.when(first("replaced")["left_out"] == m["left_out"], F.get("replaced", F.lit(1))).otherwise(first("replaced"))
+    best = F.when(whole, ranked(first("longer"))).otherwise(F.least(ranked(beside), ranked(F.when(indel, first("shorter")))))
+    n_near = F.when(whole, F.size("longer")).otherwise(F.size("replaced") - 1 + F.when(indel, F.size("shorter")).otherwise(0))
+    found = scanned.select(word(m).alias("word"), n_near.alias("n_near"), best.alias("near"))
+    return found.where("n_near > 0")
 
 
-def _ranked(member: Column) -> Column:
-    """A member as ``(rank, word)``, null if there is none."""
-    return F.when(member.isNotNull(), F.struct(member["rank"].alias("rank"), member["word"].alias("word")))
+def _near_long(words: DataFrame) -> DataFrame:
+    """Near words of which at least one is too long to be rotated, as ``(word, n_near, near)`` per pair.
+
+    One edit leaves the first or the last half of a word as it is, so pairs are looked up by their halves and compared.
+    """
+    length = F.length("word")
+    long = words.where(length >= _LONGEST_ROTATED).select("word", "n", length.alias("length"))
+    halves = long.select("*", F.explode(F.expr("array_distinct(array(int(length div 2), int((length - 1) div 2)))")).alias("half"))
+    first, last = F.expr("left(word, half)"), F.expr("right(word, half)")
+    sides = F.array(*[F.struct(F.lit(side).alias("side"), F.xxhash64(text).alias("hash")) for side, text in (("first", first), ("last", last))])
+    keyed = halves.select("word", "n", "length", "half", F.explode(sides).alias("key"))
+    a, b = keyed.alias("a"), keyed.alias("b")
+    shorter, longer = F.least("a.length", "b.length"), F.greatest("a.length", "b.length")
+    near = (F.col("a.half") == F.col("b.half")) & (F.col("a.key") == F.col("b.key")) & (F.col("a.half") == F.floor(shorter / 2))
+    near &= (F.col("a.word") != F.col("b.word")) & (longer > _LONGEST_ROTATED) & (F.levenshtein("a.word", "b.word", 1) == 1)
+    # Pairs with both halves alike are taken once.
+    near &= (F.col("a.key.side") == "first") | (F.expr("left(a.word, a.half)") != F.expr("left(b.word, b.half)"))
+    best = F.struct((-F.col("b.n")).alias("rank"), F.col("b.word").alias("word"))
+    return a.join(b, near).select(F.col("a.word").alias("word"), F.lit(1).alias("n_near"), best.alias("near"))
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """``(word, n_near, near)`` for the words of ``(word, n)`` that have words one character away.
 
     ``near`` is the most frequent of them as ``(rank, word)`` with the negated count as rank; ties go to the word first in
-    code-point order.  A group holds one word for each character that can stand in the open place, and
-    one without it, so its size is bounded by the alphabet.
+    code-point order.
     """
-    turned = words.select("word", (-F.col("n")).alias("rank"), F.explode(_rotations(F.col("word"))).alias("turn"))
-    turned = turned.select("turn.prefix", F.struct("rank", "word", "turn.whole", "turn.indel").alias("member"))
-    groups = turned.groupBy("prefix").agg(F.array_sort(F.collect_list("member")).alias("members")).where(F.size("members") > 1)
-    groups = groups.select(
-        "members",
-        F.filter("members", lambda m: ~m["whole"]).alias("replaced"),
-        F.filter("members", lambda m: ~m["whole"] & m["indel"]).alias("longer"),
-        F.filter("members", lambda m: m["whole"]).alias("shorter"),
-    )
-    scanned = groups.select(F.explode("members").alias("m"), "replaced", "longer", "shorter")
-    word, whole, indel = F.col("m.word"), F.col("m.whole"), F.col("m.indel")
-    first_longer, shorter = F.get("longer", F.lit(0)), F.when(indel, F.get("shorter", F.lit(0)))
-    best = F.when(whole, _ranked(first_longer)).otherwise(F.least(_ranked(_best_but(F.col("replaced"), word)), _ranked(shorter)))
-    n_near = F.when(whole, F.size("longer")).otherwise(F.size("replaced") - 1 + F.when(indel, F.size("shorter")).otherwise(0))
-    found = scanned.select(word.alias("word"), n_near.alias("n_near"), best.alias("near"))
-    return found.where("n_near > 0").groupBy("word").agg(F.sum("n_near").alias("n_near"), F.min("near").alias("near"))
+    found = _near_rotated(words).unionByName(_near_long(words))
+    return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), F.min("near").alias("near"))
 
 
 def _follow_forms(forms: DataFrame) -> DataFrame:

@@ -35,6 +35,8 @@ def test_variants_equal_a_comparison_of_all_words(spark):
     words = ["".join(draw.choices("aabé", k=draw.randint(1, 6))) for _ in range(300)]
     texts = [" ".join([w] * draw.choice([1, 1, 2, 5, 40, 300])) + draw.choice([".", "'", "—", "1"]) for w in words]
     texts += [None, "", "ÀÉ×aab Ààb", "x" * 50_000, "aaa-aaa" * 3, texts[0]]
+    long = "".join(draw.choices("ab", k=66))
+    texts += [long, long[1:], long[:-1], long[2:], long[:30] + "c" + long[31:], long[:33] + long[34:], long + "b", f"x{long}", long, "ab" * 500, "ab" * 499 + "b"]
     docs = spark.createDataFrame([(i, t, t) for i, t in enumerate(texts)], "doc_id int, text string, word string").repartition(5)
     for min_length, min_count, ratio in ((1, 1, 2), (3, 2, 10)):
         found = [tuple(r) for r in group_spelling_variants(docs, min_length=min_length, min_count=min_count, ratio=ratio).collect()]
