@@ -375,6 +375,35 @@ FROM crm_sales_details GROUP BY ALL HAVING count(*) > 1"""
 
 # ------------------------------------------------------------- layer jobs
 
+SALES_TOTALS_ALL_LEVELS = f"""WITH {GOLD_CTES},
+l AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS m, dp.category AS c, dc.country AS o, fs.customer_key AS k, sales_amount
+      FROM fs LEFT JOIN dp ON dp.product_key = fs.product_key LEFT JOIN dc ON dc.customer_key = fs.customer_key)
+SELECT grouping(m) = 0 AS by_month, grouping(c) = 0 AS by_category, grouping(o) = 0 AS by_country, m, c, o,
+       count(*), count(DISTINCT k), CAST(sum(sales_amount) AS DECIMAL(38,2))
+FROM l GROUP BY CUBE (m, c, o)"""
+# Built from the whole fact, not from the number of product rows per line.
+SALES_RECONCILIATION = f"""WITH {GOLD_CTES},
+r AS (SELECT sls_ord_num AS o, coalesce(sum(sls_sales), 0) AS raw, coalesce(sum({REPAIRED_AMOUNT}), 0) AS clean, count(*) AS n,
+             count(*) FILTER (({REPAIRED_AMOUNT}) IS DISTINCT FROM sls_sales) AS repaired FROM crm_sales_details GROUP BY 1),
+g AS (SELECT order_number AS o, coalesce(sum(sales_amount), 0) AS gold, count(*) AS n FROM fs GROUP BY 1)
+SELECT r.o, raw, repaired, clean - raw, g.n - r.n, gold - clean, gold FROM r JOIN g USING (o) WHERE repaired > 0 OR g.n > r.n"""
+CUSTOMER_KEY_TYPOS = f"""WITH {SILVER_CTES},
+k AS (SELECT DISTINCT upper(cst_key) AS k FROM crm_cust_info),
+e AS (SELECT upper(cid) AS e, bool_or(d) AS d, bool_or(NOT d) AS l
+      FROM (SELECT cid, true AS d FROM sd UNION ALL SELECT cid, false FROM sl) WHERE cid IS NOT NULL GROUP BY 1)
+SELECT e, k, d, l, count(*) OVER (PARTITION BY e) FROM e JOIN k ON levenshtein(e, k) = 1 WHERE e NOT IN (SELECT k FROM k)"""
+EVENT_SESSIONS = """WITH e AS (SELECT *, ts > lag(ts) OVER w + INTERVAL 30 MINUTE AS later FROM events
+  WHERE ts IS NOT NULL AND user_id IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY ts)),
+s AS (SELECT *, sum(CAST(coalesce(later, true) AS INT)) OVER (PARTITION BY user_id ORDER BY ts) AS s FROM e)
+SELECT user_id, min(ts), max(ts), count(*), count(*) FILTER (event_type = 'purchase') FROM s GROUP BY user_id, s"""
+FACT_POINT_LOOKUP = f"""WITH {GOLD_CTES}
+SELECT dc.customer_id, fs.* FROM fs JOIN dc ON dc.customer_key = fs.customer_key
+WHERE dc.customer_id IN (1000000004, 1000000011, 1000000020)"""
+UNIQUE_SALES = "SELECT DISTINCT * FROM crm_sales_details"
+DORMANT_CUSTOMERS = f"""WITH d AS (SELECT DISTINCT sls_cust_id AS c, sls_order_dt AS d FROM ({SILVER_SALES}) s
+  WHERE sls_cust_id IS NOT NULL AND sls_order_dt IS NOT NULL),
+n AS (SELECT c, d, lead(d) OVER (PARTITION BY c ORDER BY d) AS n FROM d)
+SELECT c, d, d + 90, n FROM n WHERE (n IS NULL OR n > d + 90) AND d + 90 <= DATE '2025-01-01'"""
 REFRESH_BRONZE = ("SELECT feed AS table_name, count(*) AS row_count FROM feed_lines "
                   "WHERE line_no > 1 GROUP BY feed")
 
@@ -483,6 +512,11 @@ def sql_by_query() -> dict[str, str]:
         "customer_sales_summary": CUSTOMER_SALES_SUMMARY,
         "top_products_by_revenue": TOP_PRODUCTS_BY_REVENUE,
         "sales_by_country": SALES_BY_COUNTRY,
+        "sales_totals_all_levels": SALES_TOTALS_ALL_LEVELS,
+        "sales_reconciliation": SALES_RECONCILIATION,
+        "customer_key_typos": CUSTOMER_KEY_TYPOS,
+        "event_sessions": EVENT_SESSIONS,
+        "fact_point_lookup": FACT_POINT_LOOKUP,
         "refresh_bronze": REFRESH_BRONZE,
         "refresh_silver": REFRESH_SILVER,
         "refresh_gold": REFRESH_GOLD,

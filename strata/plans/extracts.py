@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.keys import dense_key
-from strata.plans import silver
+from strata.plans import gold, silver
 from strata.plans.jobs import LoadAudit, refresh_gold
 from strata.schemas import BRONZE, BRONZE_ORDER, DEFAULT_AS_OF, SILVER_ORDER
 from strata.session import materialize
@@ -113,6 +113,13 @@ def customer_ids(lines: DataFrame, files: DataFrame) -> DataFrame:
     return found[0].unionByName(found[1]).where("customer_id IS NOT NULL").distinct()
 
 
+def customers_as_of(lines: DataFrame, files: DataFrame, day: _dt.date, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The customer dimension that the extracts written up to ``day`` give."""
+    chosen = lines.join(dated_files(files).where(F.col("extract_date") <= F.lit(day)), "file_name", "left_semi")
+    feeds = ("crm_cust_info", "erp_cust_az12", "erp_loc_a101")
+    return gold.dim_customers(*[silver.SILVER_BUILDS[feed](parse_lines(chosen, BRONZE[feed], feed=feed), as_of) for feed in feeds])
+
+
 def late_sales_lines(lines: DataFrame, files: DataFrame, max_age_days: int = 90) -> DataFrame:
     """Cleaned sales lines ordered more than ``max_age_days`` days before their extract was written."""
     feed = "crm_sales_details"

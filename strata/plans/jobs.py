@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from strata.plans import gold, silver
 from strata.plans.live_views import publish_live_views
 from strata.schemas import AUDIT, BRONZE, BRONZE_ORDER, DEFAULT_AS_OF, FEED_PATHS, GOLD_ORDER, SILVER_ORDER
+from strata.session import materialize
 from strata.sources.feeds import parse_lines, read_feed
 from strata.sources.warehouse import Warehouse, append_rows, publish_view
 
@@ -46,33 +47,26 @@ def _error_codes(exc: BaseException) -> tuple[str, str | None]:
 
 @dataclass
 class LoadAudit:
-    """Collects one row per table load of a run and appends them to the audit table.
+    """Appends one row per table load of a run to the audit table, as soon as the load ends.
 
-    Rows are appended in one write when a layer job ends, and at once when a
-    load fails, so a failure is always on record before it is raised.
+    A run that dies later leaves a record of what it had loaded, and a failure is on record before it is raised.
     """
 
     spark: SparkSession
     warehouse: Warehouse
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
-    pending: list[tuple] = field(default_factory=list)
     # Whole seconds each layer job took, by layer.
     layer_seconds: dict[str, int] = field(default_factory=dict)
 
     def record(self, layer: str, table: str, status: str, rows: int | None, started: _dt.datetime, exc: BaseException | None = None) -> None:
         """One audit row; the seconds run from ``started`` to now."""
         code, state = _error_codes(exc) if exc is not None else (None, None)
-        self.pending.append((
+        row = (
             self.run_id, layer, table, status, rows, int((_dt.datetime.now() - started).total_seconds()),
             str(exc) if exc is not None else None, code, state,
             started.replace(microsecond=0),
-        ))
-
-    def flush(self) -> None:
-        """Append the rows recorded so far (one small write)."""
-        if self.pending:
-            append_rows(self.spark.createDataFrame(self.pending, AUDIT), self.warehouse.audit_path)
-            self.pending = []
+        )
+        append_rows(self.spark.createDataFrame([row], AUDIT).coalesce(1), self.warehouse.audit_path)
 
     def load(self, layer: str, table: str, fn: Callable[[], int]) -> int:
         """Run one table load, timing it and recording its outcome."""
@@ -81,20 +75,17 @@ class LoadAudit:
             rows = fn()
         except Exception as exc:
             self.record(layer, table, "failed", None, started, exc)
-            self.flush()
             raise
         self.record(layer, table, "success", rows, started)
         return rows
 
     def finish_layer(self, layer: str, started: float, tables: int) -> None:
-        """Append the layer's rows and report its total load time."""
-        self.flush()
+        """Report the layer's total load time."""
         self.layer_seconds[layer] = int(time.monotonic() - started)
         log.info("%s load of %d tables took %d s (run %s)", layer, tables, self.layer_seconds[layer], self.run_id)
 
     def rows(self) -> DataFrame:
         """The audit rows of this run."""
-        self.flush()
         return (
             self.spark.read.parquet(self.warehouse.audit_path)
             .where(F.col("run_id") == F.lit(self.run_id))
@@ -102,16 +93,18 @@ class LoadAudit:
         )
 
 
-def refresh_bronze(spark: SparkSession, source: FeedSource, warehouse: Warehouse, audit: LoadAudit | None = None) -> dict[str, int]:
+def refresh_bronze(
+    spark: SparkSession, source: FeedSource, warehouse: Warehouse, audit: LoadAudit | None = None, stored_by_feed: bool = False
+) -> dict[str, int]:
     """Reload the six bronze tables from the extracts, one after another.
 
-    From a folder, each feed reads only its own files.  From a lines table, each
-    load's feed filter is pushed into the Parquet scan; a landing table written
-    file by file is clustered by feed, so row-group statistics skip the other
-    feeds (partitioning it by feed turns this into partition pruning).
+    Each load reads its own feed only: from a folder its files, from a lines table its partition.  A lines table
+    that is not ``stored_by_feed`` is read once and laid out that way first.
     """
     audit = audit or LoadAudit(spark, warehouse)
     started = time.monotonic()
+    if isinstance(source, DataFrame) and not stored_by_feed:
+        source = materialize(source.select("line_no", "line", "feed"), "lines-by-feed", partition_by=["feed"])
     counts: dict[str, int] = {}
     for feed in BRONZE_ORDER:
         counts[feed] = audit.load(

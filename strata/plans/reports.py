@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata import functions as sf
 from strata.functions.text import fold
 from strata.operators.joins import enrich
+from strata.operators.typos import one_error_pairs
 from strata.schemas import MONEY_SUM
 
 # Relative standard deviation of the distinct-count sketches (HyperLogLog++);
@@ -352,3 +353,67 @@ def margin_by_month_line(sales: DataFrame, versions: DataFrame) -> DataFrame:
         F.sum(cost).cast(MONEY_SUM).alias("cost_amount"),
         F.sum(F.col("costable_sales") - cost).cast(MONEY_SUM).alias("margin_amount"),
     )
+
+
+def sales_totals_all_levels(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sales by order month, category and country with every subtotal and the grand total.
+
+    ``by_month``, ``by_category`` and ``by_country`` tell which columns a row is split by; NULL is also an ordinary value of a
+    split column.  Lines are first summed up per customer, so the eight levels are computed from far fewer rows.
+    """
+    lines = enrich(enrich(fact, products, "product_key", "product_key", ["category"]), customers, "customer_key", "customer_key", ["country"])
+    split = ["order_month", "category", "country"]
+    per_customer = lines.groupBy(F.trunc("order_date", "month").alias("order_month"), "category", "country", "customer_key").agg(
+        F.count(F.lit(1)).alias("lines"), _money_sum("sales_amount").alias("amount")
+    )
+    return per_customer.cube(*split).agg(
+        *[(F.grouping(c) == 0).alias(f"by_{c.removeprefix('order_')}") for c in split],
+        F.sum("lines").alias("line_count"),
+        F.countDistinct("customer_key").alias("customer_count"),
+        _money_sum("amount").alias("sales_amount"),
+    ).select("by_month", "by_category", "by_country", *split, "line_count", "customer_count", "sales_amount")
+
+
+def sales_reconciliation(cleaned: DataFrame, products: DataFrame) -> DataFrame:
+    """Per order, why its revenue in the fact differs from what was sent; orders without a difference in their lines are absent.
+
+    ``cleaned`` has silver sales lines with the amount sent as ``raw_sales``.  A line is repeated in the fact for every
+    current product row of its number, so counting these rows replaces building the fact.
+    """
+    matches = products.groupBy(fold("product_number").alias("_number")).agg(F.count(F.lit(1)).alias("_rows"))
+    lines = cleaned.join(matches, fold("sls_prd_key") == F.col("_number"), "left").withColumn("_rows", F.coalesce("_rows", F.lit(1)))
+
+    def total(amount) -> Column:
+        return F.coalesce(F.sum(amount).cast(MONEY_SUM), F.lit(0).cast(MONEY_SUM))
+
+    money = F.coalesce("sls_sales", F.lit(0))
+    orders = lines.groupBy(F.col("sls_ord_num").alias("order_number")).agg(
+        total(F.col("raw_sales")).alias("raw_amount"),
+        F.count_if(~F.col("sls_sales").eqNullSafe(F.col("raw_sales"))).alias("repaired_lines"),
+        total(money).alias("_clean"),
+        F.sum(F.col("_rows") - 1).alias("extra_lines"),
+        total(money * (F.col("_rows") - 1).cast("decimal(9,0)")).alias("extra_amount"),
+    )
+    return orders.where("repaired_lines > 0 OR extra_lines > 0").select(
+        "order_number", "raw_amount", "repaired_lines",
+        (F.col("_clean") - F.col("raw_amount")).cast(MONEY_SUM).alias("repair_amount"),
+        "extra_lines", "extra_amount",
+        (F.col("_clean") + F.col("extra_amount")).cast(MONEY_SUM).alias("gold_amount"),
+    )
+
+
+def customer_key_typos(sent: DataFrame, known: DataFrame) -> DataFrame:
+    """Unknown ERP numbers with the customer numbers that are one typing error away.
+
+    ``sent`` has the ERP numbers (``erp_number``, ``in_demographics``), repeated or not; ``known`` the distinct ``customer_number``.
+    A ``candidate_count`` of 1 marks a clear correction.
+    """
+    numbers = sent.where("erp_number IS NOT NULL").groupBy("erp_number").agg(
+        F.bool_or("in_demographics").alias("in_demographics"), F.bool_or(~F.col("in_demographics")).alias("in_locations")
+    )
+    unmatched = numbers.join(known, F.col("erp_number") == F.col("customer_number"), "left_anti")
+    pairs = one_error_pairs(unmatched.select("erp_number"), known)
+    candidates = F.count(F.lit(1)).over(Window.partitionBy("erp_number"))
+    return pairs.join(unmatched, "erp_number").select(
+        "erp_number", "customer_number", "in_demographics", "in_locations", candidates.alias("candidate_count")
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,8 @@ def build_session(master: str | None = None, app_name: str = "strata", **conf: s
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # Streams that remember every line keep their state on disk.
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         # Checkpoints written by the dense numbering are removed once unreferenced.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
@@ -58,12 +61,12 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/strata/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once to shared scratch Parquet and return the written table.
+def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` once to shared scratch Parquet, stored by ``partition_by``, and return the written table.
 
     Cuts the lineage, fixes values that a recomputation could draw differently,
     survives lost executors, and gives Spark the table's real size for its join choice.
     """
     path = scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

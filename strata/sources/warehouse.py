@@ -78,7 +78,8 @@ def full_refresh(df: DataFrame, path: str, columns: Sequence[str] | None = None,
     """
     spark = df.sparkSession
     if columns is None and has_rows_written(spark, path):
-        columns = read_rows(spark, path).columns
+        # Columns that the table is stored by are in its folder names only.
+        columns = dict.fromkeys([*read_rows(spark, path).columns, *partition_by])
     columns = list(columns or df.columns)
     if sorted(columns) != sorted(df.columns):
         raise ColumnMismatch(path, columns, df.columns)

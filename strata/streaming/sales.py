@@ -118,3 +118,16 @@ def daily_sales_stream(
     writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
+
+
+def stream_unique_sales(
+    spark: SparkSession, landing: str, table_path: str, checkpoint: str,
+    available_now: bool = True, max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Append arriving bronze sales lines that have not arrived before, with all columns as sent.
+
+    A copy is dropped however long after the first it arrives, so the state holds every distinct line.  Keep it on disk with
+    the RocksDB state store, as ``build_session`` does; a batch then costs what it brings, not what the state holds.
+    """
+    rows = table_stream(spark, landing, "crm_sales_details", max_files_per_trigger).dropDuplicates()
+    return _start(rows, table_path, checkpoint, available_now)

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -109,3 +109,32 @@ def upsert_product_history(
     handler = bucketed_merge(log_path, table_path, fold("prd_key"), rebuild, buckets)
     rows = table_stream(spark, landing, "crm_prd_info", max_files_per_trigger)
     return _start(rows, handler, checkpoint, available_now)
+
+
+def dormant_customer_alerts(
+    spark: SparkSession, landing: str, log_path: str, table_path: str, checkpoint: str,
+    dormant_days: int = 90, buckets: int = DEFAULT_BUCKETS, available_now: bool = True, max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Maintain the customers' order dates that no other order follows within ``dormant_days`` days.
+
+    Lines may arrive in any order: the alerts of every customer in a touched bucket are found anew from all order
+    dates, so a late line withdraws, changes or adds alerts.  Read them with ``due_alerts``.
+    """
+
+    def rebuild(rows: DataFrame) -> DataFrame:
+        dates = rows.distinct()
+        following = F.lead("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+        alert = F.date_add("order_date", dormant_days)
+        found = dates.select("customer_id", F.col("order_date").alias("last_order_date"), alert.alias("alert_date"), following.alias("returned_date"), BUCKET)
+        # A customer's last order always stays, so no touched bucket is left without rows to replace its old ones.
+        return found.where("returned_date IS NULL OR returned_date > alert_date")
+
+    handler = bucketed_merge(log_path, table_path, F.col("customer_id"), rebuild, buckets)
+    sales = silver.clean_sales(table_stream(spark, landing, "crm_sales_details", max_files_per_trigger))
+    orders = sales.select(F.col("sls_cust_id").alias("customer_id"), F.col("sls_order_dt").alias("order_date")).dropna()
+    return _start(orders, lambda batch, batch_id: handler(batch.distinct(), batch_id), checkpoint, available_now)
+
+
+def due_alerts(spark: SparkSession, table_path: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The alerts raised up to ``as_of``."""
+    return read_merged(spark, table_path).where(F.col("alert_date") <= F.lit(as_of.date()))

@@ -13,13 +13,14 @@ they read back.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import functions as sf
-from strata.operators import cleanse, filters, history, joins, keys
-from strata.plans import extracts, gold, jobs, reports, silver
+from strata.operators import changes, cleanse, filters, history, joins, keys, sessions
+from strata.plans import activity, extracts, gold, jobs, reports, silver
 from strata.plans.live_views import publish_live_views
 from strata.schemas import (
     BRONZE,
@@ -31,7 +32,7 @@ from strata.schemas import (
     PRODUCT_LINE,
 )
 from strata.session import materialize, scratch_dir
-from strata.sources import feeds
+from strata.sources import feeds, point_lookup
 from strata.sources.feeds import parse_lines
 from strata.sources.warehouse import Warehouse, full_refresh, publish_view, read_rows, read_table
 
@@ -568,6 +569,50 @@ def bronze_profile_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.bronze_profile_approx({name: source(spark, source_dir, name) for name in BRONZE})
 
 
+def sales_totals_all_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales by month, category and country with every subtotal and the grand total."""
+    return reports.sales_totals_all_levels(*star_schema(spark, source_dir))
+
+
+def sales_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order, the repairs and repeated product rows that make its revenue in gold differ from what was sent."""
+    raw = source(spark, source_dir, "crm_sales_details").withColumn("raw_sales", F.col("sls_sales"))
+    return reports.sales_reconciliation(silver.clean_sales(raw, keep=("raw_sales",)), dim_products(spark, source_dir))
+
+
+def customer_key_typos(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP customer numbers unknown to the CRM that are one typing error away from a known one."""
+    sent = [
+        cleaned(spark, source_dir, table).select(sf.fold("cid").alias("erp_number"), F.lit(table == "erp_cust_az12").alias("in_demographics"))
+        for table in ("erp_cust_az12", "erp_loc_a101")
+    ]
+    known = source(spark, source_dir, "crm_cust_info").select(sf.fold("cst_key").alias("customer_number")).distinct()
+    return reports.customer_key_typos(sent[0].unionByName(sent[1]), known)
+
+
+def active_customers_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct ordering customers of every range of whole months, from a stored summary by day."""
+    path = Warehouse(scratch_dir(spark, "warehouse")).path("gold", "daily_customers")
+    activity.add_to_summary(cleaned(spark, source_dir, "crm_sales_details"), path, "all-sales")
+    return activity.active_customers(spark, path, activity.month_periods(spark, path))
+
+
+def event_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits of each user: events with pauses of at most 30 minutes, and the purchases among them."""
+    counts = {"event_count": F.lit(True), "purchase_count": F.col("event_type") == "purchase"}
+    return sessions.sessions(source(spark, source_dir, "events"), "user_id", "ts", _dt.timedelta(minutes=30), counts)
+
+
+def fact_point_lookup(
+    spark: SparkSession, source_dir: str, customer_ids: Sequence[int] = (1000000004, 1000000011, 1000000020)
+) -> DataFrame:
+    """All sales of a few customers, from a fact stored so that most of it stays unread."""
+    fact, _, customers = star_schema(spark, source_dir)
+    path = Warehouse(scratch_dir(spark, "warehouse")).path("gold", "fact_sales_by_customer")
+    point_lookup.store_by_customer(fact, path)
+    return point_lookup.sales_of_customers(spark, path, customers, customer_ids)
+
+
 # ------------------------------------------------------------ layer jobs
 
 
@@ -650,6 +695,15 @@ def late_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return extracts.late_sales_report(lines, files, late)
 
 
+def table_changes(
+    spark: SparkSession, source_dir: str, old: _dt.date = _dt.date(2024, 11, 30), new: _dt.date = _dt.date(2024, 12, 31)
+) -> DataFrame:
+    """Customers added, removed or changed in the customer dimension between the extracts up to two days."""
+    lines, files = source(spark, source_dir, "extract_lines"), source(spark, source_dir, "extract_files")
+    dims = [extracts.customers_as_of(lines, files, day) for day in (old, new)]
+    return changes.table_changes(*dims, key="customer_id", ignore=["customer_key"])
+
+
 def load_warnings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every field of the extracts that the bronze load pads, drops or turns into NULL."""
     return feeds.load_warnings(source(spark, source_dir, "extract_lines"), BRONZE)

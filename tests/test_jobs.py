@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata import tasks
-from strata.plans import jobs
+from strata.plans import jobs, silver
 from strata.schemas import GOLD, SILVER
 from strata.sources.warehouse import Warehouse, full_refresh
 
@@ -146,3 +146,29 @@ def test_other_columns_are_refused(spark, tmp_path):
         full_refresh(spark.createDataFrame([(1, "x")], "a int, c string"), path)
     full_refresh(spark.createDataFrame([("y", 2)], "b string, a int"), path)
     assert spark.read.parquet(path).collect() == [(2, "y")]
+
+
+def test_loads_are_on_record_as_soon_as_they_end(spark, sf001, tmp_path):
+    wh, seen = Warehouse(str(tmp_path / "wh"), sources={"bronze": sf001}), []
+
+    def looks_at_the_audit(df, as_of):
+        seen.extend(r.table_name for r in spark.read.parquet(wh.audit_path).collect())
+        return silver.clean_sales(df)
+
+    jobs.refresh_silver(spark, wh, AS_OF, builds={"crm_sales_details": looks_at_the_audit})
+    assert sorted(seen) == ["crm_cust_info", "crm_prd_info"]
+
+
+def test_each_feed_reads_only_its_part_of_the_lines(spark, sf001, tmp_path, monkeypatch):
+    plans, load_feed = {}, jobs.load_feed
+
+    def noted(spark, source, feed):
+        rows = load_feed(spark, source, feed)
+        plans[feed] = rows._jdf.queryExecution().executedPlan().toString()
+        return rows
+
+    monkeypatch.setattr(jobs, "load_feed", noted)
+    jobs.refresh_bronze(spark, tasks.source(spark, sf001, "feed_lines"), Warehouse(str(tmp_path / "wh")))
+    assert len(plans) == 6
+    for feed, plan in plans.items():
+        assert "PartitionFilters: [isnotnull(feed" in plan and "feed_lines.parquet" not in plan, feed

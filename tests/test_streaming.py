@@ -104,3 +104,34 @@ def test_daily_totals_count_late_lines(spark, sf001, tmp_path):
     from strata.plans import reports
 
     assert bag(spark.read.parquet(table).collect()) == bag(reports.daily_sales(silver.clean_sales(raw)).collect())
+
+
+def test_late_orders_withdraw_alerts(spark, tmp_path):
+    landing, log, table, ck = (str(tmp_path / n) for n in ("landing", "log", "table", "ck"))
+    schema = BRONZE["crm_sales_details"]
+
+    def arrives(*orders):
+        rows = [{"sls_ord_num": "SO1", "sls_prd_key": "P", "sls_cust_id": customer, "sls_order_dt": day} for customer, day in orders]
+        spark.createDataFrame([tuple(r.get(n) for n in schema.names) for r in rows], schema).write.mode("append").parquet(landing)
+        streaming.dormant_customer_alerts(spark, landing, log, table, ck).awaitTermination()
+        return {(r.customer_id, str(r.last_order_date), str(r.alert_date), str(r.returned_date)) for r in streaming.due_alerts(spark, table, AS_OF).collect()}
+
+    # 2024-03-31 lies 90 days after 2024-01-01.
+    assert arrives((1, 20240101), (1, 20240401), (2, 20241201), (None, 20240101), (3, 0)) == {
+        (1, "2024-01-01", "2024-03-31", "2024-04-01"), (1, "2024-04-01", "2024-06-30", "None")
+    }
+    assert arrives((1, 20240331), (1, 20240331)) == {(1, "2024-04-01", "2024-06-30", "None")}
+    assert arrives((1, 20241231), (2, 20200101)) == {
+        (1, "2024-04-01", "2024-06-30", "2024-12-31"), (2, "2020-01-01", "2020-03-31", "2024-12-01")
+    }
+
+
+def test_resent_lines_are_dropped(spark, tmp_path):
+    landing, table, ck = (str(tmp_path / n) for n in ("landing", "table", "ck"))
+    schema = BRONZE["crm_sales_details"]
+    line = ("SO1", "P", None, 20240101, None, None, None, 1, None)
+    others = [("so1", *line[1:]), ("SO1 ", *line[1:]), (*line[:7], 2, None), (*line[:2], 0, *line[3:])]
+    for rows in ([line, line], [*others, line], [line], others):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(landing)
+        streaming.stream_unique_sales(spark, landing, table, ck).awaitTermination()
+    assert bag(read_rows(spark, table).collect()) == bag([line, *others])
