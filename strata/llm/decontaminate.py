@@ -14,7 +14,7 @@ import re
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, repeat
+from itertools import accumulate, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,9 @@ from strata.session import materialize
 
 LATENT = 96  # dimensions
 PASSAGE = 32  # words in a passage that the SVD is fitted on
-_SLICE = 1 << 13  # words compared at a time
+_SLICE = 1 << 15  # words compared at a time
+_BLOCK = 64  # words in which rare words are counted
+_RARE_WORDS = 4  # of an item, that a match must hold
 _SENTENCE = re.compile(r"(?<=[.!?])\s+|\n+")
 
 
@@ -100,17 +102,13 @@ class PassageSearch:
         queries = np.array([self.vectors[words].sum(axis=0) for _, words, _ in self.items]).reshape(-1, LATENT)
         queries /= np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)
         # Each item is compared with windows of its own length, at a stride of one, two or four words.
+        self.queries = queries
         lengths = np.array([len(words) for _, words, _ in self.items], dtype=int)
         strides = np.where(lengths < 8, 1, np.where(lengths < 16, 2, 4))
-        steps = -(-lengths // strides)
-        self.windows = []
-        for stride in np.unique(strides).tolist():
-            items = np.flatnonzero(strides == stride)
-            items = items[np.argsort(steps[items], kind="stable")]
-            sizes, starts = np.unique(steps[items], return_index=True)
-            spans = list(zip(sizes.tolist(), starts.tolist(), [*starts[1:].tolist(), len(items)]))
-            self.windows.append((stride, items, queries[items].T.copy(), spans))
-        self.longest = int((strides * steps).max(initial=0))
+        spans = -(-lengths // strides) * strides
+        self.windows = [(*pair, np.flatnonzero((strides == pair[0]) & (spans == pair[1]))) for pair in sorted(set(zip(strides.tolist(), spans.tolist())))]
+        self.longest = int(spans.max(initial=0))
+        self._index_rare_words(lengths)
         # Copies word for word are found by each item's rarest word, whatever the cosine.
         self.rarest: dict[int, list[tuple[int, int, bytes]]] = {}
         for item, (_, words, _) in enumerate(self.items):
@@ -128,40 +126,74 @@ class PassageSearch:
                 if at >= place and text.startswith(words, 4 * (at - place)):
                     yield at - place, item
 
+    def _index_rare_words(self, lengths: np.ndarray) -> None:
+        """For each word the items that need it.
+
+        A match holds the share ``paraphrase`` of an item's words.  Of its rarest words, as many as may be missing and a few more,
+        a match therefore holds at least these few (``needed``), which rules out nearly all other places.
+        """
+        held = np.ceil(self.thresholds.paraphrase * lengths - 1e-9).astype(int)
+        self.needed = np.clip(held, 1, _RARE_WORDS)
+        uses = set()
+        for item, (_, words, _) in enumerate(self.items):
+            rarest = sorted(words, key=self.weights.__getitem__, reverse=True)
+            uses.update((word, item) for word in rarest[: lengths[item] - held[item] + self.needed[item]])
+        words, self.users = np.array(sorted(uses), dtype=int).reshape(-1, 2).T
+        self.first_user = np.searchsorted(words, np.arange(len(self.weights) + 1))
+
+    def _places_with_rare_words(self, numbers: np.ndarray) -> np.ndarray:
+        """For each block of words and each item, whether a match can start in the block."""
+        blocks = -(-len(numbers) // _BLOCK)
+        first, uses = self.first_user[numbers], self.first_user[numbers + 1] - self.first_user[numbers]
+        at = np.repeat(np.arange(len(numbers)) // _BLOCK, uses)
+        user = self.users[np.arange(uses.sum()) + np.repeat(first - np.cumsum(uses) + uses, uses)]
+        counts = np.bincount(at * len(self.items) + user, minlength=blocks * len(self.items)).reshape(blocks, -1)
+        before = np.concatenate((np.zeros((1, len(self.items)), int), counts.cumsum(axis=0)))
+        possible = np.zeros((blocks, len(self.items)), bool)
+        block = np.arange(blocks)
+        for _, span, items in self.windows:
+            # The words that are compared reach half a window beyond it on both sides.
+            start, end = np.maximum(block - -(-span // (2 * _BLOCK)), 0), np.minimum(block + 1 + -(-3 * span // (2 * _BLOCK)), blocks)
+            possible[:, items] = before[np.ix_(end, items)] - before[np.ix_(start, items)] >= self.needed[items]
+        return possible
+
     def _candidates(self, numbers: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """``(place, words, item, cosine)`` of each window that is close to an item or a copy of it."""
         for place, item in self._copies(numbers):
             yield place, len(self.items[item][1]), item, 1.0
-        for stride, items, queries, spans in self.windows:
-            padded = np.zeros(-(-(len(numbers) + self.longest) // stride) * stride, np.int32)
-            padded[: len(numbers)] = numbers
-            sums = self.vectors[padded[::stride]]
-            for i in range(1, stride):
-                sums += self.vectors[padded[i::stride]]
-            running = np.concatenate((np.zeros((1, LATENT), np.float32), sums)).cumsum(axis=0)
-            products = running @ queries
-            for steps, start, end in spans:
-                total = running[steps:] - running[:-steps]
-                norms = np.sqrt(np.einsum("ij,ij->i", total, total)) + 1e-2
-                cosines = (products[steps:, start:end] - products[:-steps, start:end]) / norms[:, None]
-                found = np.flatnonzero(cosines >= self.thresholds.cosine)
-                places, columns = np.divmod(found, end - start)
-                yield from zip((places * stride).tolist(), repeat(stride * steps), items[start + columns].tolist(), cosines.ravel()[found].tolist())
-
-    def find(self, texts: Sequence[bytes | None]) -> Iterator[tuple[int, int, float, float, float]]:
-        """``(text number, item id, cosine, common share, answer share)`` for each item found in each text."""
+        possible = self._places_with_rare_words(numbers)
+        padded = np.zeros(len(possible) * _BLOCK + self.longest, np.int32)
+        padded[: len(numbers)] = numbers
+        for stride, span, items in self.windows:
+            blocks, chosen = np.nonzero(possible[:, items])
+            for some in range(0, len(blocks), 256):
+                block, item = blocks[some : some + 256], items[chosen[some : some + 256]]
+                around = padded[block[:, None] * _BLOCK + np.arange(_BLOCK + span)]
+                sums = self.vectors[around].reshape(len(block), -1, stride, LATENT).sum(axis=2)
+                running = np.concatenate((np.zeros((len(block), 1, LATENT), np.float32), sums), axis=1).cumsum(axis=1)
+                total = running[:, span // stride : -1] - running[:, : -1 - span // stride]
+                norms = np.sqrt(np.einsum("bpl,bpl->bp", total, total)) + 1e-2
+                cosines = np.einsum("bpl,bl->bp", total, self.queries[item]) / norms
+                pairs, steps = np.nonzero(cosines >= self.thresholds.cosine)
+                places = block[pairs] * _BLOCK + steps * stride
+                yield from zip(places.tolist(), repeat(span), item[pairs].tolist(), cosines[pairs, steps].tolist())
+
+    def find(self, every: Sequence[np.ndarray]) -> Iterator[tuple[int, int, float, float, float]]:
+        """``(text number, item id, cosine, common share, answer share)`` for each item found in each text, given by its word numbers."""
         if not self.items:
             return
-        every = [self.word_numbers(text) for text in texts]
         ends = list(accumulate(map(len, every)))
         words = np.concatenate(every) if every else np.zeros(0, np.int32)
         size = max(_SLICE, 4 * self.longest)
         done: set[tuple[int, int]] = set()
         for base in range(0, len(words), size):
             before = max(0, base - self.longest)
-            around = words[before : base + size + 3 * self.longest].tolist()
-            for place, window, item, cosine in self._candidates(words[base : base + size + self.longest]):
-                place += base
+            part = words[before : base + size + 3 * self.longest]
+            around = part.tolist()
+            for place, window, item, cosine in self._candidates(part):
+                place += before
+                if not base <= place < base + size:
+                    continue
                 # A window may reach into the next text; each text is checked for itself.
                 first = bisect_right(ends, place)
                 last = bisect_right(ends, min(place + window, len(words)) - 1)
@@ -184,18 +216,19 @@ class PassageSearch:
 
 
 def _numbered(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """``numbers``: the word numbers of every text, filled up with 0 to whole passages."""
+    """``id`` and ``numbers`` of every text: its word numbers, filled up with 0 to whole passages."""
     shared = texts.sparkSession.sparkContext.broadcast(search)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for text in batch.column(0):
+            for text in batch.column(1):
                 numbers = shared.value.word_numbers(text.as_py())
                 found.append(numbers.tobytes() + bytes(4 * (-len(numbers) % PASSAGE)))
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["numbers"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["id", "numbers"])
 
-    return materialize(texts.select("text").mapInArrow(run, "numbers binary"), "word-numbers")
+    id_type = texts.schema["id"].dataType.simpleString()
+    return materialize(texts.select("id", "text").mapInArrow(run, f"id {id_type}, numbers binary"), "word-numbers")
 
 
 def _inverse_frequencies(numbered: DataFrame, words: int) -> np.ndarray:
@@ -209,7 +242,7 @@ def _inverse_frequencies(numbered: DataFrame, words: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(words)), pa.array(counts)], ["word", "n"])
 
     counts = np.zeros(words)
-    for word, n in numbered.mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n")).collect():
+    for word, n in numbered.select("numbers").mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n")).collect():
         counts[word] = n
     weights = np.log((numbered.count() + 1) / (counts + 1))
     weights[0] = 0
@@ -274,7 +307,7 @@ def _latent_basis(numbered: DataFrame, search: PassageSearch, rounds: int = 2) -
         total = np.zeros(shape)
         _add_product(total, items, scaled)
         total *= max(1.0, count / len(items))
-        parts = numbered.mapInArrow(multiply, "part binary").repartition(8).mapInArrow(add, "part binary")
+        parts = numbered.select("numbers").mapInArrow(multiply, "part binary").repartition(8).mapInArrow(add, "part binary")
         for row in parts.collect():
             total += np.frombuffer(row.part, np.float32).reshape(shape)
         basis = np.linalg.qr(total * weights)[0]
@@ -283,16 +316,15 @@ def _latent_basis(numbered: DataFrame, search: PassageSearch, rounds: int = 2) -
 
 def build_search(
     docs: DataFrame, benchmark: DataFrame, thresholds: Thresholds = Thresholds(), id_col: str = "doc_id", text_col: str = "text", items_at_once: int = 500
-) -> Iterator[PassageSearch]:
-    """Searches that together cover all items, at most ``items_at_once`` each.
+) -> Iterator[tuple[PassageSearch, DataFrame]]:
+    """Searches that together cover all items, at most ``items_at_once`` each, with the numbered words of all texts.
 
     ``benchmark`` has ``item_id`` and ``text``; items without words are skipped.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    block: list[tuple[int, str]] = []
     rows = benchmark.select("item_id", "text").toLocalIterator()
     while True:
-        block = [(r.item_id, r.text or "") for r, _ in zip(rows, range(items_at_once))]
+        block = [(r.item_id, r.text or "") for r in islice(rows, items_at_once)]
         if not block:
             return
         search = PassageSearch(block, thresholds)
@@ -300,7 +332,7 @@ def build_search(
             numbered = _numbered(texts, search)
             search.weights = _inverse_frequencies(numbered, len(search.weights))
             search.set_vectors(_latent_basis(numbered, search))
-            yield search
+            yield search, numbered
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -313,18 +345,17 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     schema = f"{id_col} {id_type}, item_id {item_type}, cosine double, common double, answer double"
     found = docs.sparkSession.createDataFrame([], schema)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    for search in build_search(docs, benchmark, id_col=id_col, text_col=text_col):
+    for search, numbered in build_search(docs, benchmark, id_col=id_col, text_col=text_col):
         shared = docs.sparkSession.sparkContext.broadcast(search)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                hits = list(shared.value.find(batch.column(1).to_pylist()))
+                hits = list(shared.value.find([np.frombuffer(numbers.as_py(), np.int32) for numbers in batch.column(1)]))
                 ids = batch.column(0).take(pa.array([h[0] for h in hits], pa.int64()))
                 columns = [pa.array([h[i] for h in hits], pa.int64() if i == 1 else pa.float64()) for i in range(1, 5)]
                 yield pa.RecordBatch.from_arrays([ids, *columns], [id_col, "item_id", "cosine", "common", "answer"])
 
-        found = found.unionByName(texts.mapInArrow(run, schema))
+        found = found.unionByName(numbered.mapInArrow(run, schema))
     return found
 
 
@@ -332,13 +363,14 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     """``docs`` without the rows whose text contains a benchmark item."""
     place = docs.columns.index(text_col)
     kept = docs
-    for search in build_search(docs, benchmark, id_col=id_col, text_col=text_col):
+    for search, _ in build_search(docs, benchmark, id_col=id_col, text_col=text_col):
         shared = docs.sparkSession.sparkContext.broadcast(search)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 clean = np.ones(batch.num_rows, bool)
-                clean[[hit[0] for hit in shared.value.find(batch.column(place).cast(pa.binary()).to_pylist())]] = False
+                texts = batch.column(place).cast(pa.binary())
+                clean[[hit[0] for hit in shared.value.find([shared.value.word_numbers(text.as_py()) for text in texts])]] = False
                 yield batch.filter(pa.array(clean))
 
         kept = kept.mapInArrow(run, docs.schema)

@@ -48,8 +48,8 @@ def test_planted_benchmark_items_are_found(spark, data_root, docs):
     found = {(r.doc_id, r.item_id) for r in decontaminate.find_contamination(table, benchmark).collect()}
     expected = {(base - i, r.item_id) for i, r in enumerate(items) for base in (-1, -1001) if r.text.isascii() or base == -1001}
     assert not expected - found
-    clean = docs.where(~F.col("doc_id").isin([d for d, _ in found]))
-    assert decontaminate.drop_contaminated(clean, benchmark).count() == clean.count()
+    kept = {r.doc_id for r in decontaminate.drop_contaminated(table, benchmark).select("doc_id").collect()}
+    assert kept == {r.doc_id for r in table.select("doc_id").collect()} - {d for d, _ in found}
     assert decontaminate.find_contamination(docs, benchmark.limit(0)).count() == 0
 
 
@@ -68,13 +68,22 @@ def test_benchmark_items_of_any_length_are_found(spark):
     assert {(n, n) for n, _ in items} | {(-n, n) for n, _ in items if n > 10} <= found
 
 
+def test_every_item_of_a_long_benchmark_is_searched_for(spark):
+    # Made up: more items than are searched for at a time, each copied into one document.
+    draw = random.Random(8)
+    items = [(i, " ".join("".join(draw.choice("aeioulnrst") for _ in range(6)) for _ in range(12))) for i in range(1100)]
+    docs = spark.createDataFrame([(i, f"before it {text} after it") for i, text in items], "doc_id int, text string")
+    found = decontaminate.find_contamination(docs, spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i, _ in items}
+
+
 def test_latent_vectors_are_fitted_on_every_passage(spark):
     # Made up: 120 words stand in the item; each text is shorter than a passage, or ends in a short one.
     words = [f"w{i}" for i in range(120)]
     search = decontaminate.PassageSearch([(1, " ".join(words))])
     draw = random.Random(1)
     texts = [draw.choices(words, k=draw.choice((5, 20, 40, 70))) for _ in range(4500)]
-    table = spark.createDataFrame([(" ".join(t).encode(),) for t in texts], "text binary")
+    table = spark.createDataFrame([(" ".join(t).encode(),) for t in texts], "text binary").withColumn("id", F.lit(0))
     search.weights = np.ones(121)
     search.weights[0] = 0
     basis = decontaminate._latent_basis(decontaminate._numbered(table, search), search, rounds=1)
