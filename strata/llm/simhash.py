@@ -15,13 +15,14 @@ of a fingerprint by the number of bit patterns around it.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
@@ -140,14 +141,13 @@ def near_duplicate_components(
     )
 
 
-def keep_one_per_component(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: that with the smallest id.
+def keep_one_per_component(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each group of near duplicates: the first in the table's order.
 
-    Of rows that repeat an id one stays.  Rows without an id cannot be told apart and all stay.
+    Rows are told apart by their place, so rows that share an id or have none are each kept or dropped for their own text.
+    An empty table gives an empty result; other columns are carried along, whatever their names.
     """
-    found = near_duplicate_components(docs, shingle_words, max_distance, id_col, text_col)
-    keep = found.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("_keep")).distinct()
-    kept = docs.join(keep, docs[id_col] == keep["_keep"])
-    once = F.row_number().over(Window.partitionBy("_keep").orderBy("_keep"))
-    kept = kept.withColumn("_copy", once).where("_copy = 1").select(docs.columns)
-    return kept.unionByName(docs.where(F.col(id_col).isNull()))
+    row = f"_row_{uuid.uuid4().hex}"
+    stored = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "documents")
+    found = near_duplicate_components(stored, shingle_words, max_distance, row, text_col)
+    return stored.join(found.where(F.col(row) == F.col("component_id")), row, "left_semi").select(docs.columns)

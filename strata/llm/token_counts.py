@@ -12,13 +12,17 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.session import materialize
+
 FREQUENT_PIECES = 50_000
-CACHED_PIECES = 600_000  # per worker, about 80 MB
+CACHE_BYTES = 80 << 20  # of encoded pieces that a worker keeps
+_OVERHEAD = 120  # bytes of a cached piece besides its text
 
 
 def load_tokenizer(tokenizer_json: str):
@@ -32,24 +36,26 @@ def load_tokenizer(tokenizer_json: str):
 class PieceLengths(dict):
     """Token count per piece (UTF-8 bytes without white space), encoded on first use."""
 
-    def __init__(self, tokenizer_json: str, frequent: dict[bytes, int] | None = None, limit: int = CACHED_PIECES):
+    def __init__(self, tokenizer_json: str, frequent: dict[bytes, int] | None = None, most_bytes: int = CACHE_BYTES):
         super().__init__(frequent or {})
-        self._frequent, self._limit = frequent or {}, limit
+        self._frequent, self._most, self._held = frequent or {}, most_bytes, 0
         self._encode = load_tokenizer(tokenizer_json).encode
 
     def __missing__(self, piece: bytes) -> int:
         text = piece.decode()
-        if len(text) > 1 and text[:-1].isalpha() and text[-1] in ".,;:!?":
-            # The vocabulary's split rule ends a run of letters before punctuation.
+        if len(text) > 1 and text[:-1].lower().isalpha() and text[-1] in ".,;:!?":
+            # The vocabulary's split rule ends a run of lower-cased letters before punctuation.
             stem = text[:-1].encode()
             length = self[stem.lower()] + self[piece[-1:]]
         elif text.isalpha() and (folded := piece.lower()) != piece:
             length = self[folded]
         else:
             length = len(self._encode(text, add_special_tokens=False))
-        if len(self) >= self._limit + len(self._frequent):
+        self._held += len(piece) + _OVERHEAD
+        if self._held > self._most:
             self.clear()
             self.update(self._frequent)
+            self._held = len(piece) + _OVERHEAD
         self[piece] = length
         return length
 
@@ -86,8 +92,12 @@ def frequent_pieces(texts: DataFrame, most: int = FREQUENT_PIECES) -> list[bytes
             [pa.array([p for p, _ in top], pa.binary()), pa.array([n for _, n in top], pa.int64())], ["piece", "n"]
         )
 
-    counted = texts.select("text").mapInArrow(run, "piece binary, n bigint").groupBy("piece").agg(F.sum("n").alias("n"))
-    return [bytes(r.piece) for r in counted.orderBy(F.desc("n"), "piece").limit(most).collect()]
+    counted = materialize(texts.select("text").mapInArrow(run, "piece binary, n bigint").groupBy("piece").agg(F.sum("n").alias("n")), "pieces")
+    # How many pieces have each order of magnitude of counts, in steps of about a tenth.
+    magnitude = F.floor(F.log2("n") * 8)
+    sizes = counted.groupBy(magnitude.alias("magnitude")).count().orderBy(F.desc("magnitude")).collect()
+    fitting = [r.magnitude for r, total in zip(sizes, accumulate(r["count"] for r in sizes)) if total <= most]
+    return [bytes(r.piece) for r in counted.where(magnitude >= fitting[-1]).select("piece").collect()] if fitting else []
 
 
 def count_tokens(

@@ -46,10 +46,19 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id: int(r.fingerprint, 16) for r in found} == prints
     assert {r.doc_id: r.component_id for r in found} == _bit_distance_components(prints)
     kept = [r.doc_id for r in simhash.keep_one_per_component(docs).collect()]
-    assert sorted(kept) == sorted({r.component_id for r in found})
+    component = {r.doc_id: r.component_id for r in found}
+    assert sorted(component[i] for i in kept) == sorted(set(component.values()))
     assert simhash.near_duplicate_components(docs.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    rows = [(1, "one text of its own", 1), (1, "quite another text here", 2), (1, "quite another text here", 3), (None, "a third one entirely", 4), (None, None, 5)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, _keep int").withColumn("component_id", F.lit(7))
+    kept = simhash.keep_one_per_component(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r._keep for r in kept.collect()) in ([1, 2, 4, 5], [1, 3, 4, 5])
+
+
 @pytest.mark.parametrize("distance", [1, 2, 3])
 def test_links_of_scattered_fingerprints(spark, distance):
     centre = 0x0123456789ABCDEF

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 
 import pytest
 
@@ -26,6 +27,20 @@ def test_token_counts_equal_the_library(spark):
         assert found[i].over_limit == (tokens > 20)
 
 
+def test_token_counts_of_random_words_equal_the_library():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, draw = Tokenizer.from_file(path), random.Random(6)
+    with open(path, encoding="utf-8") as file:
+        lengths = token_counts.PieceLengths(file.read(), most_bytes=20_000)
+    # Made up: letters whose lower case is longer or another script's, marks, digits and punctuation.
+    letters = ["a", "B", "é", "İ", "ı", "ẞ", "ß", "Σ", "ς", "ǅ", "中", "ا", "\u0307", "'s", "3", "²", ",", ".", "!?", "-", "ﬁ", "K", "º"]
+    words = ["BELEDİYESİ,", "İ.", *("".join(draw.choices(letters, k=draw.randint(1, 7))) for _ in range(5000))]
+    for word in words:
+        assert lengths[word.encode()] == len(library.encode(word, add_special_tokens=False)), word
+
+
 def _places(text, phrases):
     words = [w.decode() for w in license_scan.split_words(text.encode())]
     return sorted((i, label) for p, label in phrases.items() for i in range(len(words)) if words[i : i + len(p.split())] == p.split())
