@@ -183,3 +183,18 @@ def test_phrases_that_pages_share_stay_in_the_main_text(spark):
         expected[i] = f"{heading}\n{text}"
     found = html_text.extract_main_text(spark.createDataFrame(pages, "page_id int, url string, html string"))
     assert {r.page_id: r.text for r in found.collect()} == expected
+
+
+@pytest.mark.parametrize("html, text", [
+    # Made-up pages whose names hold words that mark furniture elsewhere.
+    ('<body class="home has-sidebar"><p>All of it</p></body>', "All of it"),
+    ('<body class="sidebar"><main class="widget"><p>All of it</p></main></body>', "All of it"),
+    ('<article class="post comments-open"><p>All of it</p></article>', "All of it"),
+    ('<article><p>The <a class="share-price">price</a> rose</p></article>', "The price rose"),
+    ('<div class="widget"><article>All of it</article></div>', "All of it"),
+    ('<article>Text<div class="user-comments"><article>Reader</article></div></article>', "Text"),
+    ('<article>Text<article class="comment">Reader</article></article><div id="relatedShare">x</div>', "Text"),
+])
+def test_only_whole_names_mark_furniture(html, text):
+    blocks = html_text.page_blocks(html)
+    assert "\n".join(t for t, kind in blocks if kind != html_text.FURNITURE) == text
