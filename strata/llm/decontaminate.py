@@ -157,15 +157,24 @@ class PassageSearch:
             possible[:, items] = before[np.ix_(end, items)] - before[np.ix_(start, items)] >= self.needed[items]
         return possible
 
+    def _may_match(self, words: list[int], item: int, block: int, span: int) -> bool:
+        """Whether enough of an item's words stand around a block, in any order."""
+        around = words[max(0, block - span // 2) : block + _BLOCK + span + span // 2]
+        return self.patterns[item][0].most(around) >= self.thresholds.paraphrase
+
     def _candidates(self, numbers: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """``(place, words, item, cosine)`` of each window that is close to an item or a copy of it."""
         for place, item in self._copies(numbers):
             yield place, len(self.items[item][1]), item, 1.0
-        possible = self._places_with_rare_words(numbers)
+        possible, words = self._places_with_rare_words(numbers), numbers.tolist()
         padded = np.zeros(len(possible) * _BLOCK + self.longest, np.int32)
         padded[: len(numbers)] = numbers
         for stride, span, items in self.windows:
-            blocks, chosen = np.nonzero(possible[:, items])
+            pairs = [
+                pair for pair in zip(*(axis.tolist() for axis in np.nonzero(possible[:, items])))
+                if self._may_match(words, items[pair[1]], pair[0] * _BLOCK, span)
+            ]
+            blocks, chosen = np.array(pairs, dtype=int).reshape(-1, 2).T
             for some in range(0, len(blocks), 256):
                 block, item = blocks[some : some + 256], items[chosen[some : some + 256]]
                 around = padded[block[:, None] * _BLOCK + np.arange(_BLOCK + span)]
@@ -235,10 +244,12 @@ def _inverse_frequencies(numbered: DataFrame, words: int) -> np.ndarray:
     """log(documents / documents with the word), counted over all texts; 0 for words that no item uses."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(words, np.int64)
+        counts, here = np.zeros(words, np.int64), np.zeros(words, bool)
         for batch in batches:
             for numbers in batch.column(0):
-                counts[np.unique(np.frombuffer(numbers.as_py(), np.int32))] += 1
+                here[:] = False
+                here[np.frombuffer(numbers.as_py(), np.int32)] = True
+                counts += here
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(words)), pa.array(counts)], ["word", "n"])
 
     counts = np.zeros(words)
@@ -261,12 +272,14 @@ def _add_product(out: np.ndarray, rows: np.ndarray, scaled: np.ndarray) -> None:
         if not len(passages):
             continue
         words = part[passages, places]
-        used, starts = np.unique(passages, return_index=True)
+        starts = np.flatnonzero(np.diff(passages, prepend=-1))
         sums = np.zeros((len(part), scaled.shape[1]), scaled.dtype)
-        sums[used] = np.add.reduceat(scaled[words], starts)
-        order = np.argsort(words, kind="stable")
-        used, starts = np.unique(words[order], return_index=True)
-        out[used] += np.add.reduceat(sums[passages[order]], starts)
+        sums[passages[starts]] = np.add.reduceat(scaled[words], starts)
+        # Short integers are sorted without comparisons.
+        order = np.argsort(words.astype(np.uint16) if len(out) <= 1 << 16 else words, kind="stable")
+        words = words[order]
+        starts = np.flatnonzero(np.diff(words, prepend=-1))
+        out[words[starts]] += np.add.reduceat(sums[passages[order]], starts)
 
 
 def _latent_basis(numbered: DataFrame, search: PassageSearch, rounds: int = 2) -> np.ndarray:
