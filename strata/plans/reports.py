@@ -417,3 +417,29 @@ def customer_key_typos(sent: DataFrame, known: DataFrame) -> DataFrame:
     return pairs.join(unmatched, "erp_number").select(
         "erp_number", "customer_number", "in_demographics", "in_locations", candidates.alias("candidate_count")
     )
+
+
+def monthly_sales_forecast(monthly: DataFrame, test_year: int) -> DataFrame:
+    """Expected sales per category and month of ``test_year`` and the year after it.
+
+    ``monthly`` has ``order_month``, ``category`` and ``sales_amount``, as ``sales_by_month_category`` gives them.  A forecast is the mean of
+    two figures from the years before its own: the average of the same month over three years, which follows the seasons, and
+    the median month of two years, which single large orders do not move.  Months without sales count as 0.  The first year's
+    forecasts come with the actual sales, as a test of the method; categories without sales before it are left out.
+    """
+    known = monthly.where(F.col("category").isNotNull() & (F.year("order_month") <= test_year))
+    months = F.expr(f"sequence(DATE '{test_year - 3}-01-01', DATE '{test_year + 1}-12-01', INTERVAL 1 MONTH)")
+    every = known.where(F.year("order_month") < test_year).select("category").distinct().select("category", F.explode(months).alias("order_month"))
+    sales = every.join(known, ["category", "order_month"], "left").select(
+        "category", "order_month", F.coalesce("sales_amount", F.lit(0)).cast(MONEY_SUM).alias("sales")
+    )
+    found = []
+    for year in (test_year, test_year + 1):
+        past = sales.where(F.year("order_month").between(year - 3, year - 1)).withColumn("sales", F.col("sales").cast("double"))
+        season = past.groupBy("category", F.month("order_month").alias("month")).agg(F.avg("sales").alias("season"))
+        level = past.where(F.year("order_month") >= year - 2).groupBy("category").agg(F.median("sales").alias("level"))
+        expected = season.join(level, "category").select("category", "month", F.greatest(F.lit(0.0), (F.col("season") + F.col("level")) / 2).alias("forecast"))
+        actual = F.when(F.lit(year == test_year), F.col("sales")).alias("actual_amount")
+        target = sales.where(F.year("order_month") == year).withColumn("month", F.month("order_month"))
+        found.append(target.join(expected, ["category", "month"]).select("order_month", "category", "forecast", actual))
+    return found[0].unionByName(found[1])

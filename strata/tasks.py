@@ -580,6 +580,11 @@ def sales_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.sales_reconciliation(silver.clean_sales(raw, keep=("raw_sales",)), dim_products(spark, source_dir))
 
 
+def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected sales per category and month of 2025, with a test of the method on 2024."""
+    return reports.monthly_sales_forecast(materialize(sales_by_month_category(spark, source_dir), "monthly-sales"), test_year=2024)
+
+
 def customer_key_typos(spark: SparkSession, source_dir: str) -> DataFrame:
     """ERP customer numbers unknown to the CRM that are one typing error away from a known one."""
     sent = [

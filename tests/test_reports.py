@@ -4,7 +4,9 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from strata import tasks
 from strata.plans import reports
 
 SALES = "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt date, sls_sales decimal(18,2), sls_quantity bigint"
@@ -54,3 +56,27 @@ def test_margin_uses_the_version_of_the_order_date(spark, sales):
         ("2024-03-01", "Touring"): (1, 7, 0, None, None),
         ("None", None): (1, 5, 0, None, None),
     }
+
+
+def test_forecast_of_monthly_sales(spark, sf001):
+    # Bikes sell 120 each June and 24 in all other months; 2024 differs.  Hats are new in 2024.
+    rows = [(f"{y}-{m:02d}-01", "Bikes", 120 if m == 6 else 24) for y in (2021, 2022, 2023) for m in range(1, 13)]
+    rows += [("2024-06-01", "Bikes", 600), ("2024-07-01", "Bikes", None), ("2024-01-01", "Hats", 5), ("2023-01-01", None, 7), (None, "Bikes", 9)]
+    monthly = spark.createDataFrame(rows, "m string, category string, amount int").selectExpr(
+        "cast(m as date) order_month", "category", "cast(amount as decimal(38,2)) sales_amount"
+    )
+    found = {str(r.order_month): r for r in reports.monthly_sales_forecast(monthly, 2024).collect()}
+    assert len(found) == 24 and {r.category for r in found.values()} == {"Bikes"}
+    assert found["2024-06-01"].forecast == (120 + 24) / 2 and found["2024-06-01"].actual_amount == 600
+    assert found["2024-07-01"].forecast == 24 and found["2024-07-01"].actual_amount == 0
+    # 2025: June averages (120 + 120 + 600) / 3; the median month of 2023 and 2024 is 24.
+    assert found["2025-06-01"].forecast == (280 + 24) / 2 and found["2025-06-01"].actual_amount is None
+    changed = monthly.withColumn("sales_amount", F.when(F.year("order_month") == 2024, F.lit(1)).otherwise(F.col("sales_amount")).cast("decimal(38,2)"))
+    again = {str(r.order_month): r.forecast for r in reports.monthly_sales_forecast(changed, 2024).collect()}
+    assert all(again[m] == r.forecast for m, r in found.items() if m < "2025")
+
+    sales = tasks.sales_by_month_category(spark, sf001)
+    last_year = {(r.category, r.order_month.month): float(r.sales_amount or 0) for r in sales.where("year(order_month) = 2023").collect()}
+    test = [r for r in tasks.monthly_sales_forecast(spark, sf001).collect() if r.order_month.year == 2024]
+    error = sum(abs(r.forecast - float(r.actual_amount)) for r in test)
+    assert error <= sum(abs(last_year.get((r.category, r.order_month.month), 0) - float(r.actual_amount)) for r in test)
