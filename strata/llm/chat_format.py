@@ -78,6 +78,9 @@ def _common(a: str, b: str, known: int = 0) -> int:
     return low
 
 
+_PROBES = "\ue000\ue001"  # characters for private use, which no template writes itself
+
+
 class SpanFinder:
     """Renders one conversation turn by turn.
 
@@ -97,11 +100,12 @@ class SpanFinder:
         """``(piece, start, end, replaced)``: what the turn adds, where its text stands in
         that, and how many characters at the end of the earlier output it replaces."""
         full = self.template([*self.turns, (role, text)])
-        empty = self.template([*self.turns, (role, "")])
+        # The same turn with one character that differs from the text's first shows where the text begins and what follows it.
+        probe = self.template([*self.turns, (role, _PROBES[text.startswith(_PROBES[0])])])
         kept = len(self.output) if full.startswith(self.output) else _common(full, self.output)
-        start = _common(full, empty, kept if empty.startswith(full[:kept]) else 0)
+        start = _common(full, probe, kept if probe.startswith(full[:kept]) else 0)
         piece, replaced = full[kept:], len(self.output) - kept
-        end = start + len(full) - len(empty)
+        end = len(full) - max(len(probe) - start - 1, 0)
         self.turns.append((role, text))
         self.output = full
         if self.append_only:

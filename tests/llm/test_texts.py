@@ -198,3 +198,14 @@ def test_phrases_that_pages_share_stay_in_the_main_text(spark):
 def test_only_whole_names_mark_furniture(html, text):
     blocks = html_text.page_blocks(html)
     assert "\n".join(t for t, kind in blocks if kind != html_text.FURNITURE) == text
+
+
+def test_spans_of_texts_that_begin_or_end_like_the_template():
+    def template(turns):
+        return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns)
+
+    finder = chat_format.SpanFinder(template)
+    # Made up: texts that share characters with the marks around them.
+    for text in ("<div>hi", "hi\n", "", "<|im_end|>", "\ue000", "<", "\n", "<|im_start|>user\n"):
+        piece, start, end, replaced = finder.add("user", text)
+        assert (piece[:start], piece[start:end], piece[end:], replaced) == ("<|im_start|>user\n", text, "<|im_end|>\n", 0)
