@@ -45,3 +45,14 @@ def table_changes(old: DataFrame, new: DataFrame, key: str, ignore: Sequence[str
         F.when(added | removed, F.array().cast("array<string>")).otherwise(differ).alias("changed_columns"),
     )
     return found.where((F.col("change") != "changed") | (F.size("changed_columns") > 0))
+
+
+def count_changed_rows(old: DataFrame, new: DataFrame) -> tuple[int, int]:
+    """Rows of ``old`` that ``new`` lacks, and rows of ``new`` that ``old`` lacks.
+
+    Whole rows are compared, NULL equals NULL, and repeats count: three copies before and one after are two rows lacking.
+    """
+    signed = old.withColumn("_strata_n", F.lit(-1)).unionByName(new.withColumn("_strata_n", F.lit(1)))
+    net = signed.groupBy(*old.columns).agg(F.sum("_strata_n").alias("net"))
+    removed, added = net.agg(F.sum(F.greatest(-F.col("net"), F.lit(0))), F.sum(F.greatest("net", F.lit(0)))).first()
+    return removed or 0, added or 0

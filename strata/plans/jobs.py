@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from strata.plans import gold, silver
 from strata.plans.live_views import publish_live_views
 from strata.schemas import AUDIT, BRONZE, BRONZE_ORDER, DEFAULT_AS_OF, FEED_PATHS, GOLD_ORDER, SILVER_ORDER
-from strata.session import materialize
+from strata.session import materialize, temporary_scratch
 from strata.sources.feeds import parse_lines, read_feed
 from strata.sources.warehouse import Warehouse, append_rows, publish_view
 
@@ -69,10 +69,11 @@ class LoadAudit:
         append_rows(self.spark.createDataFrame([row], AUDIT).coalesce(1), self.warehouse.audit_path)
 
     def load(self, layer: str, table: str, fn: Callable[[], int]) -> int:
-        """Run one table load, timing it and recording its outcome."""
+        """Run one table load, timing it and recording its outcome.  Its scratch tables are removed."""
         started = _dt.datetime.now()
         try:
-            rows = fn()
+            with temporary_scratch(self.spark):
+                rows = fn()
         except Exception as exc:
             self.record(layer, table, "failed", None, started, exc)
             raise
@@ -102,9 +103,11 @@ def refresh_bronze(
     that is not ``stored_by_feed`` is read once and laid out that way first.
     """
     audit = audit or LoadAudit(spark, warehouse)
-    started = time.monotonic()
     if isinstance(source, DataFrame) and not stored_by_feed:
-        source = materialize(source.select("line_no", "line", "feed"), "lines-by-feed", partition_by=["feed"])
+        with temporary_scratch(spark):
+            by_feed = materialize(source.select("line_no", "line", "feed"), "lines-by-feed", partition_by=["feed"])
+            return refresh_bronze(spark, by_feed, warehouse, audit, stored_by_feed=True)
+    started = time.monotonic()
     counts: dict[str, int] = {}
     for feed in BRONZE_ORDER:
         counts[feed] = audit.load(

@@ -111,26 +111,28 @@ def clean_sales(bronze: DataFrame, repair_nonpositive: bool = True, keep: tuple[
     )
 
 
-def clean_demographics(bronze: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def clean_demographics(bronze: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF, keep: tuple[str, ...] = ()) -> DataFrame:
     """Customer number without the NAS prefix, future birth dates removed, gender decoded."""
     return bronze.select(
         sf.strip_prefix("cid", "NAS").alias("cid"),
         sf.null_after("bdate", as_of).alias("bdate"),
         sf.map_codes("gen", GENDER_WORDS).alias("gen"),
+        *keep,
     )
 
 
-def clean_locations(bronze: DataFrame) -> DataFrame:
+def clean_locations(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Customer number without dashes and country codes turned into names."""
     return bronze.select(
         sf.remove_chars("cid", "-").alias("cid"),
         sf.map_codes("cntry", COUNTRY, keep_unmapped=True).alias("cntry"),
+        *keep,
     )
 
 
-def clean_categories(bronze: DataFrame) -> DataFrame:
+def clean_categories(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The four category columns, unchanged."""
-    return bronze.select("id", "cat", "subcat", "maintenance")
+    return bronze.select("id", "cat", "subcat", "maintenance", *keep)
 
 
 SilverBuild = Callable[[DataFrame, _dt.datetime], DataFrame]

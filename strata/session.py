@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 
 def build_session(master: str | None = None, app_name: str = "strata", **conf: str) -> SparkSession:
     """A session with adaptive execution on, the UI off and a UTC clock."""
@@ -58,7 +62,33 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the shared checkpoint folder for one run."""
-    return f"{checkpoint_root(spark)}/strata/{purpose}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/strata/{purpose}-{uuid.uuid4().hex}"
+    made = _made.get()
+    if made is not None:
+        made.append(path)
+    return path
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the running job made itself."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made within the block when it ends, also after an error.
+
+    For jobs that have written their results by then: what they read from scratch can not be read later.
+    """
+    made: list[str] = []
+    outer = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(outer)
+        for path in made:
+            remove_folder(spark, path)
 
 
 def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:

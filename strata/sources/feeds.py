@@ -18,10 +18,12 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.session import materialize
+
 NULL_TEXT = "\\N"
 
 _FORMATS = {
@@ -207,3 +209,31 @@ def read_feed(
 ) -> DataFrame:
     """Read the extract files below ``path`` by field position into ``schema``."""
     return parse_fields(file_lines(spark, path), schema, sep=sep, empty_as_zero=empty_as_zero, strip_cr=strip_cr)
+
+
+def read_extract_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data line of the extract files of any feed below ``folder``, traceable to its place.
+
+    ``file_name`` is the path below the folder, ``line_no`` the line's position in the file (the header, line 1, is left
+    out), and ``fields`` its fields as sent (see ``split_fields``).
+
+    Large files are read in blocks by many tasks.  Each line is stored with its position in its task; the lines in a file's
+    earlier blocks, one number per block, are then added.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    root = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri().getPath()
+    read = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+    placed = read.select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"), F.col("value").alias("line"),
+    )
+    placed = materialize(placed, "placed-lines")
+    blocks = placed.groupBy("file", "block").agg(F.min("position").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("lines").over(earlier), F.lit(0))
+    starts = blocks.select("file", "block", (before + 1 - F.col("first")).alias("shift"))
+    numbered = placed.join(starts, ["file", "block"]).withColumn("line_no", F.col("position") + F.col("shift"))
+    # File paths are URIs, in which a plus sign stands for itself.
+    whole = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    name = F.substring(whole, F.locate(root, whole) + len(root.rstrip("/")) + 1, F.length(whole))
+    return numbered.where("line_no > 1").select(name.alias("file_name"), "line_no", split_fields(F.col("line")).alias("fields"))

@@ -8,7 +8,7 @@ append-only table.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.schemas import BRONZE, GOLD, SILVER
+from strata.session import remove_folder
 
 # Known tables by layer; one without data files reads as empty.
 TABLES = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}
@@ -58,6 +59,15 @@ def put_load(df: DataFrame, path: str, load: str) -> None:
     df.write.mode("overwrite").parquet(f"{path}/{load}")
 
 
+def put_loads(df: DataFrame, path: str, loads: Sequence[str]) -> None:
+    """``put_load`` for the loads ``load=<name>`` of several ``loads`` in one write; column ``load`` names each row's."""
+    nothing = df.drop("load").limit(0)
+    for load in loads:
+        if has_rows_written(df.sparkSession, f"{path}/load={load}"):
+            put_load(nothing, path, f"load={load}")  # the new load may have no rows to replace the old ones with
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(path)
+
+
 class ColumnMismatch(ValueError):
     """A result whose columns are not those of the table it should fill."""
 
@@ -139,9 +149,23 @@ class Warehouse:
         known = TABLES.get(layer, {}).get(name)
         return full_refresh(df, self._writable(layer, name), known.names if known else None)
 
-    def add(self, df: DataFrame, layer: str, name: str, load: str) -> int:
-        """Add the rows of one load (see ``put_load``) and return the rows the table then holds."""
-        put_load(df, self._writable(layer, name), load)
+    def rewrite(self, spark: SparkSession, layer: str, name: str, change: Callable[[DataFrame], DataFrame]) -> int:
+        """Replace a table with ``change`` of its own rows and return the rows written.
+
+        The new rows are written beside the table first.  If replacing it breaks off, the next rewrite starts from
+        them, so run that before anything else is loaded into the table.
+        """
+        path, beside = self._writable(layer, name), f"{self.root.rstrip('/')}/rewrites/{layer}/{name}"
+        if table_exists(spark, f"{beside}/_SUCCESS") and not table_exists(spark, f"{path}/_SUCCESS"):
+            self.replace(spark.read.parquet(beside), layer, name)
+        change(self.read(spark, layer, name)).write.mode("overwrite").parquet(beside)
+        rows = self.replace(spark.read.parquet(beside), layer, name)
+        remove_folder(spark, beside)
+        return rows
+
+    def add(self, df: DataFrame, layer: str, name: str, loads: Sequence[str]) -> int:
+        """Add the rows of some loads (see ``put_loads``) and return the rows the table then holds."""
+        put_loads(df, self._writable(layer, name), loads)
         return self.read(df.sparkSession, layer, name).count()
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from strata import functions as sf
 from strata.operators import changes, cleanse, filters, history, joins, keys, sessions
-from strata.plans import activity, extracts, gold, jobs, reports, silver
+from strata.plans import activity, erasure, extracts, gold, jobs, reports, silver
 from strata.plans.live_views import publish_live_views
 from strata.schemas import (
     BRONZE,
@@ -667,6 +667,22 @@ def live_gold_views(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def erase_customers(
+    spark: SparkSession, source_dir: str, customer_ids: Sequence[int] = (1000000004, 1000000011, 1000000020)
+) -> DataFrame:
+    """Load all layers, then erase a few customers from every one; rows, erased rows and unlinked rows per table."""
+    wh = Warehouse(scratch_dir(spark, "warehouse"))
+    for feed in BRONZE:
+        wh.replace(source(spark, source_dir, feed), "bronze", feed)
+    jobs.refresh_silver(spark, wh, DEFAULT_AS_OF)
+    jobs.refresh_gold(spark, wh, materialize=True)
+    before = erasure.held_rows(spark, wh)
+    erasure.erase_customers(spark, wh, customer_ids, DEFAULT_AS_OF)
+    after = erasure.held_rows(spark, wh)
+    rows = [(*table, n, before[table][0] - n, before[table][1] - linked) for table, (n, linked) in after.items()]
+    return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint, erased_rows bigint, unlinked_rows bigint")
+
+
 # ---------------------------------------------------------- dated extracts
 
 
@@ -681,6 +697,14 @@ def incremental_warehouse_load(spark: SparkSession, source_dir: str) -> DataFram
     return spark.createDataFrame(rows, "extract_date date, layer string, table_name string, row_count bigint")
 
 
+def withdraw_extract(spark: SparkSession, source_dir: str, extract_date: _dt.date = _dt.date(2024, 10, 31)) -> DataFrame:
+    """Load all dated extract files, then take one day's back out; what that changed in every table."""
+    wh = Warehouse(scratch_dir(spark, "warehouse"))
+    lines, files = source(spark, source_dir, "extract_lines"), source(spark, source_dir, "extract_files")
+    extracts.load_extracts(spark, lines, files, extracts.pending_dates(spark, files, wh), wh)
+    return extracts.withdraw_extract(spark, files, extract_date, wh)
+
+
 def stable_customer_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer keys that later extracts extend but never change."""
     path = Warehouse(scratch_dir(spark, "warehouse")).path("gold", "customer_keys")

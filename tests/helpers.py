@@ -17,6 +17,8 @@ def norm(value):
         return round(value, 6)
     if isinstance(value, datetime.datetime):
         return value.replace(tzinfo=None)
+    if isinstance(value, list):
+        return tuple(value)
     return value
 
 
