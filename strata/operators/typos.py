@@ -30,9 +30,10 @@ def one_error_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     exactly one character.
 
     An equality join over the keys' neighbourhoods, not over all pairs.  As few keys share all but
-    one character, no group is large.
+    one character, no group is large.  A neighbourhood is many times as large as its key, which Spark's size estimate
+    leaves out, so the join is told to shuffle: broadcast, the neighbourhoods would have to fit into the driver.
     """
     (a,), (b,) = left.columns, right.columns
     left = left.select(a, F.explode(_neighbourhood(F.col(a), "longer", "shorter")).alias("_shared"))
     right = right.select(b, F.explode(_neighbourhood(F.col(b), "shorter", "longer")).alias("_shared"))
-    return left.join(right, "_shared").where(F.col(a) != F.col(b)).select(a, b)
+    return left.join(right.hint("merge"), "_shared").where(F.col(a) != F.col(b)).select(a, b)

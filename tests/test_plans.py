@@ -4,6 +4,7 @@ map-side top-1, and no single-partition exchange over full-size input."""
 import re
 
 from strata import tasks
+from strata.operators.typos import one_error_pairs
 from strata.plans import silver
 
 
@@ -49,6 +50,13 @@ def test_version_history_has_no_window_over_a_key(spark, sf001):
         assert not keyed, keyed
 
 
+def test_neighbourhoods_of_keys_are_not_broadcast(spark):
+    keys = [spark.createDataFrame([("AB1",), ("AB2",)], f"{side} string") for side in ("sent", "known")]
+    pairs = one_error_pairs(*keys)
+    assert pairs.count() == 2
+    assert "Broadcast" not in _plan(pairs)
+
+
 def test_fact_without_broadcast_is_a_shuffle_join_with_the_same_rows(spark, sf001):
     from strata.plans import gold
     from tests.helpers import bag
