@@ -359,17 +359,33 @@ def sales_totals_all_levels(fact: DataFrame, products: DataFrame, customers: Dat
     """Sales by order month, category and country with every subtotal and the grand total.
 
     ``by_month``, ``by_category`` and ``by_country`` tell which columns a row is split by; NULL is also an ordinary value of a
-    split column.  Lines are first summed up per customer, so the eight levels are computed from far fewer rows.
+    split column.  A customer counts once at every level.  So that no level has to gather its customers, one row of
+    each customer is marked per month, per category and overall; marks add up as lines and amounts do.  A customer has one country.
     """
-    lines = enrich(enrich(fact, products, "product_key", "product_key", ["category"]), customers, "customer_key", "customer_key", ["country"])
-    split = ["order_month", "category", "country"]
-    per_customer = lines.groupBy(F.trunc("order_date", "month").alias("order_month"), "category", "country", "customer_key").agg(
+    lines = enrich(fact, products, "product_key", "product_key", ["category"])
+    bought = lines.groupBy("customer_key", F.trunc("order_date", "month").alias("order_month"), "category").agg(
         F.count(F.lit(1)).alias("lines"), _money_sum("sales_amount").alias("amount")
     )
-    return per_customer.cube(*split).agg(
-        *[(F.grouping(c) == 0).alias(f"by_{c.removeprefix('order_')}") for c in split],
+    known = F.col("customer_key").isNotNull()
+
+    def first_within(*columns: str) -> Column:
+        rows = Window.partitionBy("customer_key", *columns).orderBy("order_month", "category")
+        return (known & (F.row_number().over(rows) == 1)).cast("bigint")
+
+    marks = {
+        "_both": known.cast("bigint"), "_month": first_within("order_month"),
+        "_category": first_within("category"), "_overall": first_within(),
+    }
+    split = ["order_month", "category", "country"]
+    cells = enrich(bought, customers, "customer_key", "customer_key", ["country"]).withColumns(marks).groupBy(*split).agg(
+        F.sum("lines").alias("lines"), _money_sum("amount").alias("amount"), *[F.sum(mark).alias(mark) for mark in marks]
+    )
+    by_month, by_category, by_country = (F.grouping(c) == 0 for c in split)
+    customer_count = F.when(by_month & by_category, F.sum("_both")).when(by_month, F.sum("_month"))
+    return cells.cube(*split).agg(
+        by_month.alias("by_month"), by_category.alias("by_category"), by_country.alias("by_country"),
         F.sum("lines").alias("line_count"),
-        F.countDistinct("customer_key").alias("customer_count"),
+        customer_count.when(by_category, F.sum("_category")).otherwise(F.sum("_overall")).alias("customer_count"),
         _money_sum("amount").alias("sales_amount"),
     ).select("by_month", "by_category", "by_country", *split, "line_count", "customer_count", "sales_amount")
 

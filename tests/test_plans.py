@@ -1,11 +1,12 @@
 """Physical plan checks: no Python in the hot path, filters pushed into scans,
 map-side top-1, and no single-partition exchange over full-size input."""
 
+import datetime as dt
 import re
 
 from strata import tasks
 from strata.operators.typos import one_error_pairs
-from strata.plans import silver
+from strata.plans import reports, silver
 
 
 def _plan(df) -> str:
@@ -57,6 +58,24 @@ def test_neighbourhoods_of_keys_are_not_broadcast(spark):
     assert "Broadcast" not in _plan(pairs)
 
 
+def test_levels_of_sales_totals_are_made_from_sums_without_customers(spark):
+    day = dt.date(2024, 1, 5)
+    lines = [(1, 1, day, 2), (1, 2, day, 3), (1, 1, dt.date(2024, 2, 1), 4), (2, 1, day, 5), (None, 1, day, 6), (3, None, None, None)]
+    fact = spark.createDataFrame(lines, "customer_key bigint, product_key bigint, order_date date, sales_amount int")
+    products = spark.createDataFrame([(1, "Bikes"), (2, "Clothes")], "product_key bigint, category string")
+    customers = spark.createDataFrame([(1, "France"), (2, "France"), (3, None)], "customer_key bigint, country string")
+    totals = reports.sales_totals_all_levels(fact, products, customers)
+    levels = {tuple(r)[:6]: (r.line_count, r.customer_count, r.sales_amount) for r in totals.collect()}
+    assert levels[False, False, False, None, None, None] == (6, 3, 20)
+    assert levels[False, False, True, None, None, "France"] == (4, 2, 14)
+    assert levels[True, False, False, day.replace(day=1), None, None] == (4, 2, 16)
+    assert levels[False, True, False, None, "Bikes", None] == (4, 2, 17)
+    assert levels[True, True, False, day.replace(day=1), "Bikes", None] == (3, 2, 13)
+    assert levels[True, True, True, None, None, None] == (1, 1, None)
+    expands = re.findall(r"\(\d+\) Expand\nInput[^\n]*", _formatted(totals))
+    assert expands and not any("customer_key" in e for e in expands)
+
+
 def test_fact_without_broadcast_is_a_shuffle_join_with_the_same_rows(spark, sf001):
     from strata.plans import gold
     from tests.helpers import bag
