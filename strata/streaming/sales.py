@@ -92,10 +92,13 @@ def stream_fact_sales(
     table_path: str, checkpoint: str, available_now: bool = True, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Extend the sales fact as bronze sales lines arrive, looking up both keys in
-    the given dimensions (a stream-static left join; the dimension side is
-    broadcast when proven small)."""
+    the given dimensions by a stream-static left join.
+
+    The join shuffles: broadcast dimensions would pass through the driver again with every micro-batch.
+    """
     sales = silver.clean_sales(table_stream(spark, landing, "crm_sales_details", max_files_per_trigger))
-    return _start(gold.fact_sales(sales, products, customers), table_path, checkpoint, available_now)
+    fact = gold.fact_sales(sales, products.hint("merge"), customers.hint("merge"))
+    return _start(fact, table_path, checkpoint, available_now)
 
 
 def daily_sales_stream(

@@ -65,6 +65,19 @@ def test_streams_add_to_tables_loaded_by_batch(spark, sf001, tmp_path, layer):
     assert bag(wh.read(spark, layer, name).collect()) == twice
 
 
+def test_dimensions_are_not_broadcast_with_every_batch(spark, tmp_path, capsys):
+    landing = str(tmp_path / "landing")
+    spark.createDataFrame([("SO1", "P1", 7, 20240105, 20240106, 20240107, None, 1, None)], BRONZE["crm_sales_details"]).write.parquet(landing)
+    products = spark.createDataFrame([(1, "p1")], "product_key bigint, product_number string")
+    customers = spark.createDataFrame([(2, 7)], "customer_key bigint, customer_id bigint")
+    query = streaming.stream_fact_sales(spark, landing, products, customers, str(tmp_path / "fact"), str(tmp_path / "ck"))
+    query.awaitTermination()
+    assert [r[:3] for r in read_rows(spark, str(tmp_path / "fact")).collect()] == [("SO1", 1, 2)]
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_customer_merge_equals_batch(spark, sf001, tmp_path):
     table = str(tmp_path / "silver")
 
