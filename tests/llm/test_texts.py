@@ -1,6 +1,7 @@
 """Token counts, licences, chat formatting and page texts on small rows."""
 
 import hashlib
+import itertools
 import os
 import random
 
@@ -185,6 +186,24 @@ def test_phrases_that_pages_share_stay_in_the_main_text(spark):
     assert {r.page_id: r.text for r in found.collect()} == expected
 
 
+def test_suffix_array_finds_what_a_search_of_all_pages_finds(spark):
+    # Made-up texts of few different words, so that many runs recur; the last page is a copy.
+    draw = random.Random(5)
+    texts = [[" ".join(draw.choices("ab", k=draw.randrange(1, 40))) for _ in range(3)] for _ in range(30)]
+    pages = [(f"host{i % 2}", i, [(text, html_text.OPEN) for text in blocks]) for i, blocks in enumerate(texts)]
+    pages.append(pages[-1])
+    parsed = spark.createDataFrame(pages, "host string, print bigint, blocks array<struct<text: string, kind: tinyint>>")
+    expected = {}
+    for host in ("host0", "host1"):
+        on_host = [blocks for i, blocks in enumerate(texts) if f"host{i % 2}" == host]
+        expected[host, ""] = len(on_host)
+        for run in map(" ".join, itertools.product("ab", repeat=html_text.RUN)):
+            expected[host, run] = sum(any(run in text for text in blocks) for blocks in on_host)
+    found = {(r.host, r.suffix): r.pages for r in html_text.repeated_runs(parsed).collect()}
+    long = {key: n for key, n in found.items() if len(key[1].split()) in (0, html_text.RUN)}
+    assert long == {key: n for key, n in expected.items() if n > 1}
+
+
 @pytest.mark.parametrize("html, text", [
     # Made-up pages whose names hold words that mark furniture elsewhere.
     ('<body class="home has-sidebar"><p>All of it</p></body>', "All of it"),
