@@ -8,6 +8,7 @@ checkpoint resumes where it stopped, without loss or duplicates.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +22,18 @@ from strata.sources.warehouse import put_load
 LINES_SCHEMA = "file_name string, feed string, line_no bigint, line string"
 
 
-def _start(df: DataFrame, table_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _start(
+    df: DataFrame, table_path: str, checkpoint: str, available_now: bool,
+    choose: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None,
+) -> StreamingQuery:
+    """Add each batch to the table, or what ``choose`` makes of it and the paths of the stream's earlier loads."""
     # Batches are numbered per checkpoint, so its path tells the streams of a table apart.
     stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
 
     def add(batch: DataFrame, batch_id: int) -> None:
+        if choose:
+            # A batch that is run again must not meet its own rows, so only those before it count as earlier.
+            batch = choose(batch, [f"{table_path}/stream-{stream}/batch-{n}" for n in range(batch_id)])
         put_load(batch, table_path, f"stream-{stream}/batch-{batch_id}")
 
     writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode("append").foreachBatch(add)
@@ -123,14 +131,28 @@ def daily_sales_stream(
     return writer.start()
 
 
+def _new_lines(batch: DataFrame, earlier: Sequence[str]) -> DataFrame:
+    """The different lines of ``batch`` that are in none of the ``earlier`` loads."""
+    if not earlier:
+        return batch.distinct()
+    date = F.col("sls_order_dt")
+    first, last = batch.agg(F.min(date), F.max(date)).first()
+    stored = batch.sparkSession.read.schema(batch.schema).parquet(*earlier)
+    # Equal lines have equal dates, so files and row groups of other dates are skipped.
+    stored = stored.where(date.between(F.lit(first), F.lit(last)) | date.isNull())
+    lines = batch.withColumn("_strata_stored", F.lit(False)).unionByName(stored.withColumn("_strata_stored", F.lit(True)))
+    # Grouping takes NULL as equal to NULL.
+    return lines.groupBy(*batch.columns).agg(F.max("_strata_stored").alias("_strata_stored")).where("not _strata_stored").drop("_strata_stored")
+
+
 def stream_unique_sales(
     spark: SparkSession, landing: str, table_path: str, checkpoint: str,
     available_now: bool = True, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append arriving bronze sales lines that have not arrived before, with all columns as sent.
 
-    A copy is dropped however long after the first it arrives, so the state holds every distinct line.  Keep it on disk with
-    the RocksDB state store, as ``build_session`` does; a batch then costs what it brings, not what the state holds.
+    A copy is dropped however long after the first it arrives.  The table itself is the memory of what has arrived:
+    each batch is compared with the stored lines of its span of order dates, so no state grows beside the table.
     """
-    rows = table_stream(spark, landing, "crm_sales_details", max_files_per_trigger).dropDuplicates()
-    return _start(rows, table_path, checkpoint, available_now)
+    rows = table_stream(spark, landing, "crm_sales_details", max_files_per_trigger)
+    return _start(rows, table_path, checkpoint, available_now, _new_lines)

@@ -148,3 +148,19 @@ def test_resent_lines_are_dropped(spark, tmp_path):
         spark.createDataFrame(rows, schema).write.mode("append").parquet(landing)
         streaming.stream_unique_sales(spark, landing, table, ck).awaitTermination()
     assert bag(read_rows(spark, table).collect()) == bag([line, *others])
+
+
+def test_unique_lines_need_no_state_and_a_repeated_batch_loses_none(spark, tmp_path):
+    landing, table, ck = (str(tmp_path / n) for n in ("landing", "table", "ck"))
+    lines = [(f"SO{n}", "P", None, day, None, None, None, 1, None) for n, day in enumerate([20240101, None, 20240301, 0])]
+    for rows in (lines[:2], lines[1:], lines[::-1]):
+        spark.createDataFrame(rows, BRONZE["crm_sales_details"]).write.mode("append").parquet(landing)
+        query = streaming.stream_unique_sales(spark, landing, table, ck)
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
+    # As if the job had stopped after it wrote the second batch and before it noted that.
+    for n in (1, 2):
+        for name in (f"{n}", f".{n}.crc"):
+            (tmp_path / "ck" / "commits" / name).unlink(missing_ok=True)
+    streaming.stream_unique_sales(spark, landing, table, ck).awaitTermination()
+    assert bag(read_rows(spark, table).collect()) == bag(lines)
