@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from strata.functions.text import fold, remove_chars
 from strata.plans.jobs import LoadAudit, refresh_gold, refresh_silver
 from strata.schemas import BRONZE, DEFAULT_AS_OF, GOLD, SILVER
-from strata.session import materialize, temporary_scratch
+from strata.session import materialize, run_together, temporary_scratch
 from strata.sources.warehouse import Warehouse
 
 # The column that links a table's rows to a customer, in tables that keep their rows.
@@ -53,18 +54,22 @@ def erase_customers(
                 rows.where(~is_asked("cst_id")), F.when(F.col("cst_id").isNull(), fold("cst_key")), numbers
             ),
         }
-        for name, change in changes.items():
-            audit.load("bronze", name, lambda: warehouse.rewrite(spark, "bronze", name, change))
+
+        def erase(name: str) -> int:
+            return audit.load("bronze", name, lambda: warehouse.rewrite(spark, "bronze", name, changes[name]))
+
+        run_together(spark, [partial(erase, name) for name in changes if name != "crm_cust_info"])
+        erase("crm_cust_info")
     refresh_silver(spark, warehouse, as_of, audit)
     refresh_gold(spark, warehouse, materialize=True, audit=audit)
 
 
 def held_rows(spark: SparkSession, warehouse: Warehouse) -> dict[tuple[str, str], tuple[int, int]]:
     """Per (layer, table) its rows and how many of them are linked to a customer (see ``LINKS``; 0 for other tables)."""
-    held = {}
-    for layer, tables in (("bronze", BRONZE), ("silver", SILVER), ("gold", GOLD)):
-        for name in tables:
-            link = LINKS.get((layer, name))
-            linked = F.count(link) if link else F.lit(0).cast("bigint")
-            held[layer, name] = tuple(warehouse.read(spark, layer, name).agg(F.count(F.lit(1)), linked).first())
-    return held
+    def held(layer: str, name: str) -> tuple[int, int]:
+        link = LINKS.get((layer, name))
+        linked = F.count(link) if link else F.lit(0).cast("bigint")
+        return tuple(warehouse.read(spark, layer, name).agg(F.count(F.lit(1)), linked).first())
+
+    tables = [(layer, name) for layer, names in (("bronze", BRONZE), ("silver", SILVER), ("gold", GOLD)) for name in names]
+    return dict(zip(tables, run_together(spark, [partial(held, *table) for table in tables])))

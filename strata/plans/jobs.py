@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import threading
 import time
 import uuid
 from collections.abc import Callable, Mapping
@@ -57,6 +58,8 @@ class LoadAudit:
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     # Whole seconds each layer job took, by layer.
     layer_seconds: dict[str, int] = field(default_factory=dict)
+    # Loads may run at the same time, but two appends to one table would remove each other's unfinished files.
+    _appending: threading.Lock = field(default_factory=threading.Lock, repr=False)
 
     def record(self, layer: str, table: str, status: str, rows: int | None, started: _dt.datetime, exc: BaseException | None = None) -> None:
         """One audit row; the seconds run from ``started`` to now."""
@@ -66,7 +69,8 @@ class LoadAudit:
             str(exc) if exc is not None else None, code, state,
             started.replace(microsecond=0),
         )
-        append_rows(self.spark.createDataFrame([row], AUDIT).coalesce(1), self.warehouse.audit_path)
+        with self._appending:
+            append_rows(self.spark.createDataFrame([row], AUDIT).coalesce(1), self.warehouse.audit_path)
 
     def load(self, layer: str, table: str, fn: Callable[[], int]) -> int:
         """Run one table load, timing it and recording its outcome.  Its scratch tables are removed."""

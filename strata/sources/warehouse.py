@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.schemas import BRONZE, GOLD, SILVER
-from strata.session import remove_folder
+from strata.session import move_folder
 
 # Known tables by layer; one without data files reads as empty.
 TABLES = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}
@@ -152,17 +152,23 @@ class Warehouse:
     def rewrite(self, spark: SparkSession, layer: str, name: str, change: Callable[[DataFrame], DataFrame]) -> int:
         """Replace a table with ``change`` of its own rows and return the rows written.
 
-        The new rows are written beside the table first.  If replacing it breaks off, the next rewrite starts from
-        them, so run that before anything else is loaded into the table.
+        The new rows are written beside the table first, then their folder is moved into the emptied table, so every row
+        is written once.  If that breaks off, the next rewrite starts from them, so run that before anything else is
+        loaded into the table.
         """
         path, beside = self._writable(layer, name), f"{self.root.rstrip('/')}/rewrites/{layer}/{name}"
-        if table_exists(spark, f"{beside}/_SUCCESS") and not table_exists(spark, f"{path}/_SUCCESS"):
-            self.replace(spark.read.parquet(beside), layer, name)
-        change(self.read(spark, layer, name)).write.mode("overwrite").parquet(beside)
-        rows = self.replace(spark.read.parquet(beside), layer, name)
-        remove_folder(spark, beside)
+        if table_exists(spark, f"{beside}/_SUCCESS") and (
+            not table_exists(spark, f"{path}/_SUCCESS") or self.read(spark, layer, name).isEmpty()
+        ):
+            self._move_in(spark, beside, layer, name)
+        rows = _count_rows_written(change(self.read(spark, layer, name)), lambda d: d.write.mode("overwrite").parquet(beside))
+        self._move_in(spark, beside, layer, name)
         return rows
 
+    def _move_in(self, spark: SparkSession, beside: str, layer: str, name: str) -> None:
+        self.replace(spark.read.parquet(beside).limit(0), layer, name)
+        move_folder(spark, beside, f"{self.path(layer, name)}/rewritten")
+
     def add(self, df: DataFrame, layer: str, name: str, loads: Sequence[str]) -> int:
         """Add the rows of some loads (see ``put_loads``) and return the rows the table then holds."""
         put_loads(df, self._writable(layer, name), loads)

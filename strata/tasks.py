@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from strata.schemas import (
     MARITAL,
     PRODUCT_LINE,
 )
-from strata.session import materialize, scratch_dir
+from strata.session import materialize, run_together, scratch_dir
 from strata.sources import feeds, point_lookup
 from strata.sources.feeds import parse_lines
 from strata.sources.warehouse import Warehouse, full_refresh, publish_view, read_rows, read_table
@@ -672,8 +673,7 @@ def erase_customers(
 ) -> DataFrame:
     """Load all layers, then erase a few customers from every one; rows, erased rows and unlinked rows per table."""
     wh = Warehouse(scratch_dir(spark, "warehouse"))
-    for feed in BRONZE:
-        wh.replace(source(spark, source_dir, feed), "bronze", feed)
+    run_together(spark, [partial(wh.replace, source(spark, source_dir, feed), "bronze", feed) for feed in BRONZE])
     jobs.refresh_silver(spark, wh, DEFAULT_AS_OF)
     jobs.refresh_gold(spark, wh, materialize=True)
     before = erasure.held_rows(spark, wh)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strata import tasks
 from strata.plans import erasure, extracts, jobs
 from strata.schemas import BRONZE, GOLD, SILVER
+from strata.sources import warehouse
 from strata.sources.feeds import read_extract_folder
 from strata.sources.warehouse import Warehouse
 from tests.helpers import bag
@@ -79,6 +80,32 @@ def test_an_erasure_that_breaks_off_can_be_repeated(spark, shop, monkeypatch):
     _check_erased(spark, shop)
 
 
+def test_a_rewrite_moves_its_rows_in_instead_of_writing_them_twice(spark, tmp_path, monkeypatch):
+    wh, replace, written = Warehouse(str(tmp_path)), Warehouse.replace, []
+    wh.replace(spark.range(5), "bronze", "numbers")
+    monkeypatch.setattr(Warehouse, "replace", lambda *args: written.append(replace(*args)))
+    for least in (1, 2):
+        assert wh.rewrite(spark, "bronze", "numbers", lambda rows: rows.where(F.col("id") >= least)) == 5 - least
+        assert sorted(r.id for r in wh.read(spark, "bronze", "numbers").collect()) == list(range(least, 5))
+    assert sum(written) == 0
+    assert not warehouse.table_exists(spark, f"{tmp_path}/rewrites/bronze/numbers")
+
+
+def test_a_rewrite_that_breaks_off_before_its_rows_are_moved_in_loses_none(spark, tmp_path, monkeypatch):
+    wh = Warehouse(str(tmp_path))
+    wh.replace(spark.range(5), "bronze", "numbers")
+
+    def breaks(*_):
+        raise OSError("connection lost")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(warehouse, "move_folder", breaks)
+        with pytest.raises(OSError):
+            wh.rewrite(spark, "bronze", "numbers", lambda rows: rows.where("id > 0"))
+    assert wh.rewrite(spark, "bronze", "numbers", lambda rows: rows.where("id < 4")) == 3
+    assert sorted(r.id for r in wh.read(spark, "bronze", "numbers").collect()) == [1, 2, 3]
+
+
 def test_withdrawn_files_leave_no_trace(spark, sf001, tmp_path):
     lines, files = tasks.source(spark, sf001, "extract_lines"), tasks.source(spark, sf001, "extract_files")
     date = F.when(F.col("extract_date") > "2024-10-31", F.lit(SEPTEMBER)).when(F.col("extract_date") > "2024-08-31", F.lit(AUGUST))
